@@ -38,23 +38,29 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+#: Session setting that remembers a local fallback folder (``spark.checkpoint.dir``
+#: itself cannot be changed once the context runs).
+LOCAL_DIR_CONF = "clickstrand.localSharedDir"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables, quarantines and stream checkpoints below it.  On a
     cluster the setting must be provided; only a local session without it gets
-    a fresh folder of its own (as in tests), which is then set on the session.
+    a fresh folder of its own (as in tests), remembered for the session.
     """
-    value = spark.conf.get(CHECKPOINT_CONF, None)
+    value = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not value:
-        value = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+        value = spark.conf.get(LOCAL_DIR_CONF, None)
     if not value:
         if not _is_local(spark):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
         value = tempfile.mkdtemp(prefix="clickstrand-")
-        spark.conf.set(CHECKPOINT_CONF, value)
-    spark.sparkContext.setCheckpointDir(value)
+        spark.conf.set(LOCAL_DIR_CONF, value)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 

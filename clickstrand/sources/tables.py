@@ -9,7 +9,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has task
+    slots over all of them.
+
+    A Parquet file is split by row group, so a small table written as one row
+    group is scanned - and parsed - by a single task.  A round-robin exchange
+    then lets parsing use every core.  Large inputs already come in at least as
+    many splits as slots and are left untouched, so they pay no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_input: bool = True) -> DataFrame:
     """Read one input table; later ``select``/``filter`` calls prune columns and
     push predicates into the Parquet scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if spread_input else df

@@ -1,5 +1,4 @@
 import os
-import tempfile
 import time
 
 import pytest
@@ -18,8 +17,6 @@ def spark():
     from clickstrand.session import build_session
     session = build_session("clickstrand-tests", master="local[4]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="clickstrand-test-"))
     yield session
     session.stop()
 
