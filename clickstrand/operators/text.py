@@ -103,7 +103,9 @@ def frequent_words(tokens: DataFrame, support: float = 0.001, error: float = 0.0
     """
     capacity = math.ceil(1.0 / error)
     schema = "word string, c long, tokens long, cut long"
-    parts = tokens.select("token").mapInPandas(_summaries(capacity), schema).persist()
+    # checkpoint: the summaries are computed once, stored in the shared
+    # checkpoint folder, and survive the loss of an executor
+    parts = tokens.select("token").mapInPandas(_summaries(capacity), schema).checkpoint()
     meta = parts.where(F.col("word").isNull()).agg(
         F.coalesce(F.sum("tokens"), F.lit(0)).alias("T"),
         F.coalesce(F.sum("cut"), F.lit(0)).alias("D")).first()

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickstrand.operators.totals import MAX_MAP_CATEGORIES
 from clickstrand.streaming.counts import stream_category_totals
-from clickstrand.streaming.sinks import latest, read_batches, start, write_batch
+from clickstrand.streaming.sinks import Snapshots, read_batches, start, write_batch
 
 Callback = Callable[[SparkSession, int, dict, int], None]
 
@@ -52,13 +52,14 @@ def category_map_callback(trades: DataFrame, out: str, checkpoint: str, callback
     out, null quantities adding 0, redelivered copies counted) and its total."""
     sums = (trades.where(F.col("category").isNotNull())
             .groupBy("category").agg(F.sum(F.coalesce(F.col("qty"), F.lit(0))).cast("bigint").alias("total")))
-    changelog = f"{out.rstrip('/')}/category_sums"
+    snapshots = Snapshots(f"{out.rstrip('/')}/category_sums")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch, changelog, batch_id)
-        current = latest(spark, changelog, ["category"], ["total"], before=batch_id + 1)
-        rows = current.limit(MAX_MAP_CATEGORIES + 1).collect()
+        before = snapshots.previous(spark, batch_id)
+        current = batch if before is None else before.join(batch, "category", "left_anti").unionByName(batch)
+        snapshots.write(current, batch_id)
+        rows = snapshots.previous(spark, batch_id + 1).limit(MAX_MAP_CATEGORIES + 1).collect()
         if len(rows) > MAX_MAP_CATEGORIES:
             raise ValueError(f"more than {MAX_MAP_CATEGORIES} categories")
         totals = {r["category"]: int(r["total"]) for r in rows}

@@ -19,11 +19,12 @@ BATCH = "batch_id"
 FINAL_BATCH = (1 << 62)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as the ``batch_id`` partition of ``path``, replacing it."""
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as the ``batch_id`` partition of ``path`` (below any
+    ``partition_by`` columns), replacing what that batch wrote before."""
     (df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(path))
+     .partitionBy(*partition_by, BATCH).parquet(path))
 
 
 def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
@@ -68,3 +69,42 @@ def run(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None)
     query = start(writer, checkpoint, trigger)
     query.awaitTermination()
     return query
+
+
+class Snapshots:
+    """A table holding one full snapshot per micro-batch.
+
+    Each batch reads only the snapshot of the batch before it and writes its
+    own, so the work per batch does not grow with the age of the stream.  The
+    id of the last snapshot is remembered between batches; after a restart it
+    is found once by listing the snapshot partitions.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+        self._last: int | None = None
+        self._known = False
+
+    def previous_id(self, spark: SparkSession, batch_id: int) -> int | None:
+        if not self._known or (self._last is not None and self._last >= batch_id):
+            df = read_batches(spark, self.path, before=batch_id)
+            self._last = None if df is None else df.agg(F.max(BATCH)).first()[0]
+            self._known = True
+        return self._last
+
+    def previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        prev = self.previous_id(spark, batch_id)
+        if prev is None:
+            return None
+        return spark.read.parquet(self.path).where(F.col(BATCH) == F.lit(prev)).drop(BATCH)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_batch(df, self.path, batch_id)
+        self._last, self._known = batch_id, True
+
+    def current(self, spark: SparkSession) -> DataFrame | None:
+        df = read_batches(spark, self.path)
+        if df is None:
+            return None
+        last = df.agg(F.max(BATCH)).first()[0]
+        return df.where(F.col(BATCH) == F.lit(last)).drop(BATCH)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickstrand.functions.bloom import bloom_positions
-from clickstrand.streaming.sinks import latest, read_batches, start, write_batch
+from clickstrand.streaming.sinks import Snapshots, start
 
 ITEM, PV, MAX = 0, 1, 2
 
@@ -41,55 +41,59 @@ def _first_seen_state(rows: DataFrame, keys: Sequence[str], items: Column, order
 
 
 class VisitorChangelog:
-    """``foreachBatch`` sink turning first-seen updates into per-key totals."""
+    """``foreachBatch`` sink turning first-seen updates into per-key totals.
+
+    After each batch it writes a full snapshot of every key's totals and the
+    largest ``seq`` seen, reading only the previous snapshot.
+    """
 
     def __init__(self, out: str, keys: Sequence[str], uv_name: str):
         self.out, self.keys, self.uv_name = out.rstrip("/"), list(keys), uv_name
-
-    @property
-    def totals_path(self) -> str:
-        return f"{self.out}/totals"
-
-    @property
-    def progress_path(self) -> str:
-        return f"{self.out}/progress"
+        self.totals = Snapshots(f"{self.out}/totals")
+        self.progress = Snapshots(f"{self.out}/progress")
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        keys = self.keys
-        done = read_batches(spark, self.progress_path, before=batch_id)
-        prev_max = None if done is None else done.agg(F.max("last_seq")).first()[0]
+        keys, uv = self.keys, self.uv_name
+        done = self.progress.previous(spark, batch_id)
+        prev_max = None if done is None else done.first()["last_seq"]
         new_max = updates.where(F.col("kind") == MAX).agg(F.max("last")).first()[0]
         fresh = updates.where(F.col("kind") == ITEM)
         if prev_max is not None:
             fresh = fresh.where(F.col("first") > F.lit(prev_max))
         raised = fresh.groupBy(*keys).agg(F.count_distinct("first").alias("_inc"))
-        touched = updates.where(F.col("kind") == PV).select(*keys, F.col("n").alias("pv"))
-        before = latest(spark, self.totals_path, keys, [self.uv_name], before=batch_id)
-        out = touched.join(raised, on=_null_safe(touched, raised, keys), how="left") \
-            .select(*[touched[k] for k in keys], "pv", F.coalesce("_inc", F.lit(0)).alias("_inc"))
-        if before is not None:
-            out = out.join(before, on=_null_safe(out, before, keys), how="left") \
-                .select(*[out[k] for k in keys], "pv", "_inc", F.coalesce(before[self.uv_name], F.lit(0))
-                        .alias("_prev"))
+        touched = updates.where(F.col("kind") == PV).select(*keys, F.col("n").alias("_pv"))
+        before = self.totals.previous(spark, batch_id)
+        # full outer merge of the previous snapshot with this batch's changes;
+        # the previous side is renamed so both sides stay distinct
+        if before is None:
+            merged = touched.select(*keys, F.lit(0).cast("bigint").alias("_prev"), F.col("_pv").alias("pv"))
         else:
-            out = out.withColumn("_prev", F.lit(0))
-        result = out.select(*keys, (F.col("_prev") + F.col("_inc")).cast("bigint").alias(self.uv_name),
-                            F.col("pv").cast("bigint").alias("pv"))
-        write_batch(result, self.totals_path, batch_id)
+            old = before.select(*[F.col(k).alias(f"_old_{k}") for k in keys],
+                                F.col(uv).alias("_old_uv"), F.col("pv").alias("_old_pv"))
+            cond = None
+            for k in keys:
+                c = old[f"_old_{k}"].eqNullSafe(touched[k])
+                cond = c if cond is None else cond & c
+            merged = old.join(touched, on=cond, how="full").select(
+                *[F.coalesce(touched[k], old[f"_old_{k}"]).alias(k) for k in keys],
+                F.coalesce(old["_old_uv"], F.lit(0)).alias("_prev"),
+                F.coalesce(touched["_pv"], old["_old_pv"]).alias("pv"))
+        inc = raised.select(*[F.col(k).alias(f"_inc_{k}") for k in keys], "_inc")
+        cond = None
+        for k in keys:
+            c = merged[k].eqNullSafe(inc[f"_inc_{k}"])
+            cond = c if cond is None else cond & c
+        snapshot = merged.join(inc, on=cond, how="left").select(
+            *[merged[k] for k in keys],
+            (F.col("_prev") + F.coalesce(F.col("_inc"), F.lit(0))).cast("bigint").alias(uv),
+            F.col("pv").cast("bigint").alias("pv"))
+        self.totals.write(snapshot, batch_id)
         last = new_max if prev_max is None else max(prev_max, new_max if new_max is not None else prev_max)
-        write_batch(spark.createDataFrame([(last,)], "last_seq bigint"), self.progress_path, batch_id)
+        self.progress.write(spark.createDataFrame([(last,)], "last_seq bigint"), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return latest(spark, self.totals_path, self.keys, [self.uv_name, "pv"])
-
-
-def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+        return self.totals.current(spark)
 
 
 def stream_uv_pv(rows: DataFrame, keys: Sequence[str], out: str, checkpoint: str, user: str = "user_id",

@@ -11,9 +11,11 @@ whatever the batch sizes:
 
 * every micro-batch is parsed and landed (parsed rows and quarantine);
 * ``M`` per row is the bucketed prefix maximum inside the batch, combined with
-  the maximum carried from earlier batches (kept per batch in ``progress``);
+  the maximum carried from earlier batches (a one-row snapshot per batch in
+  ``progress``);
 * rows are counted per (keys, pane) into their still-open windows only, and
-  the partial counts are appended to ``partials``;
+  the partial counts are appended to ``partials``, partitioned by the hour the
+  window ends in;
 * windows whose end the new maximum has passed are closed: their partials are
   summed and appended to ``windows`` (optionally ranked and rendered);
 * pairs of (row, window) that the watermark dropped go to ``late``;
@@ -35,9 +37,17 @@ from clickstrand.functions.timefmt import epoch_ms
 from clickstrand.operators.lateness import dropped_window_pairs, watermarked_window_counts, with_prior_max
 from clickstrand.operators.parse import rejected
 from clickstrand.operators.windows import leaderboard_reports, top_n
-from clickstrand.streaming.sinks import FINAL_BATCH, read_batches, start, write_batch
+from clickstrand.streaming.sinks import FINAL_BATCH, Snapshots, read_batches, start, write_batch
 
 M = "max_before_ms"
+END_HOUR = "end_hour"
+HOUR_MS = 3_600_000
+
+
+def _end_hour(window_end: Column) -> Column:
+    """Partition of a partial count: the hour its window ends in, so closing a
+    range of windows reads only the partitions of those hours."""
+    return F.floor(epoch_ms(window_end) / F.lit(HOUR_MS)).cast("bigint")
 
 
 class ArrivalWindowCounts:
@@ -51,13 +61,14 @@ class ArrivalWindowCounts:
         self.parse, self.columns, self.counted = parse, list(columns), counted
         self.keys, self.size, self.slide = list(keys), size_ms, slide_ms
         self.rank_by, self.top, self.reports, self.late, self.carry = rank_by, top, reports, late, list(carry)
+        self.progress = Snapshots(self.path("progress"))
 
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
     def _carried_max(self, spark: SparkSession, batch_id: int):
-        done = read_batches(spark, self.path("progress"), before=batch_id)
-        return None if done is None else done.agg(F.max("max_ms")).first()[0]
+        done = self.progress.previous(spark, batch_id)
+        return None if done is None else done.first()["max_ms"]
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
@@ -72,13 +83,14 @@ class ArrivalWindowCounts:
         if before is not None:
             marked = marked.withColumn(M, F.greatest(F.col(M), F.lit(before)))
         partial = watermarked_window_counts(marked, self.counted, self.keys, self.size, self.slide, M)
-        write_batch(partial, self.path("partials"), batch_id)
+        write_batch(partial.withColumn(END_HOUR, _end_hour(F.col("window_end"))), self.path("partials"), batch_id,
+                    [END_HOUR])
         if self.late:
             write_batch(dropped_window_pairs(marked, self.counted, self.size, self.slide, M, carry=self.carry),
                         self.path("late"), batch_id)
         batch_max = rows.agg(F.max(epoch_ms(F.col("ts")))).first()[0]
         after = batch_max if before is None else (before if batch_max is None else max(before, batch_max))
-        write_batch(spark.createDataFrame([(after,)], "max_ms bigint"), self.path("progress"), batch_id)
+        self.progress.write(spark.createDataFrame([(after,)], "max_ms bigint"), batch_id)
         if after is not None:
             self._close(spark, batch_id, before, after)
 
@@ -92,10 +104,10 @@ class ArrivalWindowCounts:
         last_ms = epoch_ms(F.col("window_end")) - F.lit(1)
         cond = F.lit(True)
         if lower is not None:
-            cond = cond & (last_ms > F.lit(lower))
+            cond = cond & (last_ms > F.lit(lower)) & (F.col(END_HOUR) >= F.lit((lower + 1) // HOUR_MS))
         if upper is not None:
-            cond = cond & (last_ms <= F.lit(upper))
-        closed = (partials.where(cond).groupBy("window_start", "window_end", *self.keys)
+            cond = cond & (last_ms <= F.lit(upper)) & (F.col(END_HOUR) <= F.lit((upper + 1) // HOUR_MS))
+        closed = (partials.where(cond).drop(END_HOUR).groupBy("window_start", "window_end", *self.keys)
                   .agg(F.sum("view_count").cast("bigint").alias("view_count")))
         write_batch(closed, self.path("windows"), batch_id)
         if self.rank_by:
@@ -109,8 +121,8 @@ class ArrivalWindowCounts:
 
     def finish(self, spark: SparkSession) -> None:
         """The input has ended: emit every window that is still open."""
-        done = read_batches(spark, self.path("progress"))
-        last = None if done is None else done.agg(F.max("max_ms")).first()[0]
+        done = self.progress.previous(spark, FINAL_BATCH)
+        last = None if done is None else done.first()["max_ms"]
         self._close(spark, FINAL_BATCH, last, None)
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
