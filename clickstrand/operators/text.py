@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickstrand.functions.text import first_token, line_tokens
 from clickstrand.operators.prefix import DEFAULT_BUCKET_WIDTH, running_sums
+from clickstrand.session import shared_dir
 
 
 def tokenize(lines: DataFrame, text: str = "value") -> DataFrame:
@@ -102,6 +103,7 @@ def frequent_words(tokens: DataFrame, support: float = 0.001, error: float = 0.0
     listed word has ``n >= (support - error) * T``.
     """
     capacity = math.ceil(1.0 / error)
+    shared_dir(tokens.sparkSession)  # makes sure a checkpoint folder is set
     schema = "word string, c long, tokens long, cut long"
     # checkpoint: the summaries are computed once, stored in the shared
     # checkpoint folder, and survive the loss of an executor

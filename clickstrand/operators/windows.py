@@ -48,6 +48,13 @@ def sliding_window_counts(df: DataFrame, ts_col: str, keys: Sequence[str],
                     *keys, count_name))
 
 
+def hour_start(ts: Column) -> Column:
+    """Start of the UTC clock hour holding ``ts`` (independent of the session
+    time zone)."""
+    ms = epoch_ms(ts)
+    return F.timestamp_millis(ms - F.pmod(ms, F.lit(HOUR)))
+
+
 def tumbling_window_counts(df: DataFrame, ts_col: str, keys: Sequence[str], size_ms: int) -> DataFrame:
     return sliding_window_counts(df, ts_col, keys, size_ms, size_ms)
 

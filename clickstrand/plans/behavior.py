@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickstrand.operators import parse as P
 from clickstrand.operators.visitors import uv_pv, uv_pv_approx
 from clickstrand.operators.windows import (
-    DAY, HOUR, MINUTE, SECOND, leaderboard_reports, sliding_window_counts, top_n,
+    DAY, HOUR, MINUTE, SECOND, hour_start, leaderboard_reports, sliding_window_counts, top_n,
 )
 from clickstrand.plans.landing import land_parsed, run_dir, write_table
 from clickstrand.sources.tables import read_table
@@ -114,7 +114,7 @@ def hot_items_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def item_hourly_uv_pv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Page views and exact unique visitors per item per clock hour (UTC)."""
     views, out = _page_views(spark, data_dir, "item_hourly_uv_pv", out_dir)
-    hourly = views.withColumn("hour_start", F.date_trunc("hour", "ts"))
+    hourly = views.withColumn("hour_start", hour_start(F.col("ts")))
     return write_table(uv_pv(hourly, ["item_id", "hour_start"]).select("item_id", "hour_start", "pv", "uv"),
                        f"{out}/item_hourly_uv_pv")
 
@@ -122,7 +122,7 @@ def item_hourly_uv_pv(spark: SparkSession, data_dir: str, out_dir: str | None =
 def item_hourly_uv_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exact page views and HyperLogLog++ unique visitors per item per clock hour."""
     views, out = _page_views(spark, data_dir, "item_hourly_uv_approx", out_dir)
-    hourly = views.withColumn("hour_start", F.date_trunc("hour", "ts"))
+    hourly = views.withColumn("hour_start", hour_start(F.col("ts")))
     est = uv_pv_approx(hourly, ["item_id", "hour_start"])
     return write_table(est.select("item_id", "hour_start", "pv", "uv_approx"), f"{out}/item_hourly_uv_approx")
 
