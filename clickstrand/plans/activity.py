@@ -71,3 +71,11 @@ def activity_uv_bloom_running(spark: SparkSession, data_dir: str, out_dir: str |
     rows, _ = activity_rows(spark, data_dir, out)
     running = bloom_uv_pv_running(rows.select("seq", *KEYS, "user_id"), KEYS)
     return write_table(running.select("seq", *KEYS, "uv_bloom", "pv"), f"{out}/activity_uv_bloom_running")
+
+
+def activity_province_uv_pv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Exact unique visitors and clicks per (activity, province), provinces
+    compared exactly as written (an empty province is its own group)."""
+    out = run_dir(spark, "activity_province_uv_pv", out_dir)
+    rows, _ = activity_rows(spark, data_dir, out)
+    return write_table(uv_pv(rows, ["activity_id", "province"]), f"{out}/activity_province_uv_pv")

@@ -160,3 +160,29 @@ def behavior_top_n(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ranked = top_n(behavior_window_counts(rows), ["window_start", "behavior"], "view_count", "item_id", HOT_N)
     return write_table(ranked.select("window_start", "window_end", "behavior", "rank_no", "item_id",
                                      "view_count"), f"{out}/behavior_top_n")
+
+
+# Funnel steps, in order: page view, add to cart, purchase.
+FUNNEL_STEPS = ["pv", "cart", "buy"]
+
+
+def behavior_funnel_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per UTC day and category: distinct users who viewed, carted and bought
+    (behavior codes matched exactly), and how many of the buyers also viewed.
+
+    One pass of conditional distinct counts; a (user, day, category) pre-
+    aggregate of flags first collapses repeated events, so the distinct counts
+    shuffle one row per user and group instead of one per event.
+    """
+    out = run_dir(spark, "behavior_funnel_daily", out_dir)
+    rows, _ = behavior_rows(spark, data_dir, out)
+    day = F.to_date(F.to_utc_timestamp(F.col("ts"), F.current_timezone()))
+    per_user = (rows.where(F.col("behavior").isin(FUNNEL_STEPS))
+                .groupBy(day.alias("day"), "category_id", "user_id")
+                .agg(*[F.max((F.col("behavior") == s).cast("int")).alias(s) for s in FUNNEL_STEPS]))
+    funnel = per_user.groupBy("day", "category_id").agg(
+        F.sum("pv").cast("bigint").alias("viewers"),
+        F.sum("cart").cast("bigint").alias("carters"),
+        F.sum("buy").cast("bigint").alias("buyers"),
+        F.sum(F.col("buy") * F.col("pv")).cast("bigint").alias("buyers_who_viewed"))
+    return write_table(funnel, f"{out}/behavior_funnel_daily")
