@@ -28,12 +28,14 @@ def uv_pv(df: DataFrame, keys: Sequence[str], user: str = "user_id",
 
 
 def uv_pv_approx(df: DataFrame, keys: Sequence[str], user: str = "user_id",
-                 rsd: float = 0.01, uv_name: str = "uv_approx", pv_name: str = "pv") -> DataFrame:
+                 rsd: float = 0.02, uv_name: str = "uv_approx", pv_name: str = "pv") -> DataFrame:
     """HyperLogLog++ estimate of distinct users with an exact row count.
 
     The sketch is mergeable, so the estimate does not depend on row order or
-    partitioning; its state per key is fixed by ``rsd`` (about 2^14 registers
-    at 1%), whatever the number of users.
+    partitioning; its state per key is fixed by ``rsd`` whatever the number of
+    users: 2^12 registers (about 3 KB) at the default 2%, whose standard error
+    of 1.6% keeps 99% of estimates within 5%.  Small groups are counted almost
+    exactly by the sketch's linear-counting range.
     """
     return df.groupBy(*keys).agg(
         F.greatest(F.approx_count_distinct(F.col(user), rsd), F.lit(1)).cast("bigint").alias(uv_name),

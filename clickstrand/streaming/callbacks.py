@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickstrand.operators.totals import MAX_MAP_CATEGORIES
 from clickstrand.streaming.counts import stream_category_totals
-from clickstrand.streaming.sinks import Snapshots, read_batches, start, write_batch
+from clickstrand.streaming.sinks import FINAL_BATCH, Snapshots, start
 
 Callback = Callable[[SparkSession, int, dict, int], None]
 
@@ -25,24 +25,21 @@ Callback = Callable[[SparkSession, int, dict, int], None]
 class OneRowTable:
     """Default user callback: upsert ``(totals, grand_total)`` into a one-row
     table.  Each applied batch writes its own partition; a batch id at or below
-    the last applied one is ignored."""
+    the last applied one is ignored.  The last applied id is remembered between
+    calls and read from the table only once."""
 
     def __init__(self, path: str):
-        self.path = path.rstrip("/")
+        self.snapshots = Snapshots(path)
 
     def __call__(self, spark: SparkSession, batch_id: int, totals: dict, grand_total: int) -> None:
-        applied = read_batches(spark, self.path)
-        if applied is not None:
-            last = applied.agg(F.max("batch_id")).first()[0]
-            if last is not None and batch_id <= last:
-                return
+        last = self.snapshots.previous_id(spark, FINAL_BATCH)
+        if last is not None and batch_id <= last:
+            return
         row = spark.createDataFrame([(totals, grand_total)], "totals map<string,bigint>, grand_total bigint")
-        write_batch(row, self.path, batch_id)
+        self.snapshots.write(row, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        df = read_batches(spark, self.path)
-        last = df.agg(F.max("batch_id")).first()[0]
-        return df.where(F.col("batch_id") == last).select("totals", "grand_total")
+        return self.snapshots.current(spark).select("totals", "grand_total")
 
 
 def category_map_callback(trades: DataFrame, out: str, checkpoint: str, callback: Callback,
