@@ -3,5 +3,7 @@
 from clickstrand.sources.tables import read_table, table_path
 from clickstrand.sources.lines import number_lines
 from clickstrand.sources.topic import decode_text, topic_records
+from clickstrand.sources.generated import generate_trades, number_sequence
 
-__all__ = ["read_table", "table_path", "number_lines", "decode_text", "topic_records"]
+__all__ = ["read_table", "table_path", "number_lines", "decode_text", "topic_records",
+           "generate_trades", "number_sequence"]

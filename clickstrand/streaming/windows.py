@@ -131,3 +131,21 @@ class ArrivalWindowCounts:
 
     def run(self, lines: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         return start(lines.writeStream.foreachBatch(self), checkpoint, trigger)
+
+
+def watermarked_window_stream(rows: DataFrame, keys: Sequence[str], size_ms: int, slide_ms: int,
+                              delay: str = "0 seconds", ts: str = "ts") -> DataFrame:
+    """Spark's own event-time windows on a stream: ``withWatermark`` plus a
+    windowed count, for append mode.
+
+    The watermark advances once per micro-batch (to the largest event time of
+    the previous batch minus ``delay``), so which late rows are dropped depends
+    on how the input is cut into batches; windows are emitted once the
+    watermark passes their end.  Use ``ArrivalWindowCounts`` where the row-by-row
+    rule must hold exactly.
+    """
+    w = F.window(F.col(ts), f"{size_ms} milliseconds", f"{slide_ms} milliseconds")
+    return (rows.withWatermark(ts, delay).groupBy(w.alias("w"), *keys)
+            .agg(F.count(F.lit(1)).alias("view_count"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    *keys, "view_count"))

@@ -128,3 +128,32 @@ def test_callback_sink_applies_each_batch_once(spark, tmp_path):
     assert final.totals == want and final.grand_total == sum(want.values())
     table(spark, 0, {"A": -1}, -1)  # a batch id already applied changes nothing
     assert table.result(spark).first() == final
+
+
+def test_native_watermark_stream_closes_windows(spark, tmp_path):
+    from clickstrand.streaming.sinks import run
+    from clickstrand.streaming.windows import watermarked_window_stream
+
+    schema = "item_id string, ms bigint"
+    # in-order rows, then a far-future sentinel that closes every earlier window
+    rows = [("a", 1000), ("a", 2000), ("b", 3000), ("a", 7000), ("z", 10_000_000)]
+    landing = str(tmp_path / "in")
+    _land(spark, rows, schema, landing, 5)
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+              .withColumn("ts", F.timestamp_millis("ms")))
+    counts = watermarked_window_stream(stream, ["item_id"], 10_000, 5_000)
+    run(counts.writeStream.format("parquet").option("path", str(tmp_path / "out")).outputMode("append"),
+        str(tmp_path / "ck"))
+    got = {(r.item_id, int(r.window_end.timestamp())): r.view_count
+           for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert got == {("a", 5): 2, ("b", 5): 1, ("a", 10): 3, ("b", 10): 1, ("a", 15): 1}
+
+
+def test_generated_sources(spark):
+    from clickstrand.sources.generated import generate_trades, number_sequence
+
+    assert number_sequence(spark, 1, 10).agg(F.sum("id")).first()[0] == 55
+    a = generate_trades(spark, 500, seed=3).collect()
+    b = generate_trades(spark, 500, seed=3).repartition(7).collect()
+    assert sorted(a) == sorted(b)
+    assert {r.category for r in a} == {"A", "B", "C"} and {r.qty for r in a} <= set(range(1, 11))
