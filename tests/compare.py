@@ -59,4 +59,4 @@ def json_bytes(v):
 def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).items())[:limit]
     only_b = list((b - a).items())[:limit]
-    return f"only spark: {only_a}\nonly oracle: {only_b}"
+    return f"only spark: {only_a}\nonly statement: {only_b}"

@@ -24,7 +24,7 @@ def test_tokens_and_first_tokens(spark):
 
 def test_running_word_and_first_token_counts(spark):
     # three lines of two words; running counts 1, 2, 1, 1, 1, 2 in file order
-    lines = lines_df(spark, ["hello world", "hello flink", "spark world"])
+    lines = lines_df(spark, ["hello world", "hello stream", "spark world"])
     got = [r.n for r in word_count_running(tokenize(lines), width=2).orderBy("seq", "pos").collect()]
     assert got == [1, 1, 2, 1, 1, 2]
     firsts = first_token_count_running(lines, width=1).orderBy("seq").collect()
