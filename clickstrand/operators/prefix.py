@@ -26,13 +26,6 @@ def _bucket(order_col: str, width: int) -> Column:
     return F.floor(F.col(order_col) / F.lit(width)).cast("bigint")
 
 
-def _join_on(keys: Sequence[str], left: DataFrame, right: DataFrame) -> Column:
-    cond = left[_BUCKET] == right[_BUCKET]
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  values: dict[str, Column], width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Add one column per entry of ``values``: its running sum per ``keys``

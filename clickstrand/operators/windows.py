@@ -55,10 +55,6 @@ def hour_start(ts: Column) -> Column:
     return F.timestamp_millis(ms - F.pmod(ms, F.lit(HOUR)))
 
 
-def tumbling_window_counts(df: DataFrame, ts_col: str, keys: Sequence[str], size_ms: int) -> DataFrame:
-    return sliding_window_counts(df, ts_col, keys, size_ms, size_ms)
-
-
 def gapped_window_counts(df: DataFrame, ts_col: str, keys: Sequence[str],
                          size_ms: int, every_ms: int, count_name: str = "n") -> DataFrame:
     """Counts in windows ``[s, s + size)`` taken every ``every`` (> size):
