@@ -21,8 +21,11 @@ ACCEPTED, REJECTED = "accepted", "rejected"
 def land_parsed(parsed: DataFrame, path: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """Write parsed lines (typed ``columns``) and rejects (``seq, file, value,
     reason``) under ``path``; return readers for (accepted rows, quarantine)."""
-    extra = [c for c in REJECT_COLUMNS if c not in columns]
-    status = F.when(F.col("reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
+    ok = F.col("reason").isNull()
+    # the raw line is kept for rejects only; accepted rows carry typed columns
+    extra = [F.when(~ok, F.col(c)).alias(c) if c != "reason" else F.col(c)
+             for c in REJECT_COLUMNS if c not in columns]
+    status = F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
     (parsed.select(*columns, *extra, status.alias("status"))
      .write.mode("overwrite").partitionBy("status").parquet(path))
     landed = parsed.sparkSession.read.parquet(path)

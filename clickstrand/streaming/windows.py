@@ -73,7 +73,10 @@ class ArrivalWindowCounts:
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
         parsed = self.parse(lines)
-        write_batch(parsed.select(*self.columns, "file", "value", "reason"), self.path("landed"), batch_id)
+        ok = F.col("reason").isNull()
+        write_batch(parsed.select(*self.columns, F.when(~ok, F.col("file")).alias("file"),
+                                  F.when(~ok, F.col("value")).alias("value"), "reason"),
+                    self.path("landed"), batch_id)
         landed = spark.read.parquet(self.path("landed")).where(F.col("batch_id") == batch_id)
         write_batch(rejected(landed), self.path("quarantine"), batch_id)
         rows = landed.where(F.col("reason").isNull()).select(*self.columns)
