@@ -18,3 +18,13 @@ def utc_text(ts: Column) -> Column:
     ``spark.sql.session.timeZone``.
     """
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd HH:mm:ss.S")
+
+
+#: Largest magnitude of epoch milliseconds a Spark timestamp (microseconds in a
+#: signed 64-bit integer) can hold.
+MAX_TIMESTAMP_MS = (2 ** 63 - 1) // 1000
+
+
+def millis_in_range(ms: Column) -> Column:
+    """True when ``ms`` can be converted to a timestamp."""
+    return ms.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickstrand.functions.parsing import (
     csv_fields, is_digits, is_integer_text, json_document, json_field_text, json_type,
 )
+from clickstrand.functions.timefmt import millis_in_range
 
 BEHAVIOR_COLUMNS = ["seq", "user_id", "item_id", "category_id", "behavior", "ts"]
 BEHAVIOR_JSON_COLUMNS = [*BEHAVIOR_COLUMNS, "counts"]
@@ -44,13 +45,14 @@ def parse_behavior_csv(lines: DataFrame) -> DataFrame:
     is a signed 64-bit integer written in ASCII digits (epoch milliseconds,
     UTC).  Fields 1-4 are kept exactly as written; further fields are ignored.
     Reasons: ``blank`` (empty line), ``short`` (fewer than five fields),
-    ``bad_ts`` (any other field 5, including one ending in a carriage return).
+    ``bad_ts`` (any other field 5, including one ending in a carriage return,
+    and times too far from the epoch for a timestamp).
     """
     fields = csv_fields(F.col("value"))
     ts_text = _field(fields, 5)
     reason = (F.when(F.col("value") == "", F.lit("blank"))
               .when(F.size(fields) < 5, F.lit("short"))
-              .when(~is_integer_text(ts_text), F.lit("bad_ts")))
+              .when(~is_integer_text(ts_text) | ~millis_in_range(ts_text.try_cast("bigint")), F.lit("bad_ts")))
     return lines.select(
         "seq", "file", "value",
         _field(fields, 1).alias("user_id"),
@@ -83,7 +85,7 @@ def parse_behavior_json(lines: DataFrame) -> DataFrame:
                     F.try_variant_get(doc, "$.counts", "bigint")).otherwise(F.lit(1).cast("bigint"))
     reason = (F.when(F.trim(F.col("value"), F.lit(" \t\r\n")) == "", F.lit("blank"))
               .when(doc.isNull() | ~is_object, F.lit("not_json"))
-              .when(item.isNull() | kind.isNull() | ts_ms.isNull(), F.lit("missing")))
+              .when(item.isNull() | kind.isNull() | ts_ms.isNull() | ~millis_in_range(ts_ms), F.lit("missing")))
     return lines.select(
         "seq", "file", "value",
         json_field_text(doc, "$.userId").alias("user_id"),
@@ -124,7 +126,8 @@ def parse_product_view(lines: DataFrame, sep: str = ",") -> DataFrame:
     op_text, ts_text = _field(fields, 3), _field(fields, 4)
     reason = (F.when(F.size(fields) < 4, F.lit("short"))
               .when(~is_digits(op_text) | ~is_digits(ts_text)
-                    | op_text.try_cast("bigint").isNull() | ts_text.try_cast("bigint").isNull(),
+                    | op_text.try_cast("bigint").isNull() | ts_text.try_cast("bigint").isNull()
+                    | ~millis_in_range(ts_text.try_cast("bigint")),
                     F.lit("bad_number")))
     return present.select(
         "seq", "file", "value",

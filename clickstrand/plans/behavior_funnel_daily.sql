@@ -4,7 +4,7 @@ parsed AS (
     SELECT f[1] AS user_id, f[3] AS category_id, f[4] AS behavior, try_cast(f[5] AS BIGINT) AS ms
     FROM lines
     WHERE value <> '' AND len(f) >= 5 AND regexp_full_match(f[5], '-?[0-9]+')
-      AND try_cast(f[5] AS BIGINT) IS NOT NULL
+      AND try_cast(f[5] AS BIGINT) BETWEEN -9223372036854775 AND 9223372036854775
 ),
 per_user AS (
     SELECT CAST(epoch_ms(ms) AS DATE) AS day, category_id, user_id,

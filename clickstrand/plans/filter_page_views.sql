@@ -5,7 +5,7 @@ parsed AS (
            try_cast(f[5] AS BIGINT) AS ms
     FROM lines
     WHERE value <> '' AND len(f) >= 5 AND regexp_full_match(f[5], '-?[0-9]+')
-      AND try_cast(f[5] AS BIGINT) IS NOT NULL
+      AND try_cast(f[5] AS BIGINT) BETWEEN -9223372036854775 AND 9223372036854775
 ),
 pv AS (SELECT * FROM parsed WHERE behavior = 'pv')
 SELECT seq, user_id, item_id, category_id, behavior, epoch_ms(ms) AS ts FROM pv

@@ -5,6 +5,6 @@ parsed AS (
     SELECT seq, f[1] AS product_id, f[2] AS user_id, CAST(f[3] AS BIGINT) AS operation, CAST(f[4] AS BIGINT) AS ms
     FROM lines
     WHERE len(f) >= 4 AND regexp_full_match(f[3], '[0-9]+') AND regexp_full_match(f[4], '[0-9]+')
-      AND try_cast(f[3] AS BIGINT) IS NOT NULL AND try_cast(f[4] AS BIGINT) IS NOT NULL
+      AND try_cast(f[3] AS BIGINT) IS NOT NULL AND try_cast(f[4] AS BIGINT) BETWEEN -9223372036854775 AND 9223372036854775
 )
 SELECT seq, product_id, user_id, operation, epoch_ms(ms) AS ts FROM parsed

@@ -33,9 +33,11 @@ def test_running_word_and_first_token_counts(spark):
 
 def test_behavior_csv_parsing_and_reasons(spark):
     values = ["u1,a,c1,pv,1000", "u1,a,c1,pv,1000,extra", "", "u1,a,c1,pv", "u1,a,c1,pv,12x",
-              "u1,a,c1,pv,1000\r", " u1,a,c1, pv,-5", "u1,a,c1,pv,99999999999999999999", ",,,,7"]
+              "u1,a,c1,pv,1000\r", " u1,a,c1, pv,-5", "u1,a,c1,pv,99999999999999999999", ",,,,7",
+              "u1,a,c1,pv,9223372036854775807"]
     out = P.parse_behavior_csv(lines_df(spark, values)).orderBy("seq").collect()
-    assert [r.reason for r in out] == [None, None, "blank", "short", "bad_ts", "bad_ts", None, "bad_ts", None]
+    assert [r.reason for r in out] == [None, None, "blank", "short", "bad_ts", "bad_ts", None, "bad_ts", None,
+                                       "bad_ts"]
     assert out[0].ts == dt.datetime(1970, 1, 1, 0, 0, 1)
     assert out[6].user_id == " u1" and out[6].behavior == " pv"
     assert out[8].user_id == "" and out[8].item_id == ""
