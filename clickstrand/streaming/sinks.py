@@ -32,7 +32,7 @@ def read_batches(spark: SparkSession, path: str, before: int | None = None) -> D
     None when nothing has been written yet."""
     try:
         df = spark.read.parquet(path)
-    except Exception as err:  # the folder does not exist before the first batch
+    except Exception as err:  # nothing written yet: no folder, or no data files
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise

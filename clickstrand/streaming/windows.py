@@ -77,7 +77,9 @@ class ArrivalWindowCounts:
         write_batch(parsed.select(*self.columns, F.when(~ok, F.col("file")).alias("file"),
                                   F.when(~ok, F.col("value")).alias("value"), "reason"),
                     self.path("landed"), batch_id)
-        landed = spark.read.parquet(self.path("landed")).where(F.col("batch_id") == batch_id)
+        landed = self._batch(spark, "landed", batch_id)
+        if landed is None:
+            return
         write_batch(rejected(landed), self.path("quarantine"), batch_id)
         rows = landed.where(F.col("reason").isNull()).select(*self.columns)
 
@@ -113,15 +115,24 @@ class ArrivalWindowCounts:
         closed = (partials.where(cond).drop(END_HOUR).groupBy("window_start", "window_end", *self.keys)
                   .agg(F.sum("view_count").cast("bigint").alias("view_count")))
         write_batch(closed, self.path("windows"), batch_id)
-        if self.rank_by:
-            emitted = spark.read.parquet(self.path("windows")).where(F.col("batch_id") == batch_id).drop("batch_id")
-            ranked = top_n(emitted, ["window_end"], "view_count", self.rank_by, self.top) \
-                .select("window_start", "window_end", "rank_no", self.rank_by, "view_count")
-            write_batch(ranked, self.path("ranked"), batch_id)
-            if self.reports:
-                ranked_back = spark.read.parquet(self.path("ranked")).where(F.col("batch_id") == batch_id)
+        if not self.rank_by:
+            return
+        emitted = self._batch(spark, "windows", batch_id)
+        if emitted is None:
+            return
+        ranked = top_n(emitted, ["window_end"], "view_count", self.rank_by, self.top) \
+            .select("window_start", "window_end", "rank_no", self.rank_by, "view_count")
+        write_batch(ranked, self.path("ranked"), batch_id)
+        if self.reports:
+            ranked_back = self._batch(spark, "ranked", batch_id)
+            if ranked_back is not None:
                 write_batch(leaderboard_reports(ranked_back, self.rank_by), self.path("reports"), batch_id)
 
+    def _batch(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
+        """What batch ``batch_id`` wrote to table ``name`` (None if nothing yet)."""
+        df = read_batches(spark, self.path(name))
+        return None if df is None else df.where(F.col("batch_id") == batch_id).drop("batch_id")
+
     def finish(self, spark: SparkSession) -> None:
         """The input has ended: emit every window that is still open."""
         done = self.progress.previous(spark, FINAL_BATCH)

@@ -157,3 +157,18 @@ def test_generated_sources(spark):
     b = generate_trades(spark, 500, seed=3).repartition(7).collect()
     assert sorted(a) == sorted(b)
     assert {r.category for r in a} == {"A", "B", "C"} and {r.qty for r in a} <= set(range(1, 11))
+
+
+def test_batches_that_close_nothing(spark, tmp_path):
+    # every row lies in the same minute, so no window closes before the end
+    lines = [(i, "f", f"u{i},i{i % 2},c,pv,{60_000 + i}") for i in range(6)] + [(6, "f", "")]
+    landing = str(tmp_path / "in")
+    _land(spark, lines, LINE_SCHEMA, landing, 7)
+    job = ArrivalWindowCounts(str(tmp_path / "out"), P.parse_behavior_csv, P.BEHAVIOR_COLUMNS,
+                              F.col("behavior") == "pv", ["item_id"], 60_000, 5_000, rank_by="item_id",
+                              reports=True)
+    job.run(line_stream(spark, landing, 1), str(tmp_path / "ck")).awaitTermination()
+    assert job.table(spark, "windows") is None or job.table(spark, "windows").count() == 0
+    job.finish(spark)
+    assert job.table(spark, "windows").agg(F.sum("view_count")).first()[0] == 6 * 12
+    assert job.table(spark, "reports").count() == 12
