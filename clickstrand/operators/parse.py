@@ -48,12 +48,13 @@ def parse_behavior_csv(lines: DataFrame) -> DataFrame:
     ``bad_ts`` (any other field 5, including one ending in a carriage return,
     and times too far from the epoch for a timestamp).
     """
-    fields = csv_fields(F.col("value"))
+    split = lines.select("seq", "file", "value", csv_fields(F.col("value")).alias("_f"))
+    fields = F.col("_f")
     ts_text = _field(fields, 5)
     reason = (F.when(F.col("value") == "", F.lit("blank"))
               .when(F.size(fields) < 5, F.lit("short"))
               .when(~is_integer_text(ts_text) | ~millis_in_range(ts_text.try_cast("bigint")), F.lit("bad_ts")))
-    return lines.select(
+    return split.select(
         "seq", "file", "value",
         _field(fields, 1).alias("user_id"),
         _field(fields, 2).alias("item_id"),
@@ -73,7 +74,10 @@ def parse_behavior_json(lines: DataFrame) -> DataFrame:
     Reasons: ``blank`` (empty or white space), ``not_json`` (not one complete
     JSON object), ``missing`` (itemId, type or a usable timestamp absent).
     """
-    doc = json_document(F.col("value"))
+    # parse once per line: a separate projection keeps the document a column
+    # instead of re-inlining the parse into every field expression
+    docs = lines.select("seq", "file", "value", json_document(F.col("value")).alias("_doc"))
+    doc = F.col("_doc")
     is_object = F.schema_of_variant(doc).startswith("OBJECT")
     ts_type = json_type(doc, "$.timestamp")
     ts_text = json_field_text(doc, "$.timestamp")
@@ -83,28 +87,30 @@ def parse_behavior_json(lines: DataFrame) -> DataFrame:
     kind = json_field_text(doc, "$.type")
     counts = F.when(json_type(doc, "$.counts") == "BIGINT",
                     F.try_variant_get(doc, "$.counts", "bigint")).otherwise(F.lit(1).cast("bigint"))
-    reason = (F.when(F.trim(F.col("value"), F.lit(" \t\r\n")) == "", F.lit("blank"))
-              .when(doc.isNull() | ~is_object, F.lit("not_json"))
-              .when(item.isNull() | kind.isNull() | ts_ms.isNull() | ~millis_in_range(ts_ms), F.lit("missing")))
-    return lines.select(
+    fields = docs.select(
         "seq", "file", "value",
-        json_field_text(doc, "$.userId").alias("user_id"),
-        item.alias("item_id"),
-        json_field_text(doc, "$.categoryId").alias("category_id"),
-        kind.alias("behavior"),
-        F.when(reason.isNull(), F.timestamp_millis(ts_ms)).alias("ts"),
-        counts.alias("counts"),
-        reason.alias("reason"))
+        json_field_text(doc, "$.userId").alias("user_id"), item.alias("item_id"),
+        json_field_text(doc, "$.categoryId").alias("category_id"), kind.alias("behavior"),
+        ts_ms.alias("_ms"), counts.alias("counts"), doc.isNull().alias("_bad"), is_object.alias("_obj"))
+    reason = (F.when(F.trim(F.col("value"), F.lit(" \t\r\n")) == "", F.lit("blank"))
+              .when(F.col("_bad") | ~F.col("_obj"), F.lit("not_json"))
+              .when(F.col("item_id").isNull() | F.col("behavior").isNull() | F.col("_ms").isNull()
+                    | ~millis_in_range(F.col("_ms")), F.lit("missing")))
+    return fields.select(
+        "seq", "file", "value", "user_id", "item_id", "category_id", "behavior",
+        F.when(reason.isNull(), F.timestamp_millis("_ms")).alias("ts"),
+        "counts", reason.alias("reason"))
 
 
 def parse_activity(lines: DataFrame) -> DataFrame:
     """``user_id,activity_id,dt,event_type,province`` lines, all kept as text
     exactly as written (no trimming; ``dt`` is never parsed).
     Reasons: ``blank`` (empty line), ``short`` (fewer than five fields)."""
-    fields = csv_fields(F.col("value"))
+    split = lines.select("seq", "file", "value", csv_fields(F.col("value")).alias("_f"))
+    fields = F.col("_f")
     reason = (F.when(F.col("value") == "", F.lit("blank"))
               .when(F.size(fields) < 5, F.lit("short")))
-    return lines.select(
+    return split.select(
         "seq", "file", "value",
         _field(fields, 1).alias("user_id"),
         _field(fields, 2).alias("activity_id"),
@@ -121,8 +127,10 @@ def parse_product_view(lines: DataFrame, sep: str = ",") -> DataFrame:
     ``sep`` and trimmed of spaces; a line parses with at least four fields whose
     third and fourth are ASCII digits.  Reasons: ``short`` and ``bad_number``.
     """
-    present = lines.where(F.trim(F.col("value")) != "")
-    fields = F.transform(csv_fields(F.col("value"), sep), lambda f: F.trim(f))
+    present = lines.where(F.trim(F.col("value")) != "").select(
+        "seq", "file", "value",
+        F.transform(csv_fields(F.col("value"), sep), lambda f: F.trim(f)).alias("_f"))
+    fields = F.col("_f")
     op_text, ts_text = _field(fields, 3), _field(fields, 4)
     reason = (F.when(F.size(fields) < 4, F.lit("short"))
               .when(~is_digits(op_text) | ~is_digits(ts_text)

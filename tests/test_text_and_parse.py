@@ -44,6 +44,7 @@ def test_behavior_csv_parsing_and_reasons(spark):
 
 
 def test_behavior_json_parsing(spark):
+    # made-up feed records, including deliberately broken ones
     values = [
         '{"userId":"u1","itemId":"p1","categoryId":"c1","type":"pv","timestamp":600000}',
         '{"userId":"u2","itemId":"p1","categoryId":"c1","type":"pv","timestamp":"660000","counts":5}',
