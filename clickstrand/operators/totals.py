@@ -42,6 +42,10 @@ def category_running_totals(trades: DataFrame, order: str = "trade_id", category
     if len(cats) > MAX_MAP_CATEGORIES:
         raise ValueError(f"more than {MAX_MAP_CATEGORIES} categories; a per-row map is not sensible")
     cats.sort()
+    if not cats:
+        return rows.select(order, category, F.lit(None).cast("bigint").alias("running_sum"),
+                           F.lit(None).cast("map<string,bigint>").alias("totals"),
+                           F.lit(None).cast("bigint").alias("grand_total")).limit(0)
     values = {}
     for i, c in enumerate(cats):
         hit = F.col(category) == F.lit(c)
@@ -50,8 +54,8 @@ def category_running_totals(trades: DataFrame, order: str = "trade_id", category
     values["grand_total"] = F.col("_q")
     run = running_sums(rows, [], [order], values, width)
     entries = F.array(*[F.struct(F.lit(c).alias("key"), F.col(f"_s{i}").alias("value"))
-                        for i, c in enumerate(cats)]) if cats else F.array()
-    seen = F.array(*[F.col(f"_c{i}") > 0 for i in range(len(cats))]) if cats else F.array()
+                        for i, c in enumerate(cats)])
+    seen = F.array(*[F.col(f"_c{i}") > 0 for i in range(len(cats))])
     kept = F.filter(F.arrays_zip(entries.alias("e"), seen.alias("s")), lambda z: z["s"])
     totals = F.map_from_entries(F.transform(kept, lambda z: z["e"]))
     return run.select(order, category, F.element_at(totals, F.col(category)).alias("running_sum"),

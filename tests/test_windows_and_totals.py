@@ -76,3 +76,10 @@ def test_running_sums_match_plain_window(spark):
     for r in prior:
         assert r.m == best
         best = r.v if best is None else max(best, r.v)
+
+
+def test_running_map_without_categories(spark):
+    trades = spark.createDataFrame([(1, None, 3)], "trade_id bigint, category string, qty bigint")
+    out = category_running_totals(trades)
+    assert out.count() == 0
+    assert out.columns == ["trade_id", "category", "running_sum", "totals", "grand_total"]
