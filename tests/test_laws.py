@@ -55,8 +55,8 @@ def test_window_laws(spark, sf001):
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.text(alphabet=st.sampled_from(["a", "é", "é", " ", "\t", "\r", "字", "x"]),
-                        max_size=12), min_size=1, max_size=20))
+@given(st.lists(st.lists(st.sampled_from(["a", "\u00e9", "e\u0301", " ", "\t", "\r", "\u5b57", "x"]),
+                         max_size=12).map("".join), min_size=1, max_size=20))
 def test_tokens_rebuild_the_line(spark, values):
     rows = spark.createDataFrame([(v,) for v in values], "value string").select(
         "value", line_tokens(F.col("value")).alias("t"), first_token(F.col("value")).alias("f")).collect()
