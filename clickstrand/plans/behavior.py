@@ -186,3 +186,24 @@ def behavior_funnel_daily(spark: SparkSession, data_dir: str, out_dir: str | Non
         F.sum("buy").cast("bigint").alias("buyers"),
         F.sum(F.col("buy") * F.col("pv")).cast("bigint").alias("buyers_who_viewed"))
     return write_table(funnel, f"{out}/behavior_funnel_daily")
+
+
+def item_conversion_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per item and UTC clock hour: distinct users who viewed it, distinct
+    users who bought it, and the share of viewers who also bought it there.
+
+    Events are first reduced to one row per (item, hour, user) with view and
+    buy flags, so the distinct counts shuffle one row per user and group, and
+    a hot item's users spread over many tasks.
+    """
+    out = run_dir(spark, "item_conversion_hourly", out_dir)
+    rows, _ = behavior_rows(spark, data_dir, out)
+    per_user = (rows.where(F.col("behavior").isin("pv", "buy"))
+                .groupBy("item_id", hour_start(F.col("ts")).alias("hour_start"), "user_id")
+                .agg(F.max((F.col("behavior") == "pv").cast("int")).alias("v"),
+                     F.max((F.col("behavior") == "buy").cast("int")).alias("b")))
+    conv = per_user.groupBy("item_id", "hour_start").agg(
+        F.sum("v").cast("bigint").alias("viewers"), F.sum("b").cast("bigint").alias("buyers"),
+        F.sum(F.col("v") * F.col("b")).cast("bigint").alias("viewers_who_bought"))
+    ratio = F.when(F.col("viewers") > 0, F.col("viewers_who_bought") / F.col("viewers"))
+    return write_table(conv.withColumn("conversion", ratio), f"{out}/item_conversion_hourly")
