@@ -11,6 +11,8 @@ from clickstrand.operators.prefix import DEFAULT_BUCKET_WIDTH, running_sums
 #: A per-row map over more categories than this is not a sensible output; the
 #: running trace refuses such input instead of building huge rows.
 MAX_MAP_CATEGORIES = 10_000
+#: Most redelivered copies of one trade that a single task regenerates.
+COPIES_PER_TASK = 100_000
 
 
 def category_totals(trades: DataFrame, category: str = "category", qty: str = "qty") -> DataFrame:
@@ -27,17 +29,23 @@ def category_totals(trades: DataFrame, category: str = "category", qty: str = "q
 
 
 def category_running_totals(trades: DataFrame, order: str = "trade_id", category: str = "category",
-                            qty: str = "qty", width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                            qty: str = "qty", width: int = DEFAULT_BUCKET_WIDTH,
+                            copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """After every trade (null categories left out), in ``order``: the running
     sum of its category, the map of every category seen so far to its latest
     running sum, and the map's total.
 
-    Each category's running sum and row count are global bucketed running
-    sums, so no task ever orders more than one bucket of rows.  The category
-    list is a small dimension read once from the data.
+    Redelivered copies of a trade are identical and each counts.  They are
+    first collapsed into one row with a copy count (a map-side aggregate), so
+    the running sums run over distinct trades, whose order values are unique
+    and bound every bucket.  The copies are then regenerated in chunks of at
+    most ``copies_per_task`` rows, spread over tasks, and the k-th copy's
+    values follow by arithmetic: its category's sum before the trade plus k
+    times the quantity.  Each category's running sum is a global bucketed
+    running sum; the category list is a small dimension read once.
     """
-    rows = trades.where(F.col(category).isNotNull()).select(order, category, F.coalesce(F.col(qty), F.lit(0))
-                                                             .cast("bigint").alias("_q"))
+    rows = trades.where(F.col(category).isNotNull()).select(
+        order, category, F.coalesce(F.col(qty), F.lit(0)).cast("bigint").alias("_q"))
     cats = [r[0] for r in rows.select(category).distinct().limit(MAX_MAP_CATEGORIES + 1).collect()]
     if len(cats) > MAX_MAP_CATEGORIES:
         raise ValueError(f"more than {MAX_MAP_CATEGORIES} categories; a per-row map is not sensible")
@@ -46,17 +54,30 @@ def category_running_totals(trades: DataFrame, order: str = "trade_id", category
         return rows.select(order, category, F.lit(None).cast("bigint").alias("running_sum"),
                            F.lit(None).cast("map<string,bigint>").alias("totals"),
                            F.lit(None).cast("bigint").alias("grand_total")).limit(0)
+    distinct = rows.groupBy(order, category, "_q").agg(F.count(F.lit(1)).alias("_copies"))
     values = {}
     for i, c in enumerate(cats):
         hit = F.col(category) == F.lit(c)
-        values[f"_s{i}"] = F.when(hit, F.col("_q")).otherwise(F.lit(0).cast("bigint"))
+        values[f"_s{i}"] = F.when(hit, F.col("_q") * F.col("_copies")).otherwise(F.lit(0).cast("bigint"))
         values[f"_c{i}"] = F.when(hit, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
-    values["grand_total"] = F.col("_q")
-    run = running_sums(rows, [], [order], values, width)
-    entries = F.array(*[F.struct(F.lit(c).alias("key"), F.col(f"_s{i}").alias("value"))
-                        for i, c in enumerate(cats)])
-    seen = F.array(*[F.col(f"_c{i}") > 0 for i in range(len(cats))])
-    kept = F.filter(F.arrays_zip(entries.alias("e"), seen.alias("s")), lambda z: z["s"])
+    values["_g"] = F.col("_q") * F.col("_copies")
+    run = running_sums(distinct, [], [order], values, width)
+    # regenerate copies: first one row per chunk of copies, shuffled, then the copies
+    chunk = F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / F.lit(copies_per_task))))
+    chunks = run.select("*", chunk.alias("_chunk")).repartition(order, "_chunk")
+    first = F.col("_chunk") * F.lit(copies_per_task) + 1
+    last = F.least(F.col("_copies"), (F.col("_chunk") + 1) * F.lit(copies_per_task))
+    copies = chunks.select("*", F.explode(F.sequence(first, last)).alias("_k"))
+    # sums inclusive of all copies minus the copies still to come
+    own_before = F.col("_q") * (F.col("_copies") - F.col("_k"))
+    entries, seen = [], []
+    for i, c in enumerate(cats):
+        hit = F.col(category) == F.lit(c)
+        entries.append(F.struct(F.lit(c).alias("key"),
+                                F.when(hit, F.col(f"_s{i}") - own_before).otherwise(F.col(f"_s{i}"))
+                                .alias("value")))
+        seen.append(F.col(f"_c{i}") > 0)
+    kept = F.filter(F.arrays_zip(F.array(*entries).alias("e"), F.array(*seen).alias("s")), lambda z: z["s"])
     totals = F.map_from_entries(F.transform(kept, lambda z: z["e"]))
-    return run.select(order, category, F.element_at(totals, F.col(category)).alias("running_sum"),
-                      totals.alias("totals"), F.col("grand_total").cast("bigint").alias("grand_total"))
+    return copies.select(order, category, F.element_at(totals, F.col(category)).alias("running_sum"),
+                         totals.alias("totals"), (F.col("_g") - own_before).cast("bigint").alias("grand_total"))

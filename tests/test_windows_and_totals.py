@@ -83,3 +83,13 @@ def test_running_map_without_categories(spark):
     out = category_running_totals(trades)
     assert out.count() == 0
     assert out.columns == ["trade_id", "category", "running_sum", "totals", "grand_total"]
+
+
+def test_running_map_with_many_copies(spark):
+    # a trade redelivered many times, regenerated in several chunks
+    trades = spark.createDataFrame([(1, "A", 2)] + [(2, "B", 3)] * 25 + [(3, "A", 1)],
+                                   "trade_id bigint, category string, qty bigint")
+    run = category_running_totals(trades, width=2, copies_per_task=4).orderBy("trade_id", "running_sum").collect()
+    assert [r.running_sum for r in run] == [2] + [3 * k for k in range(1, 26)] + [3]
+    assert [r.grand_total for r in run] == [2] + [2 + 3 * k for k in range(1, 26)] + [78]
+    assert run[5].totals == {"A": 2, "B": 15} and run[-1].totals == {"A": 3, "B": 75}
