@@ -53,6 +53,14 @@ class VisitorChangelog:
         self.progress = Snapshots(f"{self.out}/progress")
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        # several actions read this batch's aggregation output: keep it once
+        updates = updates.persist()
+        try:
+            self._apply(updates, batch_id)
+        finally:
+            updates.unpersist()
+
+    def _apply(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         keys, uv = self.keys, self.uv_name
         done = self.progress.previous(spark, batch_id)

@@ -87,13 +87,21 @@ class ArrivalWindowCounts:
         marked = with_prior_max(rows, "seq", "ts", M)
         if before is not None:
             marked = marked.withColumn(M, F.greatest(F.col(M), F.lit(before)))
+        # counts, late pairs and the batch maximum all read the marked rows
+        marked = marked.persist()
+        try:
+            self._count(spark, marked, batch_id, before)
+        finally:
+            marked.unpersist()
+
+    def _count(self, spark: SparkSession, marked: DataFrame, batch_id: int, before) -> None:
         partial = watermarked_window_counts(marked, self.counted, self.keys, self.size, self.slide, M)
         write_batch(partial.withColumn(END_HOUR, _end_hour(F.col("window_end"))), self.path("partials"), batch_id,
                     [END_HOUR])
         if self.late:
             write_batch(dropped_window_pairs(marked, self.counted, self.size, self.slide, M, carry=self.carry),
                         self.path("late"), batch_id)
-        batch_max = rows.agg(F.max(epoch_ms(F.col("ts")))).first()[0]
+        batch_max = marked.agg(F.max(epoch_ms(F.col("ts")))).first()[0]
         after = batch_max if before is None else (before if batch_max is None else max(before, batch_max))
         self.progress.write(spark.createDataFrame([(after,)], "max_ms bigint"), batch_id)
         if after is not None:
