@@ -18,6 +18,7 @@ from clickstrand.functions.bloom import (
     ACTIVITY_FILTER_BITS, ACTIVITY_FILTER_HASHES, bloom_positions,
 )
 from clickstrand.operators.prefix import DEFAULT_BUCKET_WIDTH, running_sums
+from clickstrand.session import shared_dir
 
 
 def uv_pv(df: DataFrame, keys: Sequence[str], user: str = "user_id",
@@ -53,6 +54,13 @@ def _flag_rows(df: DataFrame, firsts: DataFrame, order: str, flag: str) -> DataF
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(0).cast("bigint"))))
 
 
+def _settled(df: DataFrame) -> DataFrame:
+    """Checkpoint flagged rows to the shared folder: the running sums read them
+    twice (rows and per-bucket totals), and the flag join is not redone."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def uv_pv_running(df: DataFrame, keys: Sequence[str], user: str = "user_id", order: str = "seq",
                   width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """After every row, its key's running exact UV and PV along ``order``.
@@ -61,7 +69,7 @@ def uv_pv_running(df: DataFrame, keys: Sequence[str], user: str = "user_id", ord
     those rows are found with a min-aggregate and flagged by a join on the
     unique ``order`` value, then UV and PV are bucketed running sums.
     """
-    flagged = _flag_rows(df, first_sightings(df, keys, user, order), order, "_first")
+    flagged = _settled(_flag_rows(df, first_sightings(df, keys, user, order), order, "_first"))
     return running_sums(flagged, keys, [order],
                         {"uv": F.col("_first"), "pv": F.lit(1).cast("bigint")}, width).drop("_first")
 
@@ -103,6 +111,6 @@ def bloom_uv_pv_running(df: DataFrame, keys: Sequence[str], user: str = "user_id
                         width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """After every row, its key's running Bloom UV and PV along ``order``."""
     setters = bloom_first_setters(df, keys, user, order, hashes, bits).select(order)
-    flagged = _flag_rows(df, setters, order, "_new")
+    flagged = _settled(_flag_rows(df, setters, order, "_new"))
     return running_sums(flagged, keys, [order],
                         {"uv_bloom": F.col("_new"), "pv": F.lit(1).cast("bigint")}, width).drop("_new")
