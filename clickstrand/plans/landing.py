@@ -27,7 +27,8 @@ def land_parsed(parsed: DataFrame, path: str, columns: list[str]) -> tuple[DataF
              for c in REJECT_COLUMNS if c not in columns]
     status = F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
     (parsed.select(*columns, *extra, status.alias("status"))
-     .write.mode("overwrite").partitionBy("status").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")  # replace the whole table
+     .partitionBy("status").parquet(path))
     landed = parsed.sparkSession.read.parquet(path)
     return (landed.where(F.col("status") == ACCEPTED).select(*columns),
             landed.where(F.col("status") == REJECTED).select(*REJECT_COLUMNS))

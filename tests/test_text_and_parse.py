@@ -79,3 +79,13 @@ def test_activity_and_product_view_parsing(spark):
     assert [r.seq for r in got] == [0, 2, 3, 4]
     assert [r.reason for r in got] == [None, None, "short", "bad_number"]
     assert got[1].user_id == "user2" and got[1].operation == 3
+
+
+def test_landing_replaces_an_earlier_quarantine(spark, tmp_path):
+    from clickstrand.plans.landing import land_parsed
+
+    path = str(tmp_path / "landed")
+    _, rejects = land_parsed(P.parse_activity(lines_df(spark, ["a,b,c,d,e", "short"])), path, P.ACTIVITY_COLUMNS)
+    assert rejects.count() == 1
+    rows, rejects = land_parsed(P.parse_activity(lines_df(spark, ["a,b,c,d,e"])), path, P.ACTIVITY_COLUMNS)
+    assert rows.count() == 1 and rejects.count() == 0
