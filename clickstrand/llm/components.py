@@ -47,17 +47,19 @@ def links_between_groups(meetings: DataFrame, similar: Callable[[DataFrame], Dat
     """Enough verified links ``a, b`` to tie every group of similar keys together.
 
     ``meetings`` (``place, key``) says which keys may be similar: those that share
-    a place. ``similar`` keeps the truly similar of a table of pairs, and
-    ``possible(left, right)`` is a cheap condition on two meeting rows that all
-    similar pairs fulfil.
+    a place; further columns describe the key. ``similar`` keeps the truly similar
+    of a table of pairs, and ``possible(a, b)`` is a cheap condition that all similar
+    pairs fulfil; ``a`` and ``b`` give a key's columns by name.
 
     First each key is compared with the best connected key that it meets most
     often. After that only keys of different groups are compared. A large group
     of near copies so costs about one comparison per member, not one per pair.
     """
+    described = [c for c in meetings.columns if c not in ("place", "key")]
     degree = meetings.groupBy("key").agg(F.count("*").alias("degree"))
-    hubs = meetings.join(degree, "key").groupBy("place").agg(F.max(F.struct("degree", "key"))["key"].alias("hub"))
-    often = (meetings.join(hubs, "place").where("hub != key").groupBy("key", "hub").agg(F.count("*").alias("n"))
+    hubs = meetings.join(degree, "key").groupBy("place").agg(F.max(F.struct("degree", "key", *described)).alias("hub"))
+    near = meetings.join(hubs, "place").where((F.col("hub.key") != F.col("key")) & possible(F.col, lambda c: F.col(f"hub.{c}")))
+    often = (near.groupBy("key", F.col("hub.key").alias("hub")).agg(F.count("*").alias("n"))
              .groupBy("key").agg(F.max(F.struct("n", "hub"))["hub"].alias("hub")))
     first = written(similar(written(often.select(F.col("key").alias("a"), F.col("hub").alias("b")), "pairs")), "links")
     groups = connected_components(first).withColumnRenamed("node", "key")
@@ -66,6 +68,7 @@ def links_between_groups(meetings: DataFrame, similar: Callable[[DataFrame], Dat
     mixed = placed.groupBy("place").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("place")
     apart = placed.join(mixed, "place")
     a, b = apart.alias("a"), apart.alias("b")
-    met = a.join(b, (F.col("a.place") == F.col("b.place")) & (F.col("a.key") < F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & possible("a", "b"))
+    met = a.join(b, (F.col("a.place") == F.col("b.place")) & (F.col("a.key") < F.col("b.key")) & (F.col("a.root") != F.col("b.root")) 
+                 & possible(lambda c: F.col(f"a.{c}"), lambda c: F.col(f"b.{c}")))
     pairs = written(met.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct(), "pairs")
     return first.unionByName(similar(pairs))

@@ -215,10 +215,10 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     names = written(_set_names(texts), "set-names")
     meetings = written(_meetings(texts, buckets), "set-meetings")
 
-    def possible(a: str, b: str) -> F.Column:
-        differing = sum((F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(4)), F.lit(0))
-        sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
-        return (7 * differing <= sizes) & (7 * F.abs(F.col(f"{a}.n_shingles") - F.col(f"{b}.n_shingles")) <= sizes)
+    def possible(a, b) -> F.Column:
+        differing = sum((F.bit_count(a(f"s{i}").bitwiseXOR(b(f"s{i}"))) for i in range(4)), F.lit(0))
+        sizes = a("n_shingles") + b("n_shingles")
+        return (7 * differing <= sizes) & (7 * F.abs(a("n_shingles") - b("n_shingles")) <= sizes)
 
     sketches = names.dropDuplicates(["set_key"]).drop("doc_id").withColumnRenamed("set_key", "key")
     links = links_between_groups(meetings.join(sketches, "key"), lambda pairs: _similar(pairs, texts, names), possible)
