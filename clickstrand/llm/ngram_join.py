@@ -146,7 +146,7 @@ def _set_names(texts: DataFrame) -> DataFrame:
 
 
 def _meetings(texts: DataFrame, buckets: int) -> DataFrame:
-    """``place, key``: the sets that meet in a segment, for all segments that several sets share."""
+    """``place, key``: sets that have a segment in common, once for each company of sets."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, shingles, edges in _sets(batch.column(1)):
@@ -175,12 +175,16 @@ def _meetings(texts: DataFrame, buckets: int) -> DataFrame:
         new = np.ones(len(keys), bool)
         new[1:] = (signatures[1:] != signatures[:-1]) | (keys[1:] != keys[:-1])
         signatures, keys = signatures[new], keys[new]
-        same = signatures[1:] == signatures[:-1]
-        several = np.concatenate([[False], same]) | np.concatenate([same, [False]]) if len(keys) else np.zeros(0, bool)
-        return pd.DataFrame({"place": (signatures[several].astype(np.int64) * buckets + key[0]), "key": keys[several]})
+        first = np.flatnonzero(np.append(True, signatures[1:] != signatures[:-1])) if len(keys) else np.zeros(0, np.int64)
+        lengths = np.diff(np.append(first, len(keys)))
+        first, lengths = first[lengths > 1], lengths[lengths > 1]
+        # segments shared by the same sets say the same: one of them is enough
+        sums = np.append(np.uint64(0), np.cumsum(mix(keys.astype(np.uint64)), dtype=np.uint64))
+        company, one = np.unique(mix(sums[first + lengths] - sums[first]), return_index=True)
+        return pd.DataFrame({"place": np.repeat(company.view(np.int64), lengths[one]), "key": keys[ragged(first[one], lengths[one])]})
 
     rows = texts.mapInArrow(index, "bucket int, keys binary, signatures binary, docs binary")
-    return rows.groupBy("bucket").applyInPandas(meet, "place long, key long")
+    return rows.groupBy("bucket").applyInPandas(meet, "place long, key long").distinct()
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, names: DataFrame) -> DataFrame:
