@@ -31,6 +31,13 @@ WORDS = 5
 #: second by segments and their one-deletion neighbourhoods, larger ones by segments.
 SINGLE, DELETIONS = 16, 64
 _SEED = np.uint64(0x2545F4914F6CDD1D)
+#: Sets compared with one copy of another set.
+COMPARED_AT_ONCE = 256
+#: Up to this many pairs (some 50 bytes each), documents to compare are found
+#: by a broadcast of their ids.
+BROADCAST_PAIRS = 1_000_000
+#: Numbers of 64 bits in a sketch.
+SKETCH = 16
 #: Documents of a slice are numbered in the upper 12 bits of a 64-bit value.
 _DOC_SHIFT = np.uint64(52)
 _SLICE_DOCS = 4096
@@ -129,20 +136,21 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _set_names(texts: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_key`` and a 256-bit parity sketch for each document."""
+    """``doc_id, n_shingles, set_key`` and a sketch for each document: the
+    parity of its shingles in 1,024 classes. Sets differ at least as much as their sketches."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, shingles, edges in _sets(batch.column(1)):
                 bits = (np.uint64(1) << (shingles & np.uint64(63))).astype(np.int64)
-                part = (shingles >> np.uint64(6)) & np.uint64(3)
+                part = (shingles >> np.uint64(6)) % np.uint64(SKETCH)
                 sketch = []
-                for i in range(4):
+                for i in range(SKETCH):
                     sums = np.concatenate([[0], np.bitwise_xor.accumulate(np.where(part == i, bits, 0))]) if len(bits) else np.zeros(1, np.int64)
                     sketch.append(pa.array(sums[edges[1:]] ^ sums[edges[:-1]]))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[first:last], pa.array(np.diff(edges)), pa.array(_set_keys(shingles, edges)), *sketch],
-                    names=["doc_id", "n_shingles", "set_key", "s0", "s1", "s2", "s3"])
-    return texts.mapInArrow(name, "doc_id long, n_shingles long, set_key long, s0 long, s1 long, s2 long, s3 long")
+                    names=["doc_id", "n_shingles", "set_key", *(f"s{i}" for i in range(SKETCH))])
+    return texts.mapInArrow(name, "doc_id long, n_shingles long, set_key long, " + ", ".join(f"s{i} long" for i in range(SKETCH)))
 
 
 def _meetings(texts: DataFrame, buckets: int) -> DataFrame:
@@ -188,22 +196,47 @@ def _meetings(texts: DataFrame, buckets: int) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, names: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a, b``: set keys) whose sets are similar, by comparing the whole sets."""
-    wanted = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    holders = names.join(wanted, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Those of ``pairs`` (``a, b``: set keys) whose sets are similar, by comparing the whole sets.
+
+    The sets of all ``a`` go to where their ``b`` is; a ``b`` with many partners
+    is copied to several places."""
+    crowd = pairs.groupBy("b").agg(F.ceil(F.count("*") / COMPARED_AT_ONCE).alias("parts"))
+    dealt = written(pairs.join(crowd, "b").select("a", "b", F.pmod(F.xxhash64("a"), F.col("parts")).cast("int").alias("part")), "dealt-pairs")
+    trips = (dealt.select(F.col("a").alias("set_key"), F.struct("b", "part", F.lit(1).alias("guest")).alias("trip"))
+             .union(dealt.select(F.col("b").alias("set_key"), F.struct("b", "part", F.lit(0).alias("guest")).alias("trip")).distinct())
+             .groupBy("set_key").agg(F.collect_list("trip").alias("trips")))
+    holders = names.select("set_key", "doc_id").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    travellers = written(trips.join(holders, "set_key").select("doc_id", "trips"), "travellers")
+    if dealt.count() <= BROADCAST_PAIRS:
+        travellers = F.broadcast(travellers)  # else both sides are shuffled
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, shingles, edges in _sets(batch.column(1)):
-                yield pa.record_batch({"set_key": pa.array(_set_keys(shingles, edges)), "shingles": pa.ListArray.from_arrays(
-                    pa.array(edges, pa.int32()), pa.array(shingles.astype(np.int64)))})
-    sets = (texts.join(holders.select("doc_id"), "doc_id", "left_semi").select("doc_id", "text")
-            .mapInArrow(shingle, "set_key long, shingles array<long>").dropDuplicates(["set_key"]))
-    sets = written(sets, "shingle-sets")
-    both = (pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b"))
-    common = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * common >= 75 * (F.size("x") + F.size("y") - common)).select("a", "b")
+            trips = batch.column(1).to_pylist()
+            for first, last, shingles, edges in _sets(batch.column(0)):
+                keys = _set_keys(shingles, edges).tolist()
+                rows = [(t["b"], t["part"], t["guest"], keys[i], shingles[edges[i]:edges[i + 1]].astype("<i8").tobytes())
+                        for i in range(last - first) for t in trips[first + i]]
+                kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)],
+                                                 names=["b", "part", "guest", "a", "shingles"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        host = np.empty(0, np.int64)
+        for batch in batches:
+            found = []
+            for b, _, guest, a, shingles in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+                own = np.frombuffer(shingles, "<i8")
+                if not guest:
+                    host = own
+                    continue
+                common = len(np.intersect1d(own, host, assume_unique=True))
+                if 100 * common >= 75 * (len(own) + len(host) - common):
+                    found.append((a, b))
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    sent = texts.join(travellers, "doc_id").select("text", "trips").mapInArrow(send, "b long, part int, guest int, a long, shingles binary")
+    return sent.repartition("b", "part").sortWithinPartitions("b", "part", "guest").mapInArrow(compare, "a long, b long")
 
 
 def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -220,7 +253,7 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     meetings = written(_meetings(texts, buckets), "set-meetings")
 
     def possible(a, b) -> F.Column:
-        differing = sum((F.bit_count(a(f"s{i}").bitwiseXOR(b(f"s{i}"))) for i in range(4)), F.lit(0))
+        differing = sum((F.bit_count(a(f"s{i}").bitwiseXOR(b(f"s{i}"))) for i in range(SKETCH)), F.lit(0))
         sizes = a("n_shingles") + b("n_shingles")
         return (7 * differing <= sizes) & (7 * F.abs(a("n_shingles") - b("n_shingles")) <= sizes)
 
