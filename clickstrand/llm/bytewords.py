@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text handled at once; one longer document is still taken whole.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 #: ASCII white space: space and the control characters tab to carriage return.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -49,7 +49,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """At least ``size`` powers; sizes are rounded up so that tables are reused."""
-    return _powers(1 << max(22, (size - 1).bit_length()))
+    return _powers(1 << max(20, (size - 1).bit_length()))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
