@@ -195,17 +195,43 @@ def _meetings(texts: DataFrame, buckets: int) -> DataFrame:
     return rows.groupBy("bucket").applyInPandas(meet, "place long, key long").distinct()
 
 
+def _parities(shingles: np.ndarray, size: int) -> bytes:
+    """Size of a set, and the parity of its shingles in about ``size`` classes."""
+    classes = max(1024, 1 << size.bit_length())
+    odd = np.bincount((shingles >> np.uint64(6)).astype(np.int64) % classes, minlength=classes) & 1
+    return len(shingles).to_bytes(8, "little") + np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def _may_be_similar(a: bytes, b: bytes) -> bool:
+    """Sets differ in at least as many shingles as their parities."""
+    sizes = int.from_bytes(a[:8], "little") + int.from_bytes(b[:8], "little")
+    return 7 * int(np.bitwise_count(np.frombuffer(a, np.uint8, offset=8) ^ np.frombuffer(b, np.uint8, offset=8)).sum()) <= sizes
+
+
+def _are_similar(a: bytes, b: bytes) -> bool:
+    common = len(np.intersect1d(np.frombuffer(a, "<i8"), np.frombuffer(b, "<i8"), assume_unique=True))
+    return 100 * common >= 75 * ((len(a) + len(b)) // 8 - common)
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, names: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a, b``: set keys) whose sets are similar, by comparing the whole sets.
+    """Those of ``pairs`` (``a, b``: set keys) whose sets are similar: first by
+    parities, far shorter than the sets, then by the whole sets."""
+    rough = written(_compared(pairs, texts, names, _parities, _may_be_similar), "rough-pairs")
+    return _compared(rough, texts, names, lambda shingles, _: shingles.astype("<i8").tobytes(), _are_similar)
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, names: DataFrame, pack, keep) -> DataFrame:
+    """Those of ``pairs`` for which ``keep(a, b)`` holds on what ``pack(shingles, size of b)`` gives.
 
-    The sets of all ``a`` go to where their ``b`` is; a ``b`` with many partners
-    is copied to several places."""
+    What is packed of all ``a`` goes to where their ``b`` is; a ``b`` with many
+    partners is copied to several places."""
     crowd = pairs.groupBy("b").agg(F.ceil(F.count("*") / COMPARED_AT_ONCE).alias("parts"))
-    dealt = written(pairs.join(crowd, "b").select("a", "b", F.pmod(F.xxhash64("a"), F.col("parts")).cast("int").alias("part")), "dealt-pairs")
-    trips = (dealt.select(F.col("a").alias("set_key"), F.struct("b", "part", F.lit(1).alias("guest")).alias("trip"))
-             .union(dealt.select(F.col("b").alias("set_key"), F.struct("b", "part", F.lit(0).alias("guest")).alias("trip")).distinct())
+    holders = names.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+    sizes = holders.select(F.col("set_key").alias("b"), "size")
+    dealt = written(pairs.join(crowd, "b").join(sizes, "b").select("a", "b", "size", F.pmod(F.xxhash64("a"), F.col("parts")).cast("int").alias("part")), "dealt-pairs")
+    trips = (dealt.select(F.col("a").alias("set_key"), F.struct("b", "size", "part", F.lit(1).alias("guest")).alias("trip"))
+             .union(dealt.select(F.col("b").alias("set_key"), F.struct("b", "size", "part", F.lit(0).alias("guest")).alias("trip")).distinct())
              .groupBy("set_key").agg(F.collect_list("trip").alias("trips")))
-    holders = names.select("set_key", "doc_id").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     travellers = written(trips.join(holders, "set_key").select("doc_id", "trips"), "travellers")
     if dealt.count() <= BROADCAST_PAIRS:
         travellers = F.broadcast(travellers)  # else both sides are shuffled
@@ -215,27 +241,24 @@ def _similar(pairs: DataFrame, texts: DataFrame, names: DataFrame) -> DataFrame:
             trips = batch.column(1).to_pylist()
             for first, last, shingles, edges in _sets(batch.column(0)):
                 keys = _set_keys(shingles, edges).tolist()
-                rows = [(t["b"], t["part"], t["guest"], keys[i], shingles[edges[i]:edges[i + 1]].astype("<i8").tobytes())
+                rows = [(t["b"], t["part"], t["guest"], keys[i], pack(shingles[edges[i]:edges[i + 1]], t["size"]))
                         for i in range(last - first) for t in trips[first + i]]
                 kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)],
-                                                 names=["b", "part", "guest", "a", "shingles"])
+                                                 names=["b", "part", "guest", "a", "packed"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        host = np.empty(0, np.int64)
+        host = b""
         for batch in batches:
             found = []
-            for b, _, guest, a, shingles in zip(*(x.to_pylist() for x in batch.columns), strict=True):
-                own = np.frombuffer(shingles, "<i8")
+            for b, _, guest, a, packed in zip(*(x.to_pylist() for x in batch.columns), strict=True):
                 if not guest:
-                    host = own
-                    continue
-                common = len(np.intersect1d(own, host, assume_unique=True))
-                if 100 * common >= 75 * (len(own) + len(host) - common):
+                    host = packed
+                elif keep(packed, host):
                     found.append((a, b))
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    sent = texts.join(travellers, "doc_id").select("text", "trips").mapInArrow(send, "b long, part int, guest int, a long, shingles binary")
+    sent = texts.join(travellers, "doc_id").select("text", "trips").mapInArrow(send, "b long, part int, guest int, a long, packed binary")
     return sent.repartition("b", "part").sortWithinPartitions("b", "part", "guest").mapInArrow(compare, "a long, b long")
 
 
