@@ -60,7 +60,8 @@ def _document_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]
         buckets, at = gram_buckets(data, offsets)
         edges = np.searchsorted(at, offsets)
         for i in range(last - first):
-            yield np.unique(buckets[edges[i]:edges[i + 1]], return_counts=True)
+            own, times = np.unique(buckets[edges[i]:edges[i + 1]], return_counts=True)
+            yield own.astype(np.int32), times.astype(np.int32)
 
 
 @dataclass
