@@ -12,12 +12,15 @@ def epoch_ms(ts: Column) -> Column:
 
 
 def utc_text(ts: Column) -> Column:
-    """Render a timestamp in UTC as ``yyyy-MM-dd HH:mm:ss.S``.
-
-    Shifting by the session zone first makes the text independent of
-    ``spark.sql.session.timeZone``.
-    """
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd HH:mm:ss.S")
+    """Render a timestamp in UTC as ``yyyy-MM-dd HH:mm:ss.S``, whatever the
+    session's time zone: no local time is involved, so hours that a zone skips
+    or repeats do no harm."""
+    ms, day_ms = epoch_ms(ts), 86_400_000
+    day = F.date_from_unix_date(F.floor(ms / day_ms).cast("int")).cast("string")
+    tenths = F.floor(F.pmod(ms, F.lit(day_ms)) / 100).cast("int")
+    seconds = F.floor(tenths / 10).cast("int")
+    return F.concat(day, F.format_string(" %02d:%02d:%02d.%d", F.floor(seconds / 3600), F.floor(seconds / 60) % 60,
+                                         seconds % 60, tenths % 10))
 
 
 #: Largest magnitude of epoch milliseconds a Spark timestamp (microseconds in a

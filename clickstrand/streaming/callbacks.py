@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickstrand.operators.totals import MAX_MAP_CATEGORIES
 from clickstrand.streaming.counts import stream_category_totals
 from clickstrand.streaming.sinks import FINAL_BATCH, Snapshots, start
 
@@ -54,12 +53,13 @@ def category_map_callback(trades: DataFrame, out: str, checkpoint: str, callback
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = snapshots.previous(spark, batch_id)
-        current = batch if before is None else before.join(batch, "category", "left_anti").unionByName(batch)
-        snapshots.write(current, batch_id)
-        rows = snapshots.previous(spark, batch_id + 1).limit(MAX_MAP_CATEGORIES + 1).collect()
-        if len(rows) > MAX_MAP_CATEGORIES:
-            raise ValueError(f"more than {MAX_MAP_CATEGORIES} categories")
-        totals = {r["category"]: int(r["total"]) for r in rows}
+        batch = batch.persist()  # the join reads it twice
+        try:
+            current = batch if before is None else before.join(batch, "category", "left_anti").unionByName(batch)
+            snapshots.write(current, batch_id)
+        finally:
+            batch.unpersist()
+        totals = {r["category"]: int(r["total"]) for r in snapshots.previous(spark, batch_id + 1).collect()}
         callback(spark, batch_id, totals, sum(totals.values()))
 
     return start(sums.writeStream.outputMode("update").foreachBatch(handle), checkpoint, trigger)

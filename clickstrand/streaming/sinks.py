@@ -21,10 +21,23 @@ FINAL_BATCH = (1 << 62)
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as the ``batch_id`` partition of ``path`` (below any
-    ``partition_by`` columns), replacing what that batch wrote before."""
-    (df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by, BATCH).parquet(path))
+    ``partition_by`` columns), replacing what that batch wrote before.  Without
+    ``partition_by`` an empty batch also leaves a file with its columns."""
+    if partition_by:
+        (df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by, BATCH).parquet(path))
+    else:
+        df.write.mode("overwrite").parquet(batch_path(path, batch_id))
+
+
+def batch_path(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/{BATCH}={batch_id}"
+
+
+def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """What one batch wrote to ``path``; no other batch's folder is listed."""
+    return spark.read.parquet(batch_path(path, batch_id))
 
 
 def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
@@ -75,15 +88,17 @@ class Snapshots:
     """A table holding one full snapshot per micro-batch.
 
     Each batch reads only the snapshot of the batch before it and writes its
-    own, so the work per batch does not grow with the age of the stream.  The
+    own.  Snapshots that this object wrote are deleted once two newer ones
+    exist, so neither work nor listing grows with the age of the stream.  The
     id of the last snapshot is remembered between batches; after a restart it
-    is found once by listing the snapshot partitions.
+    is found once by listing the snapshots left.
     """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
         self._last: int | None = None
         self._known = False
+        self._written: list[int] = []
 
     def previous_id(self, spark: SparkSession, batch_id: int) -> int | None:
         if not self._known or (self._last is not None and self._last >= batch_id):
@@ -94,13 +109,14 @@ class Snapshots:
 
     def previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         prev = self.previous_id(spark, batch_id)
-        if prev is None:
-            return None
-        return spark.read.parquet(self.path).where(F.col(BATCH) == F.lit(prev)).drop(BATCH)
+        return None if prev is None else read_batch(spark, self.path, prev)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         write_batch(df, self.path, batch_id)
         self._last, self._known = batch_id, True
+        self._written = [*(i for i in self._written if i != batch_id), batch_id]
+        while len(self._written) > 2:
+            _delete(df.sparkSession, batch_path(self.path, self._written.pop(0)))
 
     def current(self, spark: SparkSession) -> DataFrame | None:
         df = read_batches(spark, self.path)
@@ -108,3 +124,8 @@ class Snapshots:
             return None
         last = df.agg(F.max(BATCH)).first()[0]
         return df.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -1,15 +1,15 @@
 """Unique visitors and clicks per key on a stream, with state that never
 expires: exact (per user) or as a per-key Bloom filter counts them.
 
-Both reduce to "is this the first row of the key to carry this item?", where
-an item is the user (exact) or one of the user's filter bits (Bloom).  One
-stateful aggregation in update mode keeps, per (key, item), the smallest
-``seq`` that carried it; per key the row count; and the largest ``seq`` seen.
-Rows arrive in ``seq`` order, so after a micro-batch an (key, item) entry is
-new exactly when its smallest ``seq`` lies above the largest ``seq`` of all
-earlier batches.  The distinct such ``seq`` values per key are the rows that
-raised the visitor count.  State is keyed by (key, item), so a key holding a
-large share of rows is spread over many tasks.
+One stateful aggregation in update mode keeps an entry per (key, item), where an
+item is the user (exact) or one of the user's filter bits (Bloom), and one entry
+per key with its row count.  Every entry remembers the time of the first and of
+the last micro-batch that touched it.  Spark fixes that time per micro-batch
+and repeats it on a retry, so an updated entry is new exactly when both are
+equal, in whatever order rows arrive.  New users are counted as they are; new
+bits by the rows that set them first, which presumes rows in ``seq`` order.
+State is keyed by (key, item), so a key holding a large share of rows is spread
+over many tasks.
 """
 
 from __future__ import annotations
@@ -23,34 +23,33 @@ from pyspark.sql.streaming import StreamingQuery
 from clickstrand.functions.bloom import bloom_positions
 from clickstrand.streaming.sinks import Snapshots, start
 
-ITEM, PV, MAX = 0, 1, 2
+ITEM, PV = 0, 1
 
 
 def _first_seen_state(rows: DataFrame, keys: Sequence[str], items: Column, order: str) -> DataFrame:
     entries = F.array_union(
         F.transform(F.array_distinct(items),
                     lambda i: F.struct(F.lit(ITEM).alias("kind"), i.cast("string").alias("item"))),
-        F.array(F.struct(F.lit(PV).alias("kind"), F.lit(None).cast("string").alias("item")),
-                F.struct(F.lit(MAX).alias("kind"), F.lit(None).cast("string").alias("item"))))
-    exploded = rows.select(*keys, order, F.explode(entries).alias("e"))
-    # the MAX entry is global: its key columns are nulled
-    key_cols = [F.when(F.col("e.kind") == MAX, F.lit(None)).otherwise(F.col(k)).alias(k) for k in keys]
-    flat = exploded.select(*key_cols, order, F.col("e.kind").alias("kind"), F.col("e.item").alias("item"))
+        F.array(F.struct(F.lit(PV).alias("kind"), F.lit(None).cast("string").alias("item"))))
+    exploded = rows.select(*keys, order, F.current_timestamp().alias("at"), F.explode(entries).alias("e"))
+    flat = exploded.select(*keys, order, "at", F.col("e.kind").alias("kind"), F.col("e.item").alias("item"))
     return flat.groupBy(*keys, "kind", "item").agg(
-        F.min(order).alias("first"), F.max(order).alias("last"), F.count(F.lit(1)).alias("n"))
+        F.min(order).alias("first"), F.min("at").alias("first_at"), F.max("at").alias("last_at"),
+        F.count(F.lit(1)).alias("n"))
 
 
 class VisitorChangelog:
     """``foreachBatch`` sink turning first-seen updates into per-key totals.
 
-    After each batch it writes a full snapshot of every key's totals and the
-    largest ``seq`` seen, reading only the previous snapshot.
+    After each batch it writes a full snapshot of every key's totals, reading
+    only the previous snapshot.  ``raised`` counts the visitors that the new
+    entries of a key stand for.
     """
 
-    def __init__(self, out: str, keys: Sequence[str], uv_name: str):
+    def __init__(self, out: str, keys: Sequence[str], uv_name: str, raised: Column):
         self.out, self.keys, self.uv_name = out.rstrip("/"), list(keys), uv_name
         self.totals = Snapshots(f"{self.out}/totals")
-        self.progress = Snapshots(f"{self.out}/progress")
+        self.raised = raised
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         # several actions read this batch's aggregation output: keep it once
@@ -63,13 +62,8 @@ class VisitorChangelog:
     def _apply(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         keys, uv = self.keys, self.uv_name
-        done = self.progress.previous(spark, batch_id)
-        prev_max = None if done is None else done.first()["last_seq"]
-        new_max = updates.where(F.col("kind") == MAX).agg(F.max("last")).first()[0]
-        fresh = updates.where(F.col("kind") == ITEM)
-        if prev_max is not None:
-            fresh = fresh.where(F.col("first") > F.lit(prev_max))
-        raised = fresh.groupBy(*keys).agg(F.count_distinct("first").alias("_inc"))
+        fresh = updates.where((F.col("kind") == ITEM) & (F.col("first_at") == F.col("last_at")))
+        raised = fresh.groupBy(*keys).agg(self.raised.alias("_inc"))
         touched = updates.where(F.col("kind") == PV).select(*keys, F.col("n").alias("_pv"))
         before = self.totals.previous(spark, batch_id)
         # full outer merge of the previous snapshot with this batch's changes;
@@ -97,8 +91,6 @@ class VisitorChangelog:
             (F.col("_prev") + F.coalesce(F.col("_inc"), F.lit(0))).cast("bigint").alias(uv),
             F.col("pv").cast("bigint").alias("pv"))
         self.totals.write(snapshot, batch_id)
-        last = new_max if prev_max is None else max(prev_max, new_max if new_max is not None else prev_max)
-        self.progress.write(spark.createDataFrame([(last,)], "last_seq bigint"), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.totals.current(spark)
@@ -107,7 +99,7 @@ class VisitorChangelog:
 def stream_uv_pv(rows: DataFrame, keys: Sequence[str], out: str, checkpoint: str, user: str = "user_id",
                  order: str = "seq", trigger: dict | None = None) -> tuple[StreamingQuery, VisitorChangelog]:
     """Exact UV and PV per key, updated after every micro-batch."""
-    sink = VisitorChangelog(out, keys, "uv")
+    sink = VisitorChangelog(out, keys, "uv", F.count(F.lit(1)))
     state = _first_seen_state(rows, keys, F.array(F.col(user)), order)
     return start(state.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger), sink
 
@@ -117,6 +109,6 @@ def stream_bloom_uv_pv(rows: DataFrame, keys: Sequence[str], out: str, checkpoin
                        **bloom) -> tuple[StreamingQuery, VisitorChangelog]:
     """Bloom-counted UV and PV per key, updated after every micro-batch.  The
     filter is kept as the set of its set bits per key."""
-    sink = VisitorChangelog(out, keys, "uv_bloom")
+    sink = VisitorChangelog(out, keys, "uv_bloom", F.count_distinct("first"))
     state = _first_seen_state(rows, keys, bloom_positions(F.col(user), **bloom), order)
     return start(state.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger), sink

@@ -37,7 +37,7 @@ from clickstrand.functions.timefmt import epoch_ms
 from clickstrand.operators.lateness import dropped_window_pairs, watermarked_window_counts, with_prior_max
 from clickstrand.operators.parse import rejected
 from clickstrand.operators.windows import leaderboard_reports, top_n
-from clickstrand.streaming.sinks import FINAL_BATCH, Snapshots, read_batches, start, write_batch
+from clickstrand.streaming.sinks import FINAL_BATCH, Snapshots, read_batch, read_batches, start, write_batch
 
 M = "max_before_ms"
 END_HOUR = "end_hour"
@@ -77,9 +77,7 @@ class ArrivalWindowCounts:
         write_batch(parsed.select(*self.columns, F.when(~ok, F.col("file")).alias("file"),
                                   F.when(~ok, F.col("value")).alias("value"), "reason"),
                     self.path("landed"), batch_id)
-        landed = self._batch(spark, "landed", batch_id)
-        if landed is None:
-            return
+        landed = read_batch(spark, self.path("landed"), batch_id)
         write_batch(rejected(landed), self.path("quarantine"), batch_id)
         rows = landed.where(F.col("reason").isNull()).select(*self.columns)
 
@@ -125,21 +123,13 @@ class ArrivalWindowCounts:
         write_batch(closed, self.path("windows"), batch_id)
         if not self.rank_by:
             return
-        emitted = self._batch(spark, "windows", batch_id)
-        if emitted is None:
-            return
+        emitted = read_batch(spark, self.path("windows"), batch_id)
         ranked = top_n(emitted, ["window_end"], "view_count", self.rank_by, self.top) \
             .select("window_start", "window_end", "rank_no", self.rank_by, "view_count")
         write_batch(ranked, self.path("ranked"), batch_id)
         if self.reports:
-            ranked_back = self._batch(spark, "ranked", batch_id)
-            if ranked_back is not None:
-                write_batch(leaderboard_reports(ranked_back, self.rank_by), self.path("reports"), batch_id)
-
-    def _batch(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
-        """What batch ``batch_id`` wrote to table ``name`` (None if nothing yet)."""
-        df = read_batches(spark, self.path(name))
-        return None if df is None else df.where(F.col("batch_id") == batch_id).drop("batch_id")
+            ranked_back = read_batch(spark, self.path("ranked"), batch_id)
+            write_batch(leaderboard_reports(ranked_back, self.rank_by), self.path("reports"), batch_id)
 
     def finish(self, spark: SparkSession) -> None:
         """The input has ended: emit every window that is still open."""

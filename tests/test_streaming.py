@@ -172,3 +172,48 @@ def test_batches_that_close_nothing(spark, tmp_path):
     job.finish(spark)
     assert job.table(spark, "windows").agg(F.sum("view_count")).first()[0] == 6 * 12
     assert job.table(spark, "reports").count() == 12
+
+
+TRADES = "trade_id bigint, task_id int, ts timestamp, category string, qty bigint"
+
+
+def test_callback_after_a_first_batch_without_categories(spark, tmp_path):
+    landing, applied = str(tmp_path / "in"), []
+    # the second file brings more categories than a small dimension would have
+    _land(spark, [(0, 0, None, None, 5)] * 12_001 + [(i, 0, None, f"c{i}", 1) for i in range(12_001)], TRADES, landing, 2)
+    CB.category_map_callback(trade_stream(spark, landing, 1), str(tmp_path / "out"), str(tmp_path / "ck"),
+                             lambda _, batch_id, totals, grand: applied.append((batch_id, len(totals), grand))).awaitTermination()
+    assert applied == [(0, 0, 0), (1, 12_001, 12_001)]
+
+
+def _activity_job(spark, job, landing, base):
+    rows = P.accepted(P.parse_activity(line_stream(spark, landing, 1)), P.ACTIVITY_COLUMNS)
+    query, sink = job(rows, ["activity_id"], str(base / "out"), str(base / "ck"))
+    query.awaitTermination()
+    return sorted(tuple(r) for r in sink.result(spark).collect())
+
+
+def test_visitors_after_a_first_batch_without_rows(spark, tmp_path):
+    landing = str(tmp_path / "in")
+    _land(spark, [(1, "f", "not an activity"), (2, "f", "u1,A1,2024-03-04 00:00:00,1,p")], LINE_SCHEMA, landing, 2)
+    for job in (stream_uv_pv, stream_bloom_uv_pv):
+        assert _activity_job(spark, job, landing, tmp_path / job.__name__) == [("A1", 1, 1)]
+
+
+def test_visitors_do_not_depend_on_the_order_of_files(spark, tmp_path):
+    line = lambda seq, user: (seq, "f", f"{user},A1,2024-03-04 00:00:00,1,p")
+    landing = str(tmp_path / "in")
+    _land(spark, [line(9, "u1"), line(8, "u2"), line(7, "u1")], LINE_SCHEMA, landing, 3)
+    assert _activity_job(spark, stream_uv_pv, landing, tmp_path) == [("A1", 2, 3)]
+    spark.createDataFrame([line(2, "u3"), line(1, "u2")], LINE_SCHEMA).write.mode("append").parquet(landing)
+    assert _activity_job(spark, stream_uv_pv, landing, tmp_path) == [("A1", 3, 5)]
+
+
+def test_snapshots_keep_the_last_two(spark, tmp_path):
+    from clickstrand.streaming.sinks import Snapshots
+
+    table = Snapshots(str(tmp_path / "t"))
+    for i in range(4):
+        table.write(spark.range(i), i)
+    assert {x for x in os.listdir(tmp_path / "t") if x.startswith("batch_id")} == {"batch_id=2", "batch_id=3"}
+    assert table.current(spark).count() == 3 and Snapshots(table.path).previous(spark, 3).count() == 2
