@@ -3,14 +3,14 @@ per-trade trace of running sums, the map of latest sums and their total."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstrand.operators.prefix import DEFAULT_BUCKET_WIDTH, running_sums
+from clickstrand.operators.prefix import running_sums
 
-#: A per-row map over more categories than this is not a sensible output; the
-#: running trace refuses such input instead of building huge rows.
-MAX_MAP_CATEGORIES = 10_000
+#: Width of a range of order values whose trades are folded together.
+RANGE_WIDTH = 1 << 13
 #: Most redelivered copies of one trade that a single task regenerates.
 COPIES_PER_TASK = 100_000
 
@@ -29,55 +29,64 @@ def category_totals(trades: DataFrame, category: str = "category", qty: str = "q
 
 
 def category_running_totals(trades: DataFrame, order: str = "trade_id", category: str = "category",
-                            qty: str = "qty", width: int = DEFAULT_BUCKET_WIDTH,
+                            qty: str = "qty", width: int = RANGE_WIDTH,
                             copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """After every trade (null categories left out), in ``order``: the running
     sum of its category, the map of every category seen so far to its latest
     running sum, and the map's total.
 
+    The order is cut into short ranges.  Sums per range and category, carried on
+    to the ranges after them, give each range the map it opens with; its trades
+    are then folded into that map one by one.  No task sees more trades than
+    one range has.
+
     Redelivered copies of a trade are identical and each counts.  They are
-    first collapsed into one row with a copy count (a map-side aggregate), so
-    the running sums run over distinct trades, whose order values are unique
-    and bound every bucket.  The copies are then regenerated in chunks of at
-    most ``copies_per_task`` rows, spread over tasks, and the k-th copy's
-    values follow by arithmetic: its category's sum before the trade plus k
-    times the quantity.  Each category's running sum is a global bucketed
-    running sum; the category list is a small dimension read once.
+    first collapsed into one row with a copy count, and regenerated at the end
+    in chunks of at most ``copies_per_task`` rows, spread over tasks: the k-th
+    copy's values follow by arithmetic.
     """
-    rows = trades.where(F.col(category).isNotNull()).select(
-        order, category, F.coalesce(F.col(qty), F.lit(0)).cast("bigint").alias("_q"))
-    cats = [r[0] for r in rows.select(category).distinct().limit(MAX_MAP_CATEGORIES + 1).collect()]
-    if len(cats) > MAX_MAP_CATEGORIES:
-        raise ValueError(f"more than {MAX_MAP_CATEGORIES} categories; a per-row map is not sensible")
-    cats.sort()
-    if not cats:
-        return rows.select(order, category, F.lit(None).cast("bigint").alias("running_sum"),
-                           F.lit(None).cast("map<string,bigint>").alias("totals"),
-                           F.lit(None).cast("bigint").alias("grand_total")).limit(0)
-    distinct = rows.groupBy(order, category, "_q").agg(F.count(F.lit(1)).alias("_copies"))
-    values = {}
-    for i, c in enumerate(cats):
-        hit = F.col(category) == F.lit(c)
-        values[f"_s{i}"] = F.when(hit, F.col("_q") * F.col("_copies")).otherwise(F.lit(0).cast("bigint"))
-        values[f"_c{i}"] = F.when(hit, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
-    values["_g"] = F.col("_q") * F.col("_copies")
-    run = running_sums(distinct, [], [order], values, width)
+    rows = trades.where(F.col(category).isNotNull() & F.col(order).isNotNull()).select(
+        F.col(order).cast("bigint").alias("at"), F.col(category).alias("category"),
+        F.coalesce(F.col(qty), F.lit(0)).cast("bigint").alias("q"))
+    distinct = (rows.groupBy("at", "category", "q").agg(F.count(F.lit(1)).alias("copies"))
+                .withColumn("range", F.floor(F.col("at") / F.lit(width)).cast("bigint")))
+    folded = (distinct.groupBy("range").cogroup(_opening_sums(distinct).groupBy("next_range"))
+              .applyInPandas(_fold, "at bigint, category string, q bigint, copies bigint, "
+                                    "totals map<string,bigint>, grand_total bigint"))
     # regenerate copies: first one row per chunk of copies, shuffled, then the copies
-    chunk = F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / F.lit(copies_per_task))))
-    chunks = run.select("*", chunk.alias("_chunk")).repartition(order, "_chunk")
-    first = F.col("_chunk") * F.lit(copies_per_task) + 1
-    last = F.least(F.col("_copies"), (F.col("_chunk") + 1) * F.lit(copies_per_task))
-    copies = chunks.select("*", F.explode(F.sequence(first, last)).alias("_k"))
+    chunk = F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / F.lit(copies_per_task))))
+    chunks = folded.select("*", chunk.alias("chunk")).repartition("at", "chunk")
+    first = F.col("chunk") * F.lit(copies_per_task) + 1
+    last = F.least(F.col("copies"), (F.col("chunk") + 1) * F.lit(copies_per_task))
+    copies = chunks.select("*", F.explode(F.sequence(first, last)).alias("k"))
     # sums inclusive of all copies minus the copies still to come
-    own_before = F.col("_q") * (F.col("_copies") - F.col("_k"))
-    entries, seen = [], []
-    for i, c in enumerate(cats):
-        hit = F.col(category) == F.lit(c)
-        entries.append(F.struct(F.lit(c).alias("key"),
-                                F.when(hit, F.col(f"_s{i}") - own_before).otherwise(F.col(f"_s{i}"))
-                                .alias("value")))
-        seen.append(F.col(f"_c{i}") > 0)
-    kept = F.filter(F.arrays_zip(F.array(*entries).alias("e"), F.array(*seen).alias("s")), lambda z: z["s"])
-    totals = F.map_from_entries(F.transform(kept, lambda z: z["e"]))
-    return copies.select(order, category, F.element_at(totals, F.col(category)).alias("running_sum"),
-                         totals.alias("totals"), (F.col("_g") - own_before).cast("bigint").alias("grand_total"))
+    to_come = F.col("q") * (F.col("copies") - F.col("k"))
+    totals = F.transform_values("totals", lambda c, v: F.when(c == F.col("category"), v - to_come).otherwise(v))
+    return copies.select(F.col("at").alias(order), F.col("category").alias(category),
+                         (F.element_at("totals", F.col("category")) - to_come).alias("running_sum"),
+                         totals.alias("totals"), (F.col("grand_total") - to_come).alias("grand_total"))
+
+
+def _opening_sums(trades: DataFrame) -> DataFrame:
+    """``next_range, seen, total``: the sum of every category seen before each range that has trades."""
+    sums = trades.groupBy("range", "category").agg(F.sum(F.col("q") * F.col("copies")).alias("total"))
+    # ranges with trades are numbered, so that gaps in the order cost nothing
+    numbers = running_sums(trades.select("range").distinct(), [], ["range"], {"no": F.lit(1)})
+    last = numbers.agg(F.max("no")).first()[0] or 0
+    along = Window.partitionBy("category").orderBy("no")
+    carried = sums.join(numbers, "range").select("category", "no", F.sum("total").over(along).alias("total"),
+                                                 F.lead("no", 1, last).over(along).alias("until"))
+    opened = carried.where("no < until").select("category", "total", F.explode(F.sequence(F.col("no") + 1, F.col("until"))).alias("no"))
+    return opened.join(numbers, "no").select(F.col("range").alias("next_range"), F.col("category").alias("seen"), "total")
+
+
+def _fold(trades: pd.DataFrame, opening: pd.DataFrame) -> pd.DataFrame:
+    totals = dict(zip(opening["seen"], opening["total"].tolist(), strict=True))
+    grand, maps, grands = sum(totals.values()), [], []
+    trades = trades.sort_values(["at", "category", "q"])
+    for category, added in zip(trades["category"], (trades["q"] * trades["copies"]).tolist(), strict=True):
+        totals[category] = totals.get(category, 0) + added
+        grand += added
+        maps.append(totals.copy())
+        grands.append(grand)
+    return trades[["at", "category", "q", "copies"]].assign(totals=maps, grand_total=grands)

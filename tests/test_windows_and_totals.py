@@ -93,3 +93,25 @@ def test_running_map_with_many_copies(spark):
     assert [r.running_sum for r in run] == [2] + [3 * k for k in range(1, 26)] + [3]
     assert [r.grand_total for r in run] == [2] + [2 + 3 * k for k in range(1, 26)] + [78]
     assert run[5].totals == {"A": 2, "B": 15} and run[-1].totals == {"A": 3, "B": 75}
+
+
+def test_running_map_with_hundreds_of_categories(spark):
+    rnd = random.Random(5)
+    rows = [(i * 7, f"c{rnd.randint(0, 300)}", rnd.randint(0, 9)) for i in range(1500)]
+    run = category_running_totals(spark.createDataFrame(rows, "trade_id bigint, category string, qty bigint"), width=64)
+    totals = {}
+    for (_, category, qty), got in zip(rows, run.orderBy("trade_id").collect(), strict=True):
+        totals[category] = totals.get(category, 0) + qty
+        assert (got.running_sum, got.totals, got.grand_total) == (totals[category], totals, sum(totals.values()))
+
+
+def test_report_time_where_the_session_zone_skips_an_hour(spark):
+    from clickstrand.functions.timefmt import utc_text
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.sql("SELECT explode(array(1710037800000, -100)) ms").select(utc_text(F.timestamp_millis("ms")).alias("t"))
+        assert [r.t for r in times.collect()] == ["2024-03-10 02:30:00.0", "1969-12-31 23:59:59.9"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
