@@ -16,9 +16,13 @@ from clickstrand.sources.tables import read_table
 KEYS = ["activity_id", "event_type"]
 
 
+def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.parse_activity(read_table(spark, data_dir, "activity_log"))
+
+
 def activity_rows(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
-    parsed = P.parse_activity(read_table(spark, data_dir, "activity_log"))
-    return land_parsed(parsed, f"{out}/activity_rows", P.ACTIVITY_COLUMNS)
+    """Parse and land the activity log; (rows, quarantine)."""
+    return land_parsed(_parsed(spark, data_dir), f"{out}/activity_rows", P.ACTIVITY_COLUMNS)
 
 
 def parse_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,7 +42,7 @@ def activity_daily_uv_pv(spark: SparkSession, data_dir: str, out_dir: str | None
     """Exact unique visitors and clicks per (activity, event type, day); the day
     is the first ten characters of ``dt``, never parsed."""
     out = run_dir(spark, "activity_daily_uv_pv", out_dir)
-    rows, _ = activity_rows(spark, data_dir, out)
+    rows = P.accepted(_parsed(spark, data_dir), P.ACTIVITY_COLUMNS)
     daily = rows.withColumn("day", F.substring("dt", 1, 10))
     return write_table(uv_pv(daily, [*KEYS, "day"]), f"{out}/activity_daily_uv_pv")
 
@@ -54,7 +58,7 @@ def activity_uv_pv_running(spark: SparkSession, data_dir: str, out_dir: str | No
 def activity_uv_hll(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """HyperLogLog++ unique visitors with exact clicks per (activity, event type)."""
     out = run_dir(spark, "activity_uv_hll", out_dir)
-    rows, _ = activity_rows(spark, data_dir, out)
+    rows = P.accepted(_parsed(spark, data_dir), P.ACTIVITY_COLUMNS)
     return write_table(uv_pv_approx(rows, KEYS), f"{out}/activity_uv_hll")
 
 
@@ -77,5 +81,5 @@ def activity_province_uv_pv(spark: SparkSession, data_dir: str, out_dir: str | N
     """Exact unique visitors and clicks per (activity, province), provinces
     compared exactly as written (an empty province is its own group)."""
     out = run_dir(spark, "activity_province_uv_pv", out_dir)
-    rows, _ = activity_rows(spark, data_dir, out)
+    rows = P.accepted(_parsed(spark, data_dir), P.ACTIVITY_COLUMNS)
     return write_table(uv_pv(rows, ["activity_id", "province"]), f"{out}/activity_province_uv_pv")

@@ -25,16 +25,24 @@ BEHAVIOR_SIZE, BEHAVIOR_SLIDE = 10 * MINUTE, MINUTE
 RANKED_COLUMNS = ["window_start", "window_end", "rank_no", "item_id", "view_count"]
 
 
+def _parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the behavior log, parsed; ``reason`` is set where that failed."""
+    return P.parse_behavior_csv(read_table(spark, data_dir, "behavior_log"))
+
+
+def _parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the JSON behavior feed, parsed; ``reason`` is set where that failed."""
+    return P.parse_behavior_json(read_table(spark, data_dir, "behavior_feed"))
+
+
 def behavior_rows(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
     """Parse and land the behavior log; (rows, quarantine)."""
-    parsed = P.parse_behavior_csv(read_table(spark, data_dir, "behavior_log"))
-    return land_parsed(parsed, f"{out}/behavior_rows", P.BEHAVIOR_COLUMNS)
+    return land_parsed(_parsed_log(spark, data_dir), f"{out}/behavior_rows", P.BEHAVIOR_COLUMNS)
 
 
 def feed_rows(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
     """Parse and land the JSON behavior feed; (rows, quarantine)."""
-    parsed = P.parse_behavior_json(read_table(spark, data_dir, "behavior_feed"))
-    return land_parsed(parsed, f"{out}/feed_rows", P.BEHAVIOR_JSON_COLUMNS)
+    return land_parsed(_parsed_feed(spark, data_dir), f"{out}/feed_rows", P.BEHAVIOR_JSON_COLUMNS)
 
 
 def parse_behavior_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -45,20 +53,18 @@ def parse_behavior_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def behavior_log_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Behavior log lines that do not parse, with the reason."""
-    _, rejects = behavior_rows(spark, data_dir, run_dir(spark, "behavior_log_rejects", out_dir))
-    return rejects
+    return write_table(P.rejected(_parsed_log(spark, data_dir)), f"{run_dir(spark, 'behavior_log_rejects', out_dir)}/behavior_log_rejects")
 
 
 def filter_page_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parsed behavior rows whose behavior is exactly ``pv``."""
-    rows, _ = behavior_rows(spark, data_dir, run_dir(spark, "filter_page_views", out_dir))
-    return P.page_views(rows)
+    views, out = _page_views(spark, data_dir, "filter_page_views", out_dir)
+    return write_table(views, f"{out}/filter_page_views")
 
 
 def _page_views(spark, data_dir, job, out_dir):
-    out = run_dir(spark, job, out_dir)
-    rows, _ = behavior_rows(spark, data_dir, out)
-    return P.page_views(rows), out
+    """Page views straight from the log, and the folder the job writes to."""
+    return P.page_views(P.accepted(_parsed_log(spark, data_dir), P.BEHAVIOR_COLUMNS)), run_dir(spark, job, out_dir)
 
 
 def item_window_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,9 +83,11 @@ def ranked_items(views: DataFrame, size_ms: int, slide_ms: int, n: int, order: s
 
 def hot_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The three most viewed items in every one-minute window sliding by five
-    seconds; ties to the smaller item id; ``rank_no`` from 0."""
-    views, out = _page_views(spark, data_dir, "hot_items", out_dir)
-    return write_table(ranked_items(views, HOT_SIZE, HOT_SLIDE, HOT_N), f"{out}/hot_items")
+    seconds; ties to the smaller item id; ``rank_no`` from 0.  Lines that do not
+    parse land in the quarantine."""
+    out = run_dir(spark, "hot_items", out_dir)
+    rows, _ = behavior_rows(spark, data_dir, out)
+    return write_table(ranked_items(P.page_views(rows), HOT_SIZE, HOT_SLIDE, HOT_N), f"{out}/hot_items")
 
 
 def window_bottom_n(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -135,8 +143,7 @@ def parse_behavior_json(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def behavior_feed_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """JSON behavior lines that do not parse, with the reason."""
-    _, rejects = feed_rows(spark, data_dir, run_dir(spark, "behavior_feed_rejects", out_dir))
-    return rejects
+    return write_table(P.rejected(_parsed_feed(spark, data_dir)), f"{run_dir(spark, 'behavior_feed_rejects', out_dir)}/behavior_feed_rejects")
 
 
 def behavior_window_counts(rows: DataFrame) -> DataFrame:
@@ -156,7 +163,7 @@ def behavior_counts(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def behavior_top_n(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The three items with most events of each behavior per ten-minute window."""
     out = run_dir(spark, "behavior_top_n", out_dir)
-    rows, _ = feed_rows(spark, data_dir, out)
+    rows = P.accepted(_parsed_feed(spark, data_dir), P.BEHAVIOR_JSON_COLUMNS)
     ranked = top_n(behavior_window_counts(rows), ["window_start", "behavior"], "view_count", "item_id", HOT_N)
     return write_table(ranked.select("window_start", "window_end", "behavior", "rank_no", "item_id",
                                      "view_count"), f"{out}/behavior_top_n")
@@ -175,7 +182,7 @@ def behavior_funnel_daily(spark: SparkSession, data_dir: str, out_dir: str | Non
     shuffle one row per user and group instead of one per event.
     """
     out = run_dir(spark, "behavior_funnel_daily", out_dir)
-    rows, _ = behavior_rows(spark, data_dir, out)
+    rows = P.accepted(_parsed_log(spark, data_dir), P.BEHAVIOR_COLUMNS)
     day = F.to_date(F.to_utc_timestamp(F.col("ts"), F.current_timezone()))
     per_user = (rows.where(F.col("behavior").isin(FUNNEL_STEPS))
                 .groupBy(day.alias("day"), "category_id", "user_id")
@@ -197,7 +204,7 @@ def item_conversion_hourly(spark: SparkSession, data_dir: str, out_dir: str | No
     a hot item's users spread over many tasks.
     """
     out = run_dir(spark, "item_conversion_hourly", out_dir)
-    rows, _ = behavior_rows(spark, data_dir, out)
+    rows = P.accepted(_parsed_log(spark, data_dir), P.BEHAVIOR_COLUMNS)
     per_user = (rows.where(F.col("behavior").isin("pv", "buy"))
                 .groupBy("item_id", hour_start(F.col("ts")).alias("hour_start"), "user_id")
                 .agg(F.max((F.col("behavior") == "pv").cast("int")).alias("v"),

@@ -26,7 +26,7 @@ def parse_product_view(spark: SparkSession, data_dir: str, out_dir: str | None =
 def product_view_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Views and distinct users per (product, operation)."""
     out = run_dir(spark, "product_view_counts", out_dir)
-    rows, _ = product_rows(spark, data_dir, out)
+    rows = P.accepted(P.parse_product_view(read_table(spark, data_dir, "product_view_log")), P.PRODUCT_VIEW_COLUMNS)
     counts = uv_pv(rows, ["product_id", "operation"], uv_name="users", pv_name="views")
     return write_table(counts.select("product_id", "operation", "views", "users"), f"{out}/product_view_counts")
 
