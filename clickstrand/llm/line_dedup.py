@@ -1,14 +1,16 @@
 """Removal of lines that repeat, or nearly repeat, an earlier line.
 
-Lines are compared in a normal form: lower-case words of letters and digits.
-Each gets a SimHash of its words. Lines whose hashes differ in at most three of
-63 bits agree in two of five blocks, so they are joined on pairs of blocks and
-then verified by edit distance. Of each connected group the first line stays.
-Everything is DataFrame functions; no Python runs on the executors.
+Lines are compared by their words: lower-case runs of letters and digits. Each
+gets a SimHash of its words. Lines whose hashes differ in at most three of 60
+bits agree in two of five blocks, so they are joined on pairs of blocks and then
+verified by the edit distance of their word sequences. Of each connected group
+the first line stays. Everything is DataFrame functions; no Python runs on the
+executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,68 +19,89 @@ from pyspark.sql import functions as F
 from clickstrand.llm.components import connected_components, links_between_groups, written
 from clickstrand.sources.tables import table_path
 
-#: Least edit similarity: 1 - edit distance / length of the longer line.
-SIMILARITY = 0.9
-#: Shorter lines only repeat a line that is the same in normal form.
-FUZZY_WORDS = 4
+#: Least edit similarity: 1 - words to insert, delete or replace / words of the longer line.
+SIMILARITY = 0.8
+#: Shorter lines have no room for another word, so they only repeat a line of the same words.
+FUZZY_WORDS = 5
 #: Most hash bits in which similar lines are looked for.
 BITS_APART = 3
-#: Start and width of the five blocks of a hash.
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 12), (51, 12)]
-#: Three counters of 21 bits share a number while the words of a line vote on its hash.
-_LANES, _LANE_BITS = 3, 21
-_ONES = sum(1 << (_LANE_BITS * i) for i in range(_LANES))
+#: Number and width of the blocks of a hash.
+BLOCKS, BLOCK_BITS = 5, 12
+#: Words vote on the 60 bits of a hash in counters that share numbers: runs of 63
+#: words in ten counters of six bits, and these in two of thirty.
+_RUN, _NARROW, _WIDE = 63, 6, 30
+_TEN = sum(1 << (_NARROW * i) for i in range(10))
+_TWO = 1 + (1 << _WIDE)
 
 
-def normal_form(line: F.Column) -> F.Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+def _let(value: F.Column, use: Callable[[F.Column], F.Column]) -> F.Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _fingerprint(votes: list[F.Column], words: F.Column) -> F.Column:
-    """The bits that more than half of the words have."""
-    bits = F.lit(0).cast("long")
-    for i, vote in enumerate(votes):
-        for lane in range(_LANES):
-            count = F.shiftright(vote, _LANE_BITS * lane).bitwiseAND(F.lit((1 << _LANE_BITS) - 1))
-            bits = bits.bitwiseOR(F.when(2 * count > words, F.lit(1 << (_LANE_BITS * lane + i))).otherwise(F.lit(0)).cast("long"))
-    return bits
+def line_words(line: F.Column) -> F.Column:
+    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
+
+
+def _majority(votes: list[F.Column], words: F.Column) -> F.Column:
+    """The 60 bits that more than half of the words' hashes have."""
+    # the top bit of a counter gets set if twice its votes exceed the number of words
+    spare = (F.lit((1 << (_WIDE - 1)) - 1) - words) * F.lit(_TWO)
+    top = F.lit(_TWO << (_WIDE - 1))
+    bits = [F.shiftrightunsigned((v * 2 + spare).bitwiseAND(top), _WIDE - 1 - i) for i, v in enumerate(votes)]
+    while len(bits) > 1:
+        bits = [a.bitwiseOR(b) for a, b in zip(bits[::2], bits[1::2])] + bits[len(bits) & ~1:]
+    return bits[0]
 
 
 def fingerprints(texts: DataFrame) -> DataFrame:
-    """``row_key, doc_id, line_no, line_key, n_words, length, fingerprint`` for
-    every line of ``texts`` (``row_key, doc_id, text``) that has a word."""
+    """``row_key, doc_id, line_no, line_key, n_words, fingerprint`` for every line
+    of ``texts`` (``row_key, doc_id, text``) that has a word."""
     lines = texts.select("row_key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    normal = lines.select("row_key", "doc_id", "line_no", normal_form(F.col("line")).alias("line")).where("line != ''")
-    words = normal.select("row_key", "doc_id", "line_no", F.xxhash64("line").alias("line_key"), F.length("line").alias("length"),
-                          F.explode(F.split("line", " ")).alias("word")).withColumn("h", F.xxhash64("word"))
-    votes = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(_ONES))).alias(f"v{i}") for i in range(_LANE_BITS)]
-    summed = words.groupBy("row_key", "doc_id", "line_no", "line_key", "length").agg(F.count("*").alias("n_words"), *votes)
-    return summed.select("row_key", "doc_id", "line_no", "line_key", "n_words", "length",
-                         _fingerprint([F.col(f"v{i}") for i in range(_LANE_BITS)], F.col("n_words")).alias("fingerprint"))
+    hashed = lines.select("row_key", "doc_id", "line_no", _let(line_words(F.col("line")), lambda words: F.struct(
+        F.xxhash64(words).alias("line_key"), F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))).alias("of"))
+    line = ["row_key", "doc_id", "line_no", "line_key"]
+    # the plain posexplode would make Spark split each line thrice, to test for words beforehand
+    words = hashed.select("row_key", "doc_id", "line_no", "of.*").select(*line, F.posexplode_outer("hashes").alias("at", "h")).where("h IS NOT NULL")
+    runs = words.groupBy(*line, F.floor(F.col("at") / _RUN).alias("run")).agg(F.count("*").alias("n"), *[
+        F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(_TEN))).alias(f"v{i}") for i in range(_NARROW)])
+    votes = [F.sum(F.shiftrightunsigned(f"v{i}", shift).bitwiseAND(F.lit(_TWO * _RUN))).alias(f"w{shift + i}")
+             for shift in range(0, _WIDE, _NARROW) for i in range(_NARROW)]
+    summed = runs.groupBy(*line).agg(F.sum("n").alias("n_words"), *votes)
+    return summed.select(*line, "n_words", _majority([F.col(f"w{i}") for i in range(_WIDE)], F.col("n_words")).alias("fingerprint"))
 
 
 def _meetings(lines: DataFrame) -> DataFrame:
-    """``place, key, fingerprint, length``: distinct lines that agree in two blocks with another."""
+    """``place, key, fingerprint, n_words``: distinct lines that agree in two blocks with another."""
     distinct = written(lines.where(F.col("n_words") >= FUZZY_WORDS).groupBy("line_key").agg(
-        F.first("fingerprint").alias("fingerprint"), F.first("length").alias("length")), "distinct-lines")
-    block = [F.shiftright("fingerprint", start).bitwiseAND(F.lit((1 << width) - 1)) for start, width in BLOCKS]
-    places = [F.lit(i << 26).bitwiseOR(F.shiftleft(block[a], 13)).bitwiseOR(block[b]).cast("int")
-              for i, (a, b) in enumerate(combinations(range(len(BLOCKS)), 2))]
+        F.first("fingerprint").alias("fingerprint"), F.first("n_words").alias("n_words")), "distinct-lines")
+    block = [F.shiftright("fingerprint", BLOCK_BITS * i).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)) for i in range(BLOCKS)]
+    places = [F.lit(i << 2 * BLOCK_BITS).bitwiseOR(F.shiftleft(block[a], BLOCK_BITS)).bitwiseOR(block[b]).cast("int")
+              for i, (a, b) in enumerate(combinations(range(BLOCKS), 2))]
     index = distinct.select(F.explode(F.array(*places)).alias("place"), F.col("line_key").alias("key"))
     several = index.groupBy("place").agg(F.count("*").alias("n")).where("n > 1").select("place")
     return index.join(several, "place").join(distinct.withColumnRenamed("line_key", "key"), "key")
 
 
+def _word_signs(words: F.Column) -> F.Column:
+    """A text with one character per word, the same for the same word. Two words
+    share a character once in 20,000 times."""
+    code = F.transform(words, lambda w: F.hex(F.pmod(F.hash(w), F.lit(20_000)) + F.lit(0x4E00)))
+    return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a, b``: line keys) whose normal forms are similar by edit distance."""
+    """Those of ``pairs`` (``a, b``: line keys) whose word sequences are similar by edit distance."""
     wanted = pairs.select(F.col("a").alias("line_key")).union(pairs.select("b")).distinct()
     holders = (lines.join(wanted, "line_key").groupBy("line_key").agg(F.min(F.struct("row_key", "line_no")).alias("at"))
                .groupBy("at.row_key").agg(F.collect_set("at.line_no").alias("numbers")))  # of one document
-    found = (texts.join(holders, "row_key").select(F.split("text", "\n").alias("lines"), F.explode("numbers").alias("n"))
-             .select(normal_form(F.col("lines")[F.col("n")]).alias("line")).select(F.xxhash64("line").alias("line_key"), "line"))
-    found = written(found.dropDuplicates(["line_key"]), "line-texts")
-    both = (pairs.join(found.select(F.col("line_key").alias("a"), F.col("line").alias("x")), "a")
-            .join(found.select(F.col("line_key").alias("b"), F.col("line").alias("y")), "b"))
+    found = (texts.join(holders, "row_key")
+             .select(F.explode_outer(_let(F.split("text", "\n"), lambda own: F.transform("numbers", lambda n: own[n]))).alias("line"))
+             .select(F.explode_outer(F.array(line_words(F.col("line")))).alias("words"))
+             .select(F.xxhash64("words").alias("line_key"), _word_signs(F.col("words")).alias("signs")))
+    found = written(found.dropDuplicates(["line_key"]), "line-words")
+    both = (pairs.join(found.select(F.col("line_key").alias("a"), F.col("signs").alias("x")), "a")
+            .join(found.select(F.col("line_key").alias("b"), F.col("signs").alias("y")), "b"))
     most = f"cast(floor({1 - SIMILARITY:.6f}D * greatest(length(x), length(y))) as int)"
     return both.where(F.expr(f"levenshtein(x, y, {most}) >= 0")).select("a", "b")
 
@@ -94,9 +117,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = written(fingerprints(texts), "lines")
 
     def possible(a, b) -> F.Column:
-        longer = F.greatest(a("length"), b("length"))
+        longer = F.greatest(a("n_words"), b("n_words"))
         return ((F.bit_count(a("fingerprint").bitwiseXOR(b("fingerprint"))) <= BITS_APART)
-                & (longer - F.least(a("length"), b("length")) <= (1 - SIMILARITY) * longer))
+                & (longer - F.least(a("n_words"), b("n_words")) <= (1 - SIMILARITY) * longer))
 
     links = links_between_groups(written(_meetings(lines), "line-meetings"), lambda pairs: _similar(pairs, texts, lines), possible)
     roots = connected_components(links).withColumnRenamed("node", "line_key")
@@ -116,9 +139,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ``n_lines_removed``. Other columns and the number of rows stay as they are."""
     removed = written(repeated_lines(docs, id_col, text_col), "repeated-lines").select(
         F.col("row_key").alias("__row_key"), F.col("line_numbers").alias("__lines"))
-    lines = F.split(text_col, "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__lines")
-    rest = F.array_join(F.transform(kept, lambda i: lines[i]), "\n")
+    rest = _let(F.split(text_col, "\n"), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__lines"), lambda i: lines[i]), "\n"))
     joined = docs.withColumn("__row_key", F.xxhash64(id_col, text_col)).join(removed, "__row_key", "left")
     return joined.select(*[F.when(F.col("__lines").isNull(), F.col(c)).otherwise(rest).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns],
                          F.coalesce(F.size("__lines"), F.lit(0)).alias("n_lines_removed"))
