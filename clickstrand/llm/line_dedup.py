@@ -67,7 +67,7 @@ def fingerprints(texts: DataFrame) -> DataFrame:
         F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(_TEN))).alias(f"v{i}") for i in range(_NARROW)])
     votes = [F.sum(F.shiftrightunsigned(f"v{i}", shift).bitwiseAND(F.lit(_TWO * _RUN))).alias(f"w{shift + i}")
              for shift in range(0, _WIDE, _NARROW) for i in range(_NARROW)]
-    summed = runs.groupBy(*line).agg(F.sum("n").alias("n_words"), *votes)
+    summed = runs.repartition("row_key", "line_no").groupBy(*line).agg(F.sum("n").alias("n_words"), *votes)
     return summed.select(*line, "n_words", _majority([F.col(f"w{i}") for i in range(_WIDE)], F.col("n_words")).alias("fingerprint"))
 
 

@@ -6,11 +6,12 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickstrand.llm.contamination import contamination
 from clickstrand.llm.html_text import main_text
-from clickstrand.llm.line_dedup import remove_repeated_lines
+from clickstrand.llm.line_dedup import fingerprints, remove_repeated_lines
 from clickstrand.llm.neighbours import build_index, nearest
 from clickstrand.llm.ngram_join import ngram_groups
 from clickstrand.llm.packing import pack_documents
@@ -83,6 +84,14 @@ def test_repeated_lines(spark):
     assert out[3].text is None and out[4].text == "" and out[5].text == "" and out[5].n_lines_removed == 2
 
 
+def test_fingerprints_of_repeated_lines(spark):
+    """Each bit is the majority of the words' hashes, however long the line is."""
+    lines = spark.createDataFrame([(n, n, _text(n, n)) for n in (1, 5, 63, 64, 127, 3000)], "row_key long, doc_id long, text string")
+    hashes = {r.row_key: r.h for r in lines.select("row_key", F.transform(F.split("text", " "), lambda w: F.xxhash64(w)).alias("h")).collect()}
+    want = {n: sum(1 << b for b in range(60) if 2 * sum(h >> b & 1 for h in own) > n) for n, own in hashes.items()}
+    assert {r.n_words: r.fingerprint for r in fingerprints(lines).collect()} == want
+
+
 def test_packing_holds_every_id_once(docs):
     tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
     pieces = pack_documents(docs, tokenizer_path("word_bpe_49k.json"), length=256).orderBy("doc_id", "piece").collect()
