@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ _DIGITS = r"^[0-9]+\z"
 
 
 def csv_fields(line: Column, sep: str = ",") -> Column:
-    """Split on every separator, keeping empty and trailing empty fields."""
-    return F.split(line, sep, -1)
+    """Split on every ``sep``, taken literally, keeping empty and trailing empty fields."""
+    return F.split(line, re.escape(sep), -1)
 
 
 def is_integer_text(text: Column) -> Column:

@@ -89,3 +89,9 @@ def test_landing_replaces_an_earlier_quarantine(spark, tmp_path):
     assert rejects.count() == 1
     rows, rejects = land_parsed(P.parse_activity(lines_df(spark, ["a,b,c,d,e"])), path, P.ACTIVITY_COLUMNS)
     assert rows.count() == 1 and rejects.count() == 0
+
+
+def test_product_views_with_another_separator(spark):
+    for sep in ("|", ".", "||"):
+        view = P.parse_product_view(lines_df(spark, [sep.join(["product1", "user14", "1", "1586855115084"])]), sep).first()
+        assert (view.product_id, view.user_id, view.operation, view.reason) == ("product1", "user14", 1, None)
