@@ -2,9 +2,10 @@
 
 Lines are compared by their words: lower-case runs of letters and digits. Each
 gets a SimHash of its words. Lines whose hashes differ in at most three of 60
-bits agree in two of five blocks, so they are joined on pairs of blocks and then
-verified by the edit distance of their word sequences. Of each connected group
-the first line stays. Everything is DataFrame functions; no Python runs on the
+bits agree in two of five blocks, so they are joined on pairs of blocks. Edits
+move more bits than that in most lines, but they leave parts of a line whole, so
+lines are joined on equal parts too. All that meet are verified by the edit
+distance of their word sequences. Of each connected group the first line stays. Everything is DataFrame functions; no Python runs on the
 executors.
 """
 
@@ -22,9 +23,14 @@ from clickstrand.sources.tables import table_path
 #: Least edit similarity: 1 - words to insert, delete or replace / words of the longer line.
 SIMILARITY = 0.8
 #: Shorter lines have no room for another word, so they only repeat a line of the same words.
-FUZZY_WORDS = 5
-#: Most hash bits in which similar lines are looked for.
-BITS_APART = 3
+FUZZY_WORDS = 4
+#: Lines of up to so many words have room for one edit: without the edited word they are equal.
+ONE_EDIT_WORDS = 9
+#: Similar lines with room for more edits have a run of so many words in common.
+RUN_WORDS = 3
+#: Runs by which a line is found, those of the smallest hashes. Where every fifth word
+#: is replaced, a quarter of all runs are common, and one of these is in 99 of 100 pairs.
+RUNS = 16
 #: Number and width of the blocks of a hash.
 BLOCKS, BLOCK_BITS = 5, 12
 #: Words vote on the 60 bits of a hash in counters that share numbers: runs of 63
@@ -71,16 +77,40 @@ def fingerprints(texts: DataFrame) -> DataFrame:
     return summed.select(*line, "n_words", _majority([F.col(f"w{i}") for i in range(_WIDE)], F.col("n_words")).alias("fingerprint"))
 
 
-def _meetings(lines: DataFrame) -> DataFrame:
-    """``place, key, fingerprint, n_words``: distinct lines that agree in two blocks with another."""
-    distinct = written(lines.where(F.col("n_words") >= FUZZY_WORDS).groupBy("line_key").agg(
-        F.first("fingerprint").alias("fingerprint"), F.first("n_words").alias("n_words")), "distinct-lines")
+def _parts(hashes: F.Column) -> F.Column:
+    """Names of the parts of a line, given its words' hashes, of which similar lines have one in common."""
+    one_less = F.transform(hashes, lambda _, i: F.xxhash64(F.concat(F.slice(hashes, 1, i), F.slice(hashes, i + 2, ONE_EDIT_WORDS))))
+    runs = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - RUN_WORDS + 1, F.lit(0))),
+                       lambda h, i: F.xxhash64(h, *[F.get(hashes, i + j) for j in range(1, RUN_WORDS)]))
+    least = F.slice(F.array_sort(F.array_distinct(runs)), 1, RUNS)
+    few = F.concat(F.array(F.xxhash64(hashes)), one_less)
+    # a line of eight words can be similar to one of ten
+    return (F.when(F.size(hashes) < ONE_EDIT_WORDS - 1, few).when(F.size(hashes) <= ONE_EDIT_WORDS, F.concat(few, least)).otherwise(least))
+
+
+def distinct_lines(texts: DataFrame) -> DataFrame:
+    """``line_key, n_words, parity, parts`` of every distinct line with room for
+    an edit. ``parity`` has a bit for each of 64 classes of words; an edit changes two at most."""
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
+    hashed = lines.select(F.explode(F.array(_let(line_words(F.col("line")), lambda words: F.struct(
+        F.xxhash64(words).alias("line_key"), F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))))).alias("of")).select("of.*")
+    parity = F.aggregate("hashes", F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))))
+    return (hashed.where(F.size("hashes") >= FUZZY_WORDS)
+            .select("line_key", F.size("hashes").alias("n_words"), parity.alias("parity"), _let(F.col("hashes"), _parts).alias("parts"))
+            .dropDuplicates(["line_key"]))
+
+
+def _meetings(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """``place, key, n_words, parity``: distinct lines that agree in two blocks or in a part with another."""
+    distinct = written(distinct_lines(texts), "distinct-lines")
+    hashed = lines.where(F.col("n_words") >= FUZZY_WORDS).select("line_key", "fingerprint").distinct()
     block = [F.shiftright("fingerprint", BLOCK_BITS * i).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)) for i in range(BLOCKS)]
-    places = [F.lit(i << 2 * BLOCK_BITS).bitwiseOR(F.shiftleft(block[a], BLOCK_BITS)).bitwiseOR(block[b]).cast("int")
+    places = [F.lit(i << 2 * BLOCK_BITS).bitwiseOR(F.shiftleft(block[a], BLOCK_BITS)).bitwiseOR(block[b]).cast("long")
               for i, (a, b) in enumerate(combinations(range(BLOCKS), 2))]
-    index = distinct.select(F.explode(F.array(*places)).alias("place"), F.col("line_key").alias("key"))
+    index = (hashed.select(F.explode(F.array(*places)).alias("place"), F.col("line_key").alias("key"))
+             .union(distinct.select(F.explode("parts"), "line_key")))
     several = index.groupBy("place").agg(F.count("*").alias("n")).where("n > 1").select("place")
-    return index.join(several, "place").join(distinct.withColumnRenamed("line_key", "key"), "key")
+    return index.join(several, "place").join(distinct.select(F.col("line_key").alias("key"), "n_words", "parity"), "key")
 
 
 def _word_signs(words: F.Column) -> F.Column:
@@ -118,10 +148,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def possible(a, b) -> F.Column:
         longer = F.greatest(a("n_words"), b("n_words"))
-        return ((F.bit_count(a("fingerprint").bitwiseXOR(b("fingerprint"))) <= BITS_APART)
+        return ((F.bit_count(a("parity").bitwiseXOR(b("parity"))) * 5 <= 2 * longer)
                 & (longer - F.least(a("n_words"), b("n_words")) <= (1 - SIMILARITY) * longer))
 
-    links = links_between_groups(written(_meetings(lines), "line-meetings"), lambda pairs: _similar(pairs, texts, lines), possible)
+    links = links_between_groups(written(_meetings(lines, texts), "line-meetings"), lambda pairs: _similar(pairs, texts, lines), possible)
     roots = connected_components(links).withColumnRenamed("node", "line_key")
     grouped = lines.select("row_key", "doc_id", "line_no", "line_key").join(roots, "line_key", "left").withColumn("root", F.coalesce("root", "line_key"))
     place = F.struct("doc_id", "row_key", "line_no")

@@ -92,6 +92,31 @@ def test_fingerprints_of_repeated_lines(spark):
     assert {r.n_words: r.fingerprint for r in fingerprints(lines).collect()} == want
 
 
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_edited_lines_are_found(spark):
+    """Lines of all lengths with up to a fifth of their words replaced, left out or added."""
+    rng, rows, similar = np.random.default_rng(7), [], []
+    for n in [*range(5, 31), 40, 60, 90, 150] * 8:
+        line = [f"v{i}" for i in rng.integers(0, 50_000, n)]
+        other = list(line)
+        for at in sorted(rng.choice(n, n // 5, replace=False), reverse=True):
+            other[at:at + 1] = [["new"], [], [other[at], "new"]][rng.integers(0, 3)]
+        similar.append(5 * _edits(line, other) <= max(len(line), len(other)) and abs(len(line) - len(other)) * 5 < max(len(line), len(other)))
+        rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(other))]
+    out = {r.doc_id: r.n_lines_removed for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    found = [out[2 * i + 1] for i, x in enumerate(similar) if x]
+    assert len(found) > 150 and sum(found) >= 0.99 * len(found)
+    assert not any(out[2 * i] for i in range(len(similar)))
+
+
 def test_packing_holds_every_id_once(docs):
     tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
     pieces = pack_documents(docs, tokenizer_path("word_bpe_49k.json"), length=256).orderBy("doc_id", "piece").collect()
