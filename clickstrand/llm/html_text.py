@@ -38,7 +38,7 @@ SCOPES = {"ul", "ol", "dl", "table", "body", "article", "section", "div", "main"
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "center", "figure", "details"}
 #: Words in an element's class, id or role that mark something beside the article.
 BESIDE = re.compile(
-    r"(?:^|[-_\s])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menus?|breadcrumbs?|header|masthead|footer|sidebar|side|aside|widgets?|"
+    r"(?:^|\s|(?<!\bhas)(?<!\bwith)(?<!\bwithout)(?<!\bno)[-_])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menus?|breadcrumbs?|header|masthead|footer|sidebar|side|aside|widgets?|"
     r"related|recommend\w*|comments?|disqus|replies|respond|share|sharing|social|cookies?|consent|notices?|popup|modal|overlay|newsletter|subscribe|"
     r"login|signup|search|pagination|pager|toolbar|complementary|contentinfo|alert\w*|dialog)(?:$|[-_\s])", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
@@ -131,6 +131,21 @@ def _measure(nodes: list[Element]) -> None:
         node.total = sum(x.density for x in node.children if isinstance(x, Element))
 
 
+def _inside_beside(nodes: list[Element]) -> set[Element]:
+    """Elements inside of one that is beside the article. One that holds the main
+    element or the first headline is around the article, whatever its name says."""
+    around = set()
+    for node in [*(x for x in nodes if x.tag == "main"), *[x for x in nodes if x.tag == "h1"][:1]]:
+        while node is not None:
+            around.add(node)
+            node = node.parent
+    inside = set()
+    for node in nodes[1:]:
+        if node.parent in inside or (node.parent.beside and node.parent not in around):
+            inside.add(node)
+    return inside
+
+
 def _blocks(node: Element, threshold: float) -> Iterator[str | None]:
     """Text of the article in page order; None where a block begins or ends."""
     stack: list[Element | str | None] = [node]
@@ -173,7 +188,11 @@ def main_text(html: str | None) -> str:
     tree.close()
     nodes = _nodes(tree.root)
     _measure(nodes)
-    best = max((x for x in reversed(nodes) if x.tag in CONTAINERS and not x.beside), key=lambda x: x.total)
+    inside = _inside_beside(nodes)
+    containers = [x for x in reversed(nodes) if x.tag in CONTAINERS and not x.beside]
+    best = max((x for x in containers if x not in inside), key=lambda x: x.total)
+    if not best.total:  # as when a form is around the whole page
+        best = max(containers, key=lambda x: x.total)
     if not best.total:
         best = tree.root
     best = _whole_article(best)

@@ -171,6 +171,19 @@ def test_main_text():
     assert main_text(None) == main_text("") == main_text("<p></p>") == "" and main_text("plain  text") == "plain text"
 
 
+def test_main_text_with_comments_longer_than_the_article():
+    """The comments are made up for the test."""
+    story = "<div><h1>Rain</h1><p>It rained all day in the valley, and the river rose by a metre.</p></div>"
+    comments = "".join(f"<p>Made-up comment {i}: {_text(i, 40)}</p>" for i in range(9))
+    want = "Rain\n\nIt rained all day in the valley, and the river rose by a metre."
+    assert main_text(f'<body>{story}<div class="comments"><div>{comments}</div></div></body>') == want
+    assert main_text(f"<body>{story}<footer><div><div>{comments}</div></div></footer></body>") == want
+    # a name or a form around the whole page doesn't hide its article
+    for around in ('div class="has-sidebar"', 'div class="search"', "form"):
+        page = f'<body><{around}>{story}<div class="comments"><div>Nice</div></div></{around.split()[0]}><div>Top</div></body>'
+        assert main_text(page) == want
+
+
 def test_toxicity_on_held_out_texts():
     """The marked word is made up for the test."""
     clean = [_text(i, 60) for i in range(400)]
