@@ -60,8 +60,10 @@ def postings_of(words: DataFrame, terms: DataFrame) -> DataFrame:
 def phrase_starts(postings: DataFrame, rare: DataFrame) -> DataFrame:
     """``phrase, row_key, start`` where the postings of all indexed terms of a phrase agree."""
     wanted = rare.groupBy("phrase").agg(F.count("*").alias("wanted"))
-    moved = postings.join(rare, "term").select("phrase", "row_key", (F.col("position") - F.col("place")).alias("start"))
-    return (moved.where("start >= 0").groupBy("phrase", "row_key", "start").agg(F.count("*").alias("n"))
+    moved = postings.join(rare, "term").select("phrase", "row_key", "place", (F.col("position") - F.col("place")).alias("start"))
+    # a row that occurs several times has each posting as often, so places are counted, not postings
+    places = F.expr("bit_count(bit_or(shiftleft(1, place)))")
+    return (moved.where("start >= 0").groupBy("phrase", "row_key", "start").agg(places.alias("n"))
             .join(wanted, "phrase").where("n = wanted").select("phrase", "row_key", "start"))
 
 

@@ -76,6 +76,14 @@ def test_contamination(spark, docs):
     assert {i for i, r in got.items() if r.n_hit} == {4, 5, 8, 9} and got[7].n_words == 0
 
 
+def test_contamination_of_a_row_that_occurs_twice(spark):
+    passage = _text(2, 15)
+    rows = [(1, f"before {passage} after"), (1, f"before {passage} after"), (2, _text(3, 20))]
+    items = spark.createDataFrame([(7, passage)], "item_id long, text string")
+    got = contamination(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.hits) for r in got) == [(1, list(range(1, 16))), (1, list(range(1, 16))), (2, [])]
+
+
 def test_repeated_lines(spark):
     line = "the quick brown fox jumps over the lazy dog near the old river bank today and then sleeps for a very long while under a tree"
     rows = [(1, f"{line}\nfirst"), (2, f"{line.upper()}!\nsecond"), (3, None), (4, ""), (5, "first\n\nfirst")]
