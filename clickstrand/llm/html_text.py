@@ -95,6 +95,12 @@ class _Tree(HTMLParser):
     def handle_data(self, data):
         self.at.children.append(data)
 
+    def parse_html_declaration(self, i):
+        try:
+            return super().parse_html_declaration(i)
+        except AssertionError:  # a marked section of no known kind, which browsers take for a comment
+            return self.parse_bogus_comment(i)
+
 
 def _nodes(root: Element) -> list[Element]:
     """All elements, parents before children."""

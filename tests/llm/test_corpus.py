@@ -172,6 +172,11 @@ def test_nearest_neighbours(spark, tmp_path):
     assert sum(len(true[i] & set(own.vec_id)) for i, own in got.groupby("query_id")) >= 0.9 * 350
 
 
+def test_main_text_with_unknown_marked_sections():
+    for section in ("<![foo]>", "<![ b>", "<![endif]>"):
+        assert main_text(f"<body><p>One</p>{section}<p>Two</p></body>") == "One\n\nTwo"
+
+
 def test_main_text():
     page = ('<html><head><title>t</title></head><body><nav><a href="/">Home</a></nav><div class="ad">Buy</div><article><h1>A &amp; B</h1>'
             '<p>One\n  two<br>three<p><b>Four</b> five</article><div class="comments"><p>Nice one</p></div><footer>&copy;</footer></body></html>')
