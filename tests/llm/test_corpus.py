@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from clickstrand.llm.contamination import contamination
 from clickstrand.llm.html_text import main_text
 from clickstrand.llm.line_dedup import fingerprints, remove_repeated_lines
@@ -210,3 +211,16 @@ def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert pack_documents(none, os.path.join(tokenizer_path("word_bpe_49k.json"))).isEmpty()
     assert ngram_groups(none).isEmpty() and remove_repeated_passages(none).isEmpty()
+
+
+def test_pipeline_stages_without_ids(spark, tmp_path):
+    """Rows without an id, or that occur twice, are judged like all others."""
+    a, b, passage = _text(1, 80), _text(2, 80), _text(3, 15)
+    rows = [(None, a), (4, a), (3, a), (None, b), (None, b + " more"), (5, "short"), (5, "short"), (6, None), (6, None), (None, f"{_text(4, 40)} {passage}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    got = [(r.doc_id, r.text) for r in kept.collect()]
+    assert len(got) == 5 and {(3, a), (5, "short"), (6, None), rows[-1]} < set(got)
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(str, clean)) == sorted(map(str, docs.collect()[:-1]))
