@@ -149,7 +149,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def possible(a, b) -> F.Column:
         longer = F.greatest(a("n_words"), b("n_words"))
         return ((F.bit_count(a("parity").bitwiseXOR(b("parity"))) * 5 <= 2 * longer)
-                & (longer - F.least(a("n_words"), b("n_words")) <= (1 - SIMILARITY) * longer))
+                & (5 * (longer - F.least(a("n_words"), b("n_words"))) <= longer))
 
     links = links_between_groups(written(_meetings(lines, texts), "line-meetings"), lambda pairs: _similar(pairs, texts, lines), possible)
     roots = connected_components(links).withColumnRenamed("node", "line_key")

@@ -126,6 +126,15 @@ def test_edited_lines_are_found(spark):
     assert not any(out[2 * i] for i in range(len(similar)))
 
 
+def test_lines_longer_by_a_fifth_are_found(spark):
+    rows = []
+    for n, more in ((8, 2), (12, 3), (16, 4)):
+        line = [f"n{n}w{i}" for i in range(n)]
+        rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join([*line, *["new"] * more]))]
+    out = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_lines_removed for r in out} == {i: i % 2 for i in range(6)}
+
+
 def test_packing_holds_every_id_once(docs):
     tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
     pieces = pack_documents(docs, tokenizer_path("word_bpe_49k.json"), length=256).orderBy("doc_id", "piece").collect()
