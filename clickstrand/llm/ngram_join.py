@@ -86,7 +86,8 @@ def _sets(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
             doc = np.concatenate([doc, short]).astype(np.uint64)
             values = np.concatenate([values, *whole]) if whole else values
             marked = np.unique((doc << _DOC_SHIFT) | (values >> np.uint64(12)))
-            edges = np.searchsorted(marked, np.arange(last - first + 1).astype(np.uint64) << _DOC_SHIFT)
+            # the end of the last document has no number of its own if the slice is full
+            edges = np.append(np.searchsorted(marked, np.arange(last - first).astype(np.uint64) << _DOC_SHIFT), len(marked))
             yield begin + first, begin + last, marked & np.uint64((1 << 52) - 1), edges
 
 

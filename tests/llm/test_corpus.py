@@ -55,6 +55,12 @@ def test_ngram_groups(docs):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in ngram_groups(docs).collect()} == {(i, len(s), root[i]) for i, s in sets.items()}
 
 
+def test_ngram_groups_of_many_short_texts(spark):
+    rows = [(i, f"title {i // 2}") for i in range(5000)]
+    groups = ngram_groups(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {(r.doc_id, r.component_id) for r in groups} == {(i, i // 2 * 2) for i in range(5000)}
+
+
 def test_repeated_passages(docs):
     seen, want = set(), {}
     for r in docs.orderBy("doc_id").collect():
