@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickstrand.llm.bytewords import ragged, text_slices
+from clickstrand.llm.components import written
 from clickstrand.sources.tables import table_path
 
 #: Bounds of the training sample: documents of each label, bytes of one document
@@ -174,9 +175,12 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     known = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("quality").alias("quality"))
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text != ''")
     sizes = texts.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("size")).where(F.col("size") <= LONGEST)
-    by_hash = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-    few = known.join(sizes, "doc_id").withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= PER_LABEL)
-    picked = few.withColumn("total", F.sum("size").over(by_hash)).where(F.col("total") <= LABEL_BYTES).select("doc_id", "quality")
+    usable = written(known.join(sizes, "doc_id"), "quality-labels")
+    by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
+    # every task hands on its first few only
+    few = [usable.where(F.col("quality") == label).orderBy(*by_hash).limit(PER_LABEL) for label in (0, 1)]
+    total = F.sum("size").over(Window.partitionBy("quality").orderBy(*by_hash))
+    picked = few[0].unionByName(few[1]).withColumn("total", total).where(F.col("total") <= LABEL_BYTES).select("doc_id", "quality")
     # at most PER_LABEL documents of each label are sent around, and their texts go to one task
     sample = texts.join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "quality", "text") \
         .repartition(1).sortWithinPartitions("doc_id").select("quality", "text")
