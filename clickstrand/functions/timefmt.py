@@ -11,6 +11,12 @@ def epoch_ms(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    ms = epoch_ms(ts)
+    return F.date_from_unix_date(((ms - F.pmod(ms, F.lit(86_400_000))) / 86_400_000).cast("int"))
+
+
 def utc_text(ts: Column) -> Column:
     """Render a timestamp in UTC as ``yyyy-MM-dd HH:mm:ss.S``, whatever the
     session's time zone: no local time is involved, so hours that a zone skips

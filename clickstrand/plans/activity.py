@@ -3,7 +3,7 @@ estimated) and clicks per activity and event type."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickstrand.operators import parse as P
@@ -83,3 +83,17 @@ def activity_province_uv_pv(spark: SparkSession, data_dir: str, out_dir: str | N
     out = run_dir(spark, "activity_province_uv_pv", out_dir)
     rows = P.accepted(_parsed(spark, data_dir), P.ACTIVITY_COLUMNS)
     return write_table(uv_pv(rows, ["activity_id", "province"]), f"{out}/activity_province_uv_pv")
+
+
+def activity_retention(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per activity and first day: how many of that day's newcomers came on each day since.
+
+    Clicks are reduced to one row per activity, user and day before anything is compared.
+    """
+    out = run_dir(spark, "activity_retention", out_dir)
+    seen = P.accepted(_parsed(spark, data_dir), P.ACTIVITY_COLUMNS).select("activity_id", "user_id", F.substring("dt", 1, 10).alias("day")).distinct()
+    first_day = F.min("day").over(Window.partitionBy("activity_id", "user_id"))
+    users = seen.select("activity_id", first_day.alias("first_day"), "day").groupBy("activity_id", "first_day", "day").agg(F.count("*").alias("users"))
+    newcomers = F.max(F.when(F.col("day") == F.col("first_day"), F.col("users"))).over(Window.partitionBy("activity_id", "first_day"))
+    return write_table(users.withColumn("newcomers", newcomers).withColumn("retention", F.col("users") / F.col("newcomers")),
+                       f"{out}/activity_retention")
