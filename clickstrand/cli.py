@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from clickstrand.plans import activity, behavior, products, text, topic, trades
+from clickstrand.plans import activity, behavior, products, shoppers, text, topic, trades
 from clickstrand.session import build_session
 
-_MODULES = (behavior, activity, trades, text, products, topic)
+_MODULES = (behavior, shoppers, activity, trades, text, products, topic)
 
 
 def jobs() -> dict:
