@@ -1,8 +1,8 @@
 """Running counts on streams with Spark's stateful aggregation in update mode:
 words, first tokens, category totals, topic word counts, and line capture.
 
-Each query keeps its aggregation state in its checkpoint and appends the keys
-a micro-batch changed to a changelog table; ``result`` reads the latest value
+Each query keeps its aggregation state in its checkpoint and adds the keys
+a micro-batch changed to a ``LatestTable``; ``result`` reads the latest value
 per key.  Spark's state store spreads keys over tasks and pre-aggregates each
 batch map-side, so a hot word or category costs one state row.
 """
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickstrand.operators.text import first_tokens, tokenize
 from clickstrand.operators.topic import WORD_COUNT_TOPIC, encode_word_counts, topic_lines
 from clickstrand.operators.totals import category_totals
-from clickstrand.streaming.sinks import changelog_sink, latest, start
+from clickstrand.streaming.sinks import LatestTable, changelog_sink, latest, start
 
 
 def capture_lines(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -29,20 +29,20 @@ def capture_lines(lines: DataFrame, out: str, checkpoint: str, trigger: dict | N
 
 def stream_word_counts(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     counts = tokenize(lines).groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("n"))
-    return start(counts.writeStream.outputMode("update").foreachBatch(changelog_sink(out)), checkpoint, trigger)
+    return start(counts.writeStream.outputMode("update").foreachBatch(LatestTable(out, ["word"])), checkpoint, trigger)
 
 
 def stream_first_token_counts(lines: DataFrame, out: str, checkpoint: str,
                               trigger: dict | None = None) -> StreamingQuery:
     counts = first_tokens(lines).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    return start(counts.writeStream.outputMode("update").foreachBatch(changelog_sink(out)), checkpoint, trigger)
+    return start(counts.writeStream.outputMode("update").foreachBatch(LatestTable(out, ["token"])), checkpoint, trigger)
 
 
 def stream_category_totals(trades: DataFrame, out: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Totals per category and the grand total (``rollup``) kept in state."""
     totals = category_totals(trades)
-    return start(totals.writeStream.outputMode("update").foreachBatch(changelog_sink(out)), checkpoint, trigger)
+    return start(totals.writeStream.outputMode("update").foreachBatch(LatestTable(out, ["category", "is_total"])), checkpoint, trigger)
 
 
 def stream_topic_word_counts(records: DataFrame, out_topic: str, checkpoint: str, topic: str = "lines",
@@ -63,15 +63,15 @@ def stream_topic_word_counts(records: DataFrame, out_topic: str, checkpoint: str
 
 
 def word_count_result(spark: SparkSession, out: str) -> DataFrame:
-    return latest(spark, out, ["word"], ["n"])
+    return LatestTable(out, ["word"]).current(spark)
 
 
 def first_token_result(spark: SparkSession, out: str) -> DataFrame:
-    return latest(spark, out, ["token"], ["n"])
+    return LatestTable(out, ["token"]).current(spark)
 
 
 def category_totals_result(spark: SparkSession, out: str) -> DataFrame:
-    return latest(spark, out, ["category", "is_total"], ["total"])
+    return LatestTable(out, ["category", "is_total"]).current(spark)
 
 
 def topic_records_result(spark: SparkSession, out_topic: str) -> DataFrame:

@@ -126,6 +126,83 @@ class Snapshots:
         return df.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
 
 
-def _delete(spark: SparkSession, folder: str) -> None:
+class Changes:
+    """Rows that micro-batches add to a folder until they are merged into another table."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+        self._written: list[int] = []
+
+    def add(self, df: DataFrame, batch_id: int) -> None:
+        write_batch(df, self.path, batch_id)
+        self._written = [*(i for i in self._written if i != batch_id), batch_id]
+
+    def since(self, spark: SparkSession, after: int | None, upto: int) -> DataFrame | None:
+        """Rows of the batches after ``after`` up to ``upto``."""
+        df = read_batches(spark, self.path, upto + 1)
+        return df if df is None or after is None else df.where(F.col(BATCH) > after)
+
+    def forget(self, spark: SparkSession, upto: int | None) -> None:
+        """Delete what this object wrote in the batches up to ``upto``."""
+        while upto is not None and self._written and self._written[0] <= upto:
+            _delete(spark, batch_path(self.path, self._written.pop(0)))
+
+
+class LatestTable:
+    """The latest row of every key: a sink for streams in update mode, and its reader.
+
+    A micro-batch only adds the rows that it changed. Once in ``merge_every`` batches they
+    are merged into one table, so that a reader opens few files however old the
+    stream is. The changes stay until the merge after that, in case a batch is repeated.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], merge_every: int = 50):
+        self.keys, self.merge_every = list(keys), merge_every
+        self.changes, self.merged = Changes(f"{path.rstrip('/')}/changes"), Snapshots(f"{path.rstrip('/')}/merged")
+
+    def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
+        self.changes.add(updates, batch_id)
+        if (batch_id + 1) % self.merge_every == 0:
+            before = self.merged.previous_id(spark, batch_id)
+            self.merged.write(self._latest(spark, before, batch_id), batch_id)
+            self.changes.forget(spark, before)
+
+    def _latest(self, spark: SparkSession, merged: int | None, upto: int) -> DataFrame | None:
+        rows = self.changes.since(spark, merged, upto)
+        if merged is not None:
+            rows = rows.unionByName(read_batch(spark, self.merged.path, merged).withColumn(BATCH, F.lit(merged)))
+        if rows is None:
+            return None
+        values = [c for c in rows.columns if c not in (*self.keys, BATCH)]
+        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), BATCH).alias("_last")).select(*self.keys, "_last.*")
+
+    def current(self, spark: SparkSession) -> DataFrame | None:
+        """One row per key, or None before the first micro-batch."""
+        return self._latest(spark, self.merged.previous_id(spark, FINAL_BATCH), FINAL_BATCH)
+
+
+def _folder(spark: SparkSession, folder: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    files, path = _folder(spark, folder)
+    files.delete(path, True)
+
+
+def delete_own_batches(spark: SparkSession, folder: str, first: int | None) -> None:
+    """Delete the partitions of ``folder`` that batches from ``first`` on wrote, and the
+    folder itself if nothing else is in it."""
+    batches = partition_values(spark, folder, BATCH)
+    own = [b for b in batches if first is not None and b >= first]
+    for path in [folder] if len(own) == len(batches) else [batch_path(folder, b) for b in own]:
+        _delete(spark, path)
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The numbers that ``column`` has among the partitions of ``path``; only their folder is listed."""
+    files, folder = _folder(spark, path)
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return [int(n.removeprefix(f"{column}=")) for n in names if n.startswith(f"{column}=")]

@@ -9,20 +9,16 @@ per micro-batch, so it would accept or drop different rows depending on how
 input is cut into batches.  This job keeps the row-level rule exactly,
 whatever the batch sizes:
 
-* every micro-batch is parsed and landed (parsed rows and quarantine);
-* ``M`` per row is the bucketed prefix maximum inside the batch, combined with
-  the maximum carried from earlier batches (a one-row snapshot per batch in
-  ``progress``);
+* ``streaming.arrival`` lands each micro-batch and gives every row its ``M``;
 * rows are counted per (keys, pane) into their still-open windows only, and
-  the partial counts are appended to ``partials``, partitioned by the hour the
+  the partial counts are added to ``partials``, partitioned by the hour the
   window ends in;
-* windows whose end the new maximum has passed are closed: their partials are
-  summed and appended to ``windows`` (optionally ranked and rendered);
+* windows whose end the new maximum has passed are closed: the partials of their
+  hours are summed and added to ``windows`` (optionally ranked and rendered), and
+  hours in which every window is closed are removed, so that a batch opens only the
+  hours it closes, however old the stream is;
 * pairs of (row, window) that the watermark dropped go to ``late``;
 * when the input ends, ``finish`` emits the windows that are still open.
-
-All outputs are written per micro-batch into their own ``batch_id`` partition
-(replacing it on retry), so a retried or restarted batch never adds copies.
 """
 
 from __future__ import annotations
@@ -31,95 +27,54 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from clickstrand.functions.timefmt import epoch_ms
-from clickstrand.operators.lateness import dropped_window_pairs, watermarked_window_counts, with_prior_max
-from clickstrand.operators.parse import rejected
-from clickstrand.operators.windows import leaderboard_reports, top_n
-from clickstrand.streaming.sinks import FINAL_BATCH, Snapshots, read_batch, read_batches, start, write_batch
+from clickstrand.operators.lateness import dropped_window_pairs, watermarked_window_counts
+from clickstrand.operators.windows import HOUR, leaderboard_reports, top_n
+from clickstrand.streaming.arrival import ArrivalJob, M
+from clickstrand.streaming.sinks import BATCH, delete_own_batches, partition_values, read_batch, write_batch
 
-M = "max_before_ms"
 END_HOUR = "end_hour"
-HOUR_MS = 3_600_000
-
-
-def _end_hour(window_end: Column) -> Column:
-    """Partition of a partial count: the hour its window ends in, so closing a
-    range of windows reads only the partitions of those hours."""
-    return F.floor(epoch_ms(window_end) / F.lit(HOUR_MS)).cast("bigint")
 
 
-class ArrivalWindowCounts:
-    """``foreachBatch`` job over a stream of collected lines."""
+class ArrivalWindowCounts(ArrivalJob):
+    """Counts the rows for which ``counted`` holds per ``keys`` and window. ``rank_by`` also keeps
+    the ``top`` keys per window, ``reports`` renders these, ``late`` lists dropped pairs."""
 
     def __init__(self, out: str, parse: Callable[[DataFrame], DataFrame], columns: Sequence[str],
                  counted: Column, keys: Sequence[str], size_ms: int, slide_ms: int,
                  rank_by: str | None = None, top: int = 3, reports: bool = False, late: bool = False,
                  carry: Sequence[str] = ("seq", "item_id", "ts")):
-        self.out = out.rstrip("/")
-        self.parse, self.columns, self.counted = parse, list(columns), counted
-        self.keys, self.size, self.slide = list(keys), size_ms, slide_ms
+        super().__init__(out, parse, columns)
+        self.counted, self.keys, self.size, self.slide = counted, list(keys), size_ms, slide_ms
         self.rank_by, self.top, self.reports, self.late, self.carry = rank_by, top, reports, late, list(carry)
-        self.progress = Snapshots(self.path("progress"))
-
-    def path(self, name: str) -> str:
-        return f"{self.out}/{name}"
-
-    def _carried_max(self, spark: SparkSession, batch_id: int):
-        done = self.progress.previous(spark, batch_id)
-        return None if done is None else done.first()["max_ms"]
+        self._first: int | None = None
 
-    def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        spark = lines.sparkSession
-        parsed = self.parse(lines)
-        ok = F.col("reason").isNull()
-        write_batch(parsed.select(*self.columns, F.when(~ok, F.col("file")).alias("file"),
-                                  F.when(~ok, F.col("value")).alias("value"), "reason"),
-                    self.path("landed"), batch_id)
-        landed = read_batch(spark, self.path("landed"), batch_id)
-        write_batch(rejected(landed), self.path("quarantine"), batch_id)
-        rows = landed.where(F.col("reason").isNull()).select(*self.columns)
-
-        before = self._carried_max(spark, batch_id)
-        marked = with_prior_max(rows, "seq", "ts", M)
-        if before is not None:
-            marked = marked.withColumn(M, F.greatest(F.col(M), F.lit(before)))
-        # counts, late pairs and the batch maximum all read the marked rows
-        marked = marked.persist()
-        try:
-            self._count(spark, marked, batch_id, before)
-        finally:
-            marked.unpersist()
-
-    def _count(self, spark: SparkSession, marked: DataFrame, batch_id: int, before) -> None:
+    def handle(self, spark: SparkSession, marked: DataFrame, batch_id: int, before: int | None, after: int | None) -> None:
+        if self._first is None:
+            self._first = batch_id
         partial = watermarked_window_counts(marked, self.counted, self.keys, self.size, self.slide, M)
-        write_batch(partial.withColumn(END_HOUR, _end_hour(F.col("window_end"))), self.path("partials"), batch_id,
-                    [END_HOUR])
+        end_hour = F.floor(epoch_ms(F.col("window_end")) / F.lit(HOUR)).cast("bigint")
+        write_batch(partial.withColumn(END_HOUR, end_hour), self.path("partials"), batch_id, [END_HOUR])
         if self.late:
             write_batch(dropped_window_pairs(marked, self.counted, self.size, self.slide, M, carry=self.carry),
                         self.path("late"), batch_id)
-        batch_max = marked.agg(F.max(epoch_ms(F.col("ts")))).first()[0]
-        after = batch_max if before is None else (before if batch_max is None else max(before, batch_max))
-        self.progress.write(spark.createDataFrame([(after,)], "max_ms bigint"), batch_id)
-        if after is not None:
-            self._close(spark, batch_id, before, after)
 
-    def _close(self, spark: SparkSession, batch_id: int, lower, upper) -> None:
-        """Emit windows with ``lower < end - 1 ms <= upper`` (``lower`` None: no
-        bound below; ``upper`` None: no bound above)."""
-        partials = read_batches(spark, self.path("partials"))
-        if partials is None:
+    def close(self, spark: SparkSession, batch_id: int, before: int | None, after: int | None) -> None:
+        """Emit windows with ``before < end - 1 ms <= after``."""
+        partials, hours = self.path("partials"), []
+        for hour in sorted(partition_values(spark, self.path("partials"), END_HOUR)):
+            if before is not None and (hour + 1) * HOUR <= before:  # closed by an earlier batch
+                delete_own_batches(spark, f"{partials}/{END_HOUR}={hour}", self._first)
+            elif after is None or hour <= (after + 1) // HOUR:
+                hours.append(f"{partials}/{END_HOUR}={hour}")
+        if not hours:
             return
-        partials = partials.where(F.col("batch_id") <= batch_id) if batch_id != FINAL_BATCH else partials
         last_ms = epoch_ms(F.col("window_end")) - F.lit(1)
-        cond = F.lit(True)
-        if lower is not None:
-            cond = cond & (last_ms > F.lit(lower)) & (F.col(END_HOUR) >= F.lit((lower + 1) // HOUR_MS))
-        if upper is not None:
-            cond = cond & (last_ms <= F.lit(upper)) & (F.col(END_HOUR) <= F.lit((upper + 1) // HOUR_MS))
-        closed = (partials.where(cond).drop(END_HOUR).groupBy("window_start", "window_end", *self.keys)
-                  .agg(F.sum("view_count").cast("bigint").alias("view_count")))
+        ends = F.lit(True) if before is None else last_ms > before
+        ends = ends if after is None else ends & (last_ms <= after)
+        closed = (spark.read.option("basePath", partials).parquet(*hours).where(ends & (F.col(BATCH) <= batch_id))
+                  .groupBy("window_start", "window_end", *self.keys).agg(F.sum("view_count").cast("bigint").alias("view_count")))
         write_batch(closed, self.path("windows"), batch_id)
         if not self.rank_by:
             return
@@ -131,19 +86,6 @@ class ArrivalWindowCounts:
             ranked_back = read_batch(spark, self.path("ranked"), batch_id)
             write_batch(leaderboard_reports(ranked_back, self.rank_by), self.path("reports"), batch_id)
 
-    def finish(self, spark: SparkSession) -> None:
-        """The input has ended: emit every window that is still open."""
-        done = self.progress.previous(spark, FINAL_BATCH)
-        last = None if done is None else done.first()["max_ms"]
-        self._close(spark, FINAL_BATCH, last, None)
-
-    def table(self, spark: SparkSession, name: str) -> DataFrame:
-        df = read_batches(spark, self.path(name))
-        return df.drop("batch_id") if df is not None else None
-
-    def run(self, lines: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-        return start(lines.writeStream.foreachBatch(self), checkpoint, trigger)
-
 
 def watermarked_window_stream(rows: DataFrame, keys: Sequence[str], size_ms: int, slide_ms: int,
                               delay: str = "0 seconds", ts: str = "ts") -> DataFrame:
