@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstrand.functions.bloom import (
     ACTIVITY_FILTER_BITS, ACTIVITY_FILTER_HASHES, bloom_positions,
 )
+from clickstrand.functions.timefmt import epoch_ms
 from clickstrand.operators.prefix import DEFAULT_BUCKET_WIDTH, running_sums
+from clickstrand.operators.windows import HOUR
 from clickstrand.session import shared_dir
 
 
@@ -114,3 +116,36 @@ def bloom_uv_pv_running(df: DataFrame, keys: Sequence[str], user: str = "user_id
     flagged = _settled(_flag_rows(df, setters, order, "_new"))
     return running_sums(flagged, keys, [order],
                         {"uv_bloom": F.col("_new"), "pv": F.lit(1).cast("bigint")}, width).drop("_new")
+
+
+# --- summaries that are kept ----------------------------------------------------------------
+
+#: Binary logarithm of a summary's size: up to 4 KB, with a standard error of 1.6%.
+SUMMARY_LG_K = 12
+HOUR_NO = "hour_no"
+
+
+def hourly_visitors(rows: DataFrame, keys: Sequence[str], user: str = "user_id", ts: str = "ts") -> DataFrame:
+    """One row per key and clock hour (``hour_no``, hours since the epoch in UTC): ``pv`` and ``visitors``, a
+    HyperLogLog sketch of the users. Sketches of any hours can be merged later without the rows."""
+    return rows.groupBy(*keys, F.floor(epoch_ms(F.col(ts)) / HOUR).cast("bigint").alias(HOUR_NO)) \
+        .agg(F.count("*").alias("pv"), F.hll_sketch_agg(user, F.lit(SUMMARY_LG_K)).alias("visitors"))
+
+
+def visitor_estimate(sketch: Column) -> Column:
+    """Distinct users of a sketch, at least 1. A sketch that was never merged is estimated by the order
+    in which it saw its rows, a merged one by its registers alone, so it is merged with itself."""
+    return F.greatest(F.hll_sketch_estimate(F.hll_union(sketch, sketch)), F.lit(1)).cast("bigint")
+
+
+def visitors_between(hourly: DataFrame, keys: Sequence[str], first_hour: int, last_hour: int) -> DataFrame:
+    """``pv`` and ``uv_approx`` per key over the hours from ``first_hour`` to ``last_hour``, from the table of ``hourly_visitors``."""
+    return hourly.where(F.col(HOUR_NO).between(first_hour, last_hour)).groupBy(*keys) \
+        .agg(F.sum("pv").alias("pv"), visitor_estimate(F.hll_union_agg("visitors")).alias("uv_approx"))
+
+
+def rolling_visitors(hourly: DataFrame, keys: Sequence[str], hours: int = 24) -> DataFrame:
+    """For each key and hour with rows, ``pv`` and ``uv_approx`` over the ``hours`` that end with it."""
+    span = Window.partitionBy(*keys).orderBy(HOUR_NO).rangeBetween(1 - hours, 0)
+    merged = hourly.select(*keys, HOUR_NO, F.sum("pv").over(span).alias("pv"), F.hll_union_agg("visitors").over(span).alias("visitors"))
+    return merged.select(*keys, F.timestamp_millis(F.col(HOUR_NO) * HOUR).alias("hour_start"), "pv", visitor_estimate(F.col("visitors")).alias("uv_approx"))

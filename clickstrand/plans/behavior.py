@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrand.operators import parse as P
-from clickstrand.operators.visitors import uv_pv, uv_pv_approx
+from clickstrand.operators.visitors import HOUR_NO, hourly_visitors, rolling_visitors, uv_pv, visitor_estimate
 from clickstrand.operators.windows import (
     DAY, HOUR, MINUTE, SECOND, hour_start, leaderboard_reports, sliding_window_counts, top_n,
 )
@@ -128,11 +128,19 @@ def item_hourly_uv_pv(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def item_hourly_uv_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Exact page views and HyperLogLog++ unique visitors per item per clock hour."""
+    """Exact page views and estimated unique visitors per item per clock hour."""
     views, out = _page_views(spark, data_dir, "item_hourly_uv_approx", out_dir)
-    hourly = views.withColumn("hour_start", hour_start(F.col("ts")))
-    est = uv_pv_approx(hourly, ["item_id", "hour_start"])
-    return write_table(est.select("item_id", "hour_start", "pv", "uv_approx"), f"{out}/item_hourly_uv_approx")
+    hours = hourly_visitors(views, ["item_id"])
+    return write_table(hours.select("item_id", F.timestamp_millis(F.col(HOUR_NO) * HOUR).alias("hour_start"), "pv",
+                                    visitor_estimate(F.col("visitors")).alias("uv_approx")), f"{out}/item_hourly_uv_approx")
+
+
+def item_rolling_uv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Page views and estimated unique visitors per item over the last 24 hours, for every hour
+    with a view, from a table of hourly summaries (``item_hours``) that outlives the job."""
+    views, out = _page_views(spark, data_dir, "item_rolling_uv", out_dir)
+    hourly = write_table(hourly_visitors(views, ["item_id"]), f"{out}/item_hours")
+    return write_table(rolling_visitors(hourly, ["item_id"]).select("item_id", "hour_start", "pv", "uv_approx"), f"{out}/item_rolling_uv")
 
 
 def parse_behavior_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

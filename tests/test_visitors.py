@@ -1,12 +1,14 @@
 """Exact, running, Bloom-counted and estimated unique visitors."""
 
+import datetime as dt
 import hashlib
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from clickstrand.operators.visitors import (
-    bloom_uv_pv, bloom_uv_pv_running, uv_pv, uv_pv_approx, uv_pv_running,
+    bloom_uv_pv, bloom_uv_pv_running, hourly_visitors, rolling_visitors, uv_pv, uv_pv_approx, uv_pv_running, visitors_between,
 )
 from clickstrand.plans import activity, behavior
 
@@ -88,3 +90,23 @@ def test_estimate_ignores_partitioning(spark):
     a = uv_pv_approx(df.repartition(1), KEYS).first()
     b = uv_pv_approx(df.repartition(7, F.col("seq")), KEYS).first()
     assert a == b
+
+
+def test_hourly_summaries_merge_over_any_hours(spark):
+    draw = np.random.default_rng(2)
+    rows = [("hot", f"u{draw.integers(9000)}", int(h)) for h in draw.integers(0, 60, 20_000)] + [("", "", 3), ("", "", 3), ("", "v", 26), ("rare", "u", 59)]
+    df = spark.createDataFrame(rows, "item_id string, user_id string, h int").select("item_id", "user_id", F.timestamp_millis(F.col("h") * 3_600_000 + 5).alias("ts"))
+    hourly = hourly_visitors(df.repartition(5), ["item_id"]).cache()
+    rolling = {(r.item_id, r.hour_start.replace(tzinfo=dt.timezone.utc).timestamp() // 3600): (r.pv, r.uv_approx) for r in rolling_visitors(hourly, ["item_id"]).collect()}
+    assert set(rolling) == {(i, h) for i, _, h in rows}
+
+    def near(got, item, first, last):
+        users = [u for i, u, h in rows if i == item and first <= h <= last]
+        assert got[0] == len(users) and abs(got[1] - len(set(users))) <= max(2, 0.05 * len(set(users)))
+    for (item, hour), got in rolling.items():
+        near(got, item, hour - 23, hour)
+    for first, last in ((0, 59), (7, 8), (20, 55)):
+        for r in visitors_between(hourly, ["item_id"], first, last).collect():
+            near((r.pv, r.uv_approx), r.item_id, first, last)
+    again = rolling_visitors(hourly_visitors(df.orderBy(F.desc("user_id")).coalesce(1), ["item_id"]), ["item_id"])
+    assert {(r.item_id, r.hour_start.replace(tzinfo=dt.timezone.utc).timestamp() // 3600): (r.pv, r.uv_approx) for r in again.collect()} == rolling
