@@ -16,10 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrand.llm.bytewords import LOWER, text_slices
+from clickstrand.llm.components import written
 from clickstrand.sources.tables import table_path
 
 #: Bounds of the training sample: confirmed toxic documents, and documents
@@ -30,7 +32,9 @@ FEATURES = 1_024
 #: Standard errors by which a feature must be more frequent among toxic documents.
 LEAST_EXCESS = 5
 #: Strength of the penalty on large weights; it weighs less with more examples.
-PENALTY = 0.1
+PENALTY = 0.3
+#: Steps of gradient descent.
+STEPS = 300
 GRAM, BUCKETS_LOG2 = 5, 20
 
 #: ASCII letters in lower case and bytes beyond ASCII stay; all else is a space.
@@ -89,27 +93,20 @@ class ToxicityModel:
         return np.concatenate(out)
 
 
-def train(positive: pa.Array, unlabelled: pa.Array, prior: float, steps: int = 300) -> ToxicityModel:
-    """Fit the model. ``prior`` is the share of toxic documents in ``unlabelled``."""
-    docs = [list(_document_buckets(x)) for x in (positive, unlabelled)]
-    shares = [np.bincount(np.concatenate([*(b for b, _ in own), np.empty(0, np.int64)]), minlength=1 << BUCKETS_LOG2) / max(1, len(own))
-              for own in docs]
-    # how many standard errors a sequence is more frequent among the toxic documents
-    spread = np.sqrt((shares[1] + 1 / max(1, len(docs[1]))) / max(1, len(docs[0])))
-    excess = (shares[0] - shares[1]) / spread
-    chosen = np.argsort(-excess, kind="stable")[:FEATURES]
-    chosen = np.sort(chosen[excess[chosen] > LEAST_EXCESS])
-    table = np.full(1 << BUCKETS_LOG2, -1, np.int64)
+def excess(toxic, unlabelled, of_toxic: int, of_unlabelled: int):
+    """By how many standard errors a sequence that occurs in ``toxic`` and ``unlabelled`` documents is
+    more frequent among the toxic ones; for numbers and columns alike."""
+    share, usual = toxic / max(1, of_toxic), unlabelled / max(1, of_unlabelled)
+    return (share - usual) / ((usual + 1 / max(1, of_unlabelled)) / max(1, of_toxic)) ** 0.5
+
+
+def feature_rows(texts: pa.Array, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The features of each document, as places in ``chosen`` (ascending buckets), and their values."""
+    table = np.full(1 << BUCKETS_LOG2, -1, np.int32)
     table[chosen] = np.arange(len(chosen))
-    matrices = []
-    for own in docs:
-        x = np.zeros((len(own), len(chosen)), np.float32)
-        for row, (buckets, times) in enumerate(own):
-            feature = table[buckets]
-            x[row, feature[feature >= 0]] = np.log2(1 + times[feature >= 0])
-        matrices.append(x)
-    weights, bias = _fit(*matrices, prior, steps)
-    return ToxicityModel(chosen, weights, bias)
+    for buckets, times in _document_buckets(texts):
+        feature = table[buckets]
+        yield feature[feature >= 0], np.log2(1 + times[feature >= 0]).astype(np.float32)
 
 
 def _fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int) -> tuple[np.ndarray, float]:
@@ -144,25 +141,57 @@ def held_out(doc_id) -> F.Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and unlabelled documents of a partition each bucket occurs."""
+    seen = np.zeros((2, 1 << BUCKETS_LOG2), np.int64)
+    for batch in batches:
+        for toxic, (buckets, _) in zip(batch.column(0).to_pylist(), _document_buckets(batch.column(1)), strict=True):
+            seen[int(toxic), buckets] += 1
+    found = np.flatnonzero(seen.any(0))
+    yield pa.record_batch({"bucket": pa.array(found), "toxic": pa.array(seen[1, found]), "unlabelled": pa.array(seen[0, found])})
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on the documents that aren't held out. The share of toxic documents
     comes from all usable labels; the texts are samples of at most ``POSITIVES``
-    and ``UNLABELLED`` documents, picked by a hash of the id."""
+    and ``UNLABELLED`` documents, picked by a hash of the id.
+
+    Tasks read the texts and count sequences. Only the chosen features and the
+    documents' values for them reach the driver, never a text."""
     known = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
     prior = known.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0]
-    texts = docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text")
-
-    def sample(ids: DataFrame, most: int) -> pa.Array:
-        picked = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-        found = texts.join(F.broadcast(picked), "doc_id", "left_semi").select(F.col("text").cast("string"))
-        return found.toArrow().column(0).combine_chunks()
+    texts = docs.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("text").cast("string").alias("text"))
+
+    def picked(ids: DataFrame, most: int, toxic: bool) -> DataFrame:
+        return ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("doc_id", F.lit(toxic).alias("toxic"))
+
+    ids = picked(known.where("toxic = 1"), POSITIVES, True).unionByName(picked(texts, UNLABELLED, False))
+    # the ids are few and can be sent around; the texts stay spread over tasks
+    sample = written(texts.join(F.broadcast(ids), "doc_id").repartition("doc_id").select("toxic", "text"), "toxicity-sample")
+    sizes = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    counts = sample.mapInArrow(_frequencies, "bucket long, toxic long, unlabelled long").groupBy("bucket") \
+        .agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
+    more = excess(F.col("toxic"), F.col("unlabelled"), sizes.get(True, 0), sizes.get(False, 0))
+    best = counts.select("bucket", more.alias("excess")).where(F.col("excess") > LEAST_EXCESS).orderBy(F.desc("excess"), "bucket").limit(FEATURES)
+    chosen = np.array(sorted(r["bucket"] for r in best.collect()), np.int64)
+
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [*feature_rows(batch.column(1), chosen)]
+            yield pa.record_batch({"toxic": batch.column(0), "features": pa.array([r[0] for r in rows], pa.list_(pa.int32())),
+                                   "values": pa.array([r[1] for r in rows], pa.list_(pa.float32()))})
 
-    toxic = known.where("toxic = 1")
-    return train(sample(toxic, POSITIVES), sample(texts, UNLABELLED), min(0.9, max(0.001, prior or 0.0)))
+    found = sample.mapInArrow(values, "toxic boolean, features array<int>, values array<float>").toArrow().combine_chunks()
+    toxic = found["toxic"].to_numpy()
+    matrix = np.zeros((len(toxic), len(chosen)), np.float32)
+    rows = np.repeat(np.arange(len(toxic)), pc.list_value_length(found["features"]).to_numpy())
+    matrix[rows, pc.list_flatten(found["features"]).to_numpy()] = pc.list_flatten(found["values"]).to_numpy()
+    return ToxicityModel(chosen, *_fit(matrix[toxic], matrix[~toxic], min(0.9, max(0.001, prior or 0.0)), STEPS))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row ``doc_id, score`` per row of ``docs``; only the text is looked at."""
+    """One row ``doc_id, score`` per row of ``docs``, repeated rows included; only the text is looked at.
+    No rows give no rows."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"doc_id": batch.column(0), "score": pa.array(model.score(batch.column(1)))})

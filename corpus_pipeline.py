@@ -20,17 +20,23 @@ from clickstrand.llm.toxicity import learn_toxicity, score_toxicity
 from clickstrand.sources.tables import table_path
 
 
+#: Column that the stages join on; long enough never to be one of the documents' own.
+KEY = "__key_of_the_whole_row"
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_key`` that is never null; rows that are the same in all columns share it."""
-    return docs.withColumn("row_key", F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
+    """``docs`` with a ``KEY`` that is never null; rows that are the same in all columns share it."""
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    # a hash passes over nulls, so it also needs to know where they are
+    return docs.withColumn(KEY, F.xxhash64(*columns, *[c.isNull() for c in columns]))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
     model = learn_toxicity(docs, spark.read.parquet(table_path(data_dir, "labels")))
     keyed = _keyed(docs)
-    toxic = score_toxicity(keyed, model, "row_key").where("score >= 0.5").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(toxic, "row_key", "left_anti").select(docs.columns)
+    toxic = score_toxicity(keyed, model, KEY).where("score >= 0.5").select(F.col("doc_id").alias(KEY))
+    return keyed.join(toxic, KEY, "left_anti").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,24 +50,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """One document, that with the smallest id, of each group with similar word
     shingles, and one of rows that are the same. Documents without an id come last."""
     keyed = _keyed(docs)
-    groups = ngram_groups(keyed, "row_key").select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group"))
-    members = written(groups.join(keyed.select("row_key", "doc_id"), "row_key"), "group-members")
-    first = (members.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "row_key")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("group", "first.row_key"))
-    later = members.select("row_key", "group").join(first.withColumnRenamed("row_key", "stays"), "group").where("row_key != stays").select("row_key")
-    kept = keyed.join(later, "row_key", "left_anti")
+    groups = ngram_groups(keyed, KEY).select(F.col("doc_id").alias(KEY), F.col("component_id").alias("group"))
+    members = written(groups.join(keyed.select(KEY, "doc_id"), KEY), "group-members")
+    first = (members.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", KEY)).alias("first"), F.count("*").alias("n"))
+             .where("n > 1").select("group", F.col(f"first.{KEY}").alias(KEY)))
+    later = members.select(KEY, "group").join(first.withColumnRenamed(KEY, "stays"), "group").where(F.col(KEY) != F.col("stays")).select(KEY)
+    kept = keyed.join(later, KEY, "left_anti")
     # only rows that occur several times are sent around to keep one of each
-    several = keyed.groupBy("row_key").agg(F.count("*").alias("n")).where("n > 1").select("row_key")
-    once = kept.join(several, "row_key", "left_anti")
-    return once.unionByName(kept.join(several, "row_key", "left_semi").dropDuplicates(["row_key"])).select(docs.columns)
+    several = keyed.groupBy(KEY).agg(F.count("*").alias("n")).where("n > 1").select(KEY)
+    once = kept.join(several, KEY, "left_anti")
+    return once.unionByName(kept.join(several, KEY, "left_semi").dropDuplicates([KEY])).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
     items = spark.read.parquet(table_path(data_dir, "benchmark"))
     keyed = _keyed(docs)
-    leaked = contamination(keyed, items, "row_key").where("n_hit > 0").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(leaked, "row_key", "left_anti").select(docs.columns)
+    leaked = contamination(keyed, items, KEY).where("n_hit > 0").select(F.col("doc_id").alias(KEY))
+    return keyed.join(leaked, KEY, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from clickstrand.llm.repeated_passages import remove_repeated_passages
 from clickstrand.llm.token_counts import length_histogram, truncated_total
 from clickstrand.llm.token_files import Boundaries, encode_boundaries, read_documents, write_token_blocks
 from clickstrand.llm.token_ids import tokenizer_path
-from clickstrand.llm.toxicity import train
+from clickstrand.llm.toxicity import learn_toxicity, score_toxicity
 
 WORDS = [f"w{i}" for i in range(300)]
 
@@ -213,13 +213,19 @@ def test_main_text_with_comments_longer_than_the_article():
         assert main_text(page) == want
 
 
-def test_toxicity_on_held_out_texts():
+def test_toxicity_on_held_out_texts(spark):
     """The marked word is made up for the test."""
     clean = [_text(i, 60) for i in range(400)]
     toxic = [f"{_text(1000 + i, 30)} grumblefoo {_text(2000 + i, 30)}" for i in range(200)]
-    model = train(pa.array(toxic[:100]), pa.array(clean[:300] + toxic[100:130]), 0.1)
-    assert (model.score(pa.array(toxic[130:])) >= 0.5).mean() > 0.9
-    assert (model.score(pa.array(clean[300:] + ["", None])) < 0.5).mean() > 0.9
+    docs = spark.createDataFrame([*enumerate(clean + toxic), (None, clean[0]), (900, None), (901, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i >= 400)) for i in range(600) if i % 2] + [(900, None), (None, 1)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in score_toxicity(docs, learn_toxicity(docs, labels)).collect()}
+    unseen = {i: scores[i] >= 0.5 for i in range(600) if i % 2 == 0}
+    assert np.mean([unseen[i] for i in unseen if i >= 400]) > 0.9 and np.mean([unseen[i] for i in unseen if i < 400]) < 0.1
+    assert scores[900] == scores[901] < 0.5 and scores[None] == scores[0]
+    none = docs.limit(0)
+    assert score_toxicity(none, learn_toxicity(none, labels)).isEmpty()
+    assert (learn_toxicity(docs, labels.limit(0)).score(pa.array(["a", None])) < 0.5).all()
 
 
 def test_empty_tables(spark, tmp_path):
@@ -239,3 +245,12 @@ def test_pipeline_stages_without_ids(spark, tmp_path):
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     clean = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
     assert sorted(map(str, clean)) == sorted(map(str, docs.collect()[:-1]))
+
+
+def test_pipeline_keeps_columns_of_any_name(spark):
+    """Equal values in different columns don't make rows alike, and no column is taken over."""
+    text = _text(1, 20)
+    docs = spark.createDataFrame([(1, text, "x", None), (2, None, None, "x"), (2, None, "x", None), (2, None, "x", None)],
+                                 "doc_id long, text string, row_key string, n_lines_removed string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(map(str, kept.collect())) == sorted(map(str, docs.collect()[:3]))
