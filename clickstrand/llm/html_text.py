@@ -3,9 +3,9 @@
 Every element of the page tree gets a density: its characters per tag, adjusted
 by how many of them are link text. The densities of an element's children are
 summed, and the element with the largest sum below the body holds the article.
-The smallest density on the way from the body to it is the threshold for what
-belongs to the article; parts with a lower density or a name that says "menu",
-"advert" or "comment" stay out.
+The smallest density on the way from the body to it is the threshold for what else
+around it belongs to the article. Parts whose name says "menu", "advert" or "comment"
+stay out; within the article nothing else is left out.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from clickstrand.sources.tables import table_path
 #: Elements without content.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements whose text is never part of an article.
-HIDDEN = {"script", "style", "noscript", "template", "head", "title", "nav", "header", "footer", "aside", "form", "button",
+HIDDEN = {"script", "style", "noscript", "template", "head", "title", "nav", "footer", "aside", "form", "button",
           "select", "textarea", "iframe", "svg", "canvas", "object", "dialog", "menu"}
 #: Elements that flow within a block; all others begin and end one.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
@@ -36,22 +36,27 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 SCOPES = {"ul", "ol", "dl", "table", "body", "article", "section", "div", "main"}
 #: Elements that can hold an article.
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "center", "figure", "details"}
+#: Headings keep their text even if their class says "header".
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Words in an element's class, id or role that mark something beside the article.
 BESIDE = re.compile(
-    r"(?:^|\s|(?<!\bhas)(?<!\bwith)(?<!\bwithout)(?<!\bno)[-_])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menus?|breadcrumbs?|header|masthead|footer|sidebar|side|aside|widgets?|"
+    r"(?:^|\s|(?<!\bhas)(?<!\bwith)(?<!\bwithout)(?<!\bno)[-_])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menus?|breadcrumbs?|masthead|footer|sidebar|side|aside|widgets?|"
     r"related|recommend\w*|comments?|disqus|replies|respond|share|sharing|social|cookies?|consent|notices?|popup|modal|overlay|newsletter|subscribe|"
     r"login|signup|search|pagination|pager|toolbar|complementary|contentinfo|alert\w*|dialog)(?:$|[-_\s])", re.IGNORECASE)
+#: The same for headers: that of the page stays out, the article's own is part of it.
+HEADER = re.compile(r"(?:^|[-_\s])header(?:$|[-_\s])", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "beside", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "children", "beside", "header", "chars", "tags", "link_chars", "link_tags", "density", "total", "prose")
 
-    def __init__(self, tag: str, parent: Element | None, beside: bool = False):
-        self.tag, self.parent, self.beside = tag, parent, beside
+    def __init__(self, tag: str, parent: Element | None, beside: bool = False, header: bool = False):
+        self.tag, self.parent, self.beside, self.header = tag, parent, beside, header
         self.children: list[Element | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
+        self.prose = False  # holds a paragraph that isn't mostly links
 
 
 class _Tree(HTMLParser):
@@ -59,15 +64,24 @@ class _Tree(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = self.at = Element("html", None)
+        self.root = Element("html", None)
+        self.open = [self.root]  # from the root to the element that is being filled
+        self.places: dict[str, list[int]] = {"html": [0]}  # of each tag's open elements
+
+    @property
+    def at(self) -> Element:
+        return self.open[-1]
 
     def _close(self, tags: set[str], scopes: set[str]) -> None:
-        node = self.at
-        while node.parent is not None and node.tag not in scopes:
-            if node.tag in tags:
-                self.at = node.parent
-                return
-            node = node.parent
+        """Close the innermost open element of ``tags`` and all within it, unless one of ``scopes`` lies in between."""
+        if self.open[-1].tag in tags and len(self.open) > 1:
+            self.places[self.open.pop().tag].pop()
+            return
+        place = max([self.places[t][-1] for t in tags if self.places.get(t)], default=0)
+        if place and place > max([self.places[t][-1] for t in scopes if self.places.get(t)], default=0):
+            for node in self.open[place:]:
+                self.places[node.tag].pop()
+            del self.open[place:]
 
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body") and self.at.tag == tag:
@@ -79,10 +93,13 @@ class _Tree(HTMLParser):
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") or (k == "style" and v and re.search(r"display\s*:\s*none", v))
                      for k, v in attrs)
-        node = Element(tag, self.at, tag in HIDDEN or hidden or (tag not in ("html", "body", "article", "main") and bool(BESIDE.search(names))))
+        named = tag not in ("html", "body", "article", "main")
+        node = Element(tag, self.at, tag in HIDDEN or hidden or (named and bool(BESIDE.search(names))),
+                       tag == "header" or (named and tag not in HEADINGS and bool(HEADER.search(names))))
         self.at.children.append(node)
         if tag not in VOID:
-            self.at = node
+            self.places.setdefault(tag, []).append(len(self.open))
+            self.open.append(node)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -118,13 +135,15 @@ def _measure(nodes: list[Element]) -> None:
         for x in node.children:
             if isinstance(x, str):
                 node.chars += len(_SPACE.sub("", x))
-            elif not x.beside:
+            elif not x.beside and not x.header:
                 node.chars += x.chars
                 node.tags += 1 + x.tags
                 node.link_chars += x.link_chars
                 node.link_tags += x.link_tags
+                node.prose |= x.prose
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.link_tags + 1
+        node.prose |= node.tag == "p" and node.link_chars * 2 < node.chars
     body = nodes[0]
     share = body.link_chars / max(1, body.chars)
     for node in reversed(nodes):
@@ -134,7 +153,7 @@ def _measure(nodes: list[Element]) -> None:
         tags, link_tags = max(1, node.tags), max(1, node.link_tags)
         base = math.log(node.chars / plain * linked + share * node.chars + math.e)
         node.density = node.chars / tags * max(0.0, math.log(max(1.0, node.chars / linked * tags / link_tags), base))
-        node.total = sum(x.density for x in node.children if isinstance(x, Element))
+        node.total = sum(x.density for x in node.children if isinstance(x, Element) and not x.header)
 
 
 def _inside_beside(nodes: list[Element]) -> set[Element]:
@@ -147,38 +166,52 @@ def _inside_beside(nodes: list[Element]) -> set[Element]:
             node = node.parent
     inside = set()
     for node in nodes[1:]:
-        if node.parent in inside or (node.parent.beside and node.parent not in around):
+        if node.header or node.parent in inside or (node.parent.beside and node.parent not in around):
             inside.add(node)
     return inside
 
 
-def _blocks(node: Element, threshold: float) -> Iterator[str | None]:
+def _blocks(article: Element, threshold: float) -> Iterator[str | None]:
     """Text of the article in page order; None where a block begins or ends."""
-    stack: list[Element | str | None] = [node]
+    whole_page = article.tag in ("html", "body")
+
+    def belongs(x: Element) -> bool:
+        mostly_links = x.link_chars * 2 > x.chars
+        if x.beside or (x.header and (whole_page or mostly_links)):
+            return False
+        return not (threshold and mostly_links and x.tag in CONTAINERS and x.density < threshold)
+
+    stack: list[Element | str | None] = [article]
     while stack:
         x = stack.pop()
         if x is None or isinstance(x, str):
             yield x
         elif x.tag == "br":
             yield " "
-        elif not x.beside and (x is node or x.tag in INLINE or x.density >= threshold or x.link_chars * 2 <= x.chars):
+        elif x is article or belongs(x):
             edge = [] if x.tag in INLINE else [None]
             stack.extend([*edge, *reversed(x.children), *edge])
 
 
-def _whole_article(node: Element) -> Element:
+def _whole_article(node: Element) -> tuple[Element, float]:
     """The article that ``node`` is a part of: the enclosing article element, or
-    else the first element around it without other parts as dense."""
+    else what holds it and the parts beside it that have paragraphs or are as dense as
+    the threshold. Also that threshold if such parts were added, otherwise 0."""
     above = node
     while above is not None and above.tag not in ("article", "main"):
         above = above.parent
     if above is not None:
-        return above
-    while node.tag != "body" and node.parent is not None and any(
-            x is not node and isinstance(x, Element) and x.tag in CONTAINERS and not x.beside and x.density >= node.density
-            for x in node.parent.children):
-        node = node.parent
-    return node
+        return above, 0.0
+    threshold, above = node.density, node
+    while above.parent is not None and above.tag != "body":
+        above = above.parent
+        threshold = min(threshold, above.density)
+    whole = node
+    while whole.tag != "body" and whole.parent is not None and any(
+            x is not whole and isinstance(x, Element) and x.tag in CONTAINERS and not x.beside and not x.header
+            and (x.prose or (x.density >= threshold and x.link_chars * 2 < x.chars)) for x in whole.parent.children):
+        whole = whole.parent
+    return whole, threshold if whole is not node or whole.tag == "body" else 0.0
 
 
 def main_text(html: str | None) -> str:
@@ -201,13 +234,8 @@ def main_text(html: str | None) -> str:
         best = max(containers, key=lambda x: x.total)
     if not best.total:
         best = tree.root
-    best = _whole_article(best)
-    threshold, node = best.density, best
-    while node.parent is not None and node.tag != "body":
-        node = node.parent
-        threshold = min(threshold, node.density)
     blocks, part = [], []
-    for x in [*_blocks(best, threshold), None]:
+    for x in [*_blocks(*_whole_article(best)), None]:
         if x is not None:
             part.append(x)
         elif part:
@@ -217,8 +245,9 @@ def main_text(html: str | None) -> str:
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
-    """``pages`` with ``html_col`` replaced by the page's main text in ``text_col``;
-    other columns and the number of rows stay as they are."""
+    """``pages`` with ``html_col`` replaced by the page's main text in ``text_col``, which takes
+    the place of an older column of that name. Other columns and the number of rows
+    stay as they are, repeated rows and empty tables included."""
     kept = [c for c in pages.columns if c not in (html_col, text_col)]
     rows = pages.select(*[F.col(f"`{c}`") for c in kept], F.col(html_col).cast("string").alias(text_col))
 

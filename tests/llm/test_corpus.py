@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -213,6 +214,31 @@ def test_main_text_with_comments_longer_than_the_article():
         assert main_text(page) == want
 
 
+STORY = "<p>It rained all day in the valley, and the river rose by a metre.</p>"
+RAIN = "It rained all day in the valley, and the river rose by a metre."
+
+
+@pytest.mark.parametrize("page, want", [
+    (f'<article><header><h1>Rain</h1></header>{STORY}</article>', f"Rain\n\n{RAIN}"),
+    (f'<article><div class="entry-header"><h1>Rain</h1></div>{STORY}</article>', f"Rain\n\n{RAIN}"),
+    (f'<div class="post"><div class="entry-header"><h1>Rain</h1></div>{STORY}{STORY}</div>', f"Rain\n\n{RAIN}\n\n{RAIN}"),
+    (f'<article>{STORY}<h2 class="section-header">Later</h2>{STORY}</article>', f"{RAIN}\n\nLater\n\n{RAIN}"),
+    (f'<article>{STORY}<p><a href="/x">The river today</a></p><ul><li><a href="/y">Its bridges</a></li></ul></article>', f"{RAIN}\n\nThe river today\n\nIts bridges"),
+    (f'<div><div>{STORY * 4}</div><div><p>It went on for a week.</p><p>Then the sun came out.</p></div></div>', "\n\n".join([RAIN] * 4 + ["It went on for a week.", "Then the sun came out."])),
+])
+def test_nothing_of_an_article_is_dropped(page, want):
+    around = ('<header><h1><a href="/">The Daily</a></h1></header><div class="page-header">News of the day</div><nav><a href="/a">All</a></nav>', "<footer>(c)</footer>")
+    assert main_text(f"<html><body>{around[0]}{page}{around[1]}</body></html>") == want
+
+
+def test_long_broken_pages_take_no_longer_than_others():
+    """Made-up pages of a megabyte whose tags were never closed."""
+    for page in ("<b><div>" + "<font>" * 80_000 + "x</b>" * 80_000, "<p>" + "<i>a" * 150_000 + "</p></li>" * 50_000):
+        began = time.perf_counter()
+        assert main_text(f"<body>{page}</body>")
+        assert time.perf_counter() - began < 10
+
+
 def test_toxicity_on_held_out_texts(spark):
     """The marked word is made up for the test."""
     clean = [_text(i, 60) for i in range(400)]
