@@ -5,8 +5,13 @@ stored as flat neighbour arrays; every query is searched in every shard, in
 blocks, and the shards' results are merged. All graph work is batched numpy:
 many nodes or queries walk the graph at the same time.
 
-Nearness is the inner product. One more coordinate makes all stored vectors
-equally long, so that the largest inner product is also the nearest point.
+A search begins at the nearest points of the top layer, which is compared as a
+whole, and of every part of the graph that no link leads to, so that separate
+clusters are all found.
+
+Nearness is the inner product. One more coordinate makes the vectors of a shard
+equally long, so that the largest inner product is also the nearest point. Vectors
+of very different length are in different shards, where it can't drown them.
 """
 
 from __future__ import annotations
@@ -21,36 +26,42 @@ from pyspark.sql import functions as F
 from clickstrand.session import fresh_dir
 from clickstrand.sources.tables import table_path
 
-#: Most vectors of a shard, on average.
-SHARD_ROWS = 8192
+#: Most vectors of a shard, on average, and queries that are searched in it at once.
+SHARD_ROWS, BLOCK_QUERIES = 1 << 14, 1 << 9
+#: Most points of the top layer, and points from which a search begins.
+TOP, BEGIN = 2048, 12
 #: Links of a node (twice as many on the lowest layer), and nodes kept in view
 #: while linking and while searching.
-LINKS, LINK_VIEW, SEARCH_VIEW = 16, 64, 160
-#: Nodes that are looked at from one query in one step.
-_WIDE = 4
+LINKS, LINK_VIEW, SEARCH_VIEW = 16, 64, 480
 _BATCH = 256
 
 
 @dataclass
 class Graph:
-    """Layer ``i`` links the first ``len(layers[i])`` points; missing links are -1."""
+    """Layer ``i`` links the first ``len(layers[i])`` points; missing links are -1.
+
+    ``entries`` are the points that a search begins at: the top layer, and one point of
+    each part of the lowest layer that isn't linked to it."""
 
     points: np.ndarray
-    layers: list[np.ndarray]  # lowest first
+    layers: list[np.ndarray]  # lowest first; the top layer, which needs no links, left out
+    entries: np.ndarray
 
     def search(self, queries: np.ndarray, view: int, layer: int = 0, size: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The nearest ``view`` points of each query on ``layer``, nearest first:
         their numbers (-1: none) and inner products. Only the first ``size``
         points are walked."""
-        at = np.zeros((len(queries), 1), np.int64)
+        near = queries @ self.points[self.entries].T
+        begin = min(BEGIN, len(self.entries))
+        at = self.entries[np.argpartition(-near, begin - 1, axis=1)[:, :begin]]
         for upper in range(len(self.layers) - 1, layer, -1):
-            at = self._walk(queries, at, self.layers[upper], 8, len(self.layers[upper]))[0]
-            at = at[:, :4]
+            linked = np.where(at < len(self.layers[upper]), at, -1)
+            at = np.concatenate([at, self._walk(queries, linked, self.layers[upper], 2 * BEGIN, len(self.layers[upper]))[0][:, :BEGIN]], axis=1)
         links = self.layers[layer]
         return self._walk(queries, at, links, view, size or len(links))
 
     def _walk(self, queries, start, links, view, size):
-        rows = np.arange(len(queries))
+        rows, wide = np.arange(len(queries)), max(4, view // 40)  # nodes that a query follows at once
         seen = np.zeros((len(queries), size + 1), bool)  # the last place stands for missing links
         seen[:, size] = True
         ids = np.full((len(queries), view), size, np.int64)
@@ -59,7 +70,7 @@ class Graph:
         ids, near, done = self._merge(queries, rows, start, seen, ids, near, done, size)
         while len(rows := np.flatnonzero(~done.all(axis=1))):
             open_near = np.where(done[rows], -np.inf, near[rows])
-            pick = np.argpartition(-open_near, min(_WIDE, view - 1), axis=1)[:, :_WIDE]
+            pick = np.argpartition(-open_near, min(wide, view - 1), axis=1)[:, :wide]
             own = rows[:, None]
             from_ids = np.where(done[own, pick], size, ids[own, pick])
             done[own, pick] = True
@@ -124,16 +135,32 @@ def _link_back(points: np.ndarray, links: np.ndarray, first: int, last: int) ->
         links[nodes[part]] = _choose(points, found, np.where(found >= 0, near, -np.inf), most)
 
 
+def _parts(links: np.ndarray) -> np.ndarray:
+    """The smallest point of the linked part that each point belongs to."""
+    part = np.arange(len(links))
+    source, target = np.repeat(part, links.shape[1]), links.ravel()
+    source, target = source[target >= 0], target[target >= 0]
+    while True:
+        least = np.minimum(part[source], part[target])
+        after = part.copy()
+        np.minimum.at(after, part[source], least)
+        np.minimum.at(after, part[target], least)
+        after = after[after]
+        if (after == part).all():
+            return part
+        part = after
+
+
 def build_graph(points: np.ndarray) -> Graph:
     """Link equally long ``points``. Every sixteenth point is also on the next layer."""
     sizes = [len(points)]
-    while sizes[-1] > 2 * _BATCH:
-        sizes.append(sizes[-1] // LINKS)
-    graph = Graph(points, [np.full((size, LINKS * (2 if i == 0 else 1)), -1, np.int64) for i, size in enumerate(sizes)])
-    for layer in range(len(sizes) - 1, -1, -1):
+    while sizes[-1] > TOP or len(sizes) == 1:
+        sizes.append(-(-sizes[-1] // LINKS))
+    graph = Graph(points, [np.full((size, LINKS * (2 if i == 0 else 1)), -1, np.int64) for i, size in enumerate(sizes[:-1])], np.arange(sizes[-1]))
+    for layer in range(len(sizes) - 2, -1, -1):
         links = graph.layers[layer]
         most = links.shape[1]
-        known = min(sizes[layer], max(2 * _BATCH, sizes[layer + 1] if layer + 1 < len(sizes) else 0))
+        known = min(sizes[layer], max(2 * _BATCH, sizes[layer + 1]))
         for part in np.array_split(np.arange(known), known // _BATCH + 1):
             near = points[part] @ points[:known].T
             near[np.arange(len(part)), part] = -np.inf
@@ -151,6 +178,8 @@ def build_graph(points: np.ndarray) -> Graph:
             links[known:last] = _choose(points, found, near, most)
             _link_back(points, links, known, last)
             known = last
+    part = _parts(graph.layers[0])
+    graph.entries = np.union1d(graph.entries, np.setdiff1d(part, part[graph.entries]))
     return graph
 
 
@@ -161,20 +190,26 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & F.exists("vector", lambda x: x != 0) & ~F.exists("vector", bad))
 
 
-INDEX = "dim int, shard int, ids binary, groups binary, vectors binary, links binary, sizes array<int>"
+#: Vectors of about the same length, within a factor of two, are in the same shards.
+SHARD = ["dim", "band", "shard"]
+INDEX = "dim int, band int, shard int, ids binary, groups binary, vectors binary, links binary, sizes array<int>, entries binary"
 
 
-def build_index(vectors: DataFrame, path: str, most: int, id_col: str = "vec_id", vector_col: str = "embedding") -> int:
-    """Write one graph per shard to the new folder ``path``; return the number of shards.
+def build_index(vectors: DataFrame, path: str, most: int, id_col: str = "vec_id", vector_col: str = "embedding") -> None:
+    """Write one graph per shard to the new folder ``path``.
 
     Equal vectors are one point of the graph. Of their ids a shard keeps the
-    smallest ``most``: in an answer of fewer ids the others can't appear.
+    smallest ``most``: in an answer of fewer ids the others can't appear. Of several
+    rows with the same id one is kept. No usable vectors give an empty index.
     """
-    rows = _usable(vectors, id_col, vector_col)
-    shards = max(1, -(-rows.count() // SHARD_ROWS))
+    squares = F.aggregate("vector", F.lit(0.0), lambda sum_, x: sum_ + x.cast("double") * x)
+    rows = _usable(vectors, id_col, vector_col).select("*", F.size("vector").alias("dim"), F.round(F.log2(squares) / 2).cast("int").alias("band"))
+    # one row for each number of components and length
+    kinds = rows.groupBy("dim", "band").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
+    dealt = rows.join(kinds, ["dim", "band"]).select("dim", "band", F.pmod(F.xxhash64("vec_id"), F.col("shards")).cast("int").alias("shard"), "vec_id", "vector")
 
     def build(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
-        own = own.drop_duplicates("vec_id").sort_values("vec_id", kind="stable")
+        own = own.sort_values("vec_id", kind="stable").drop_duplicates("vec_id")
         matrix = np.stack(own["vector"].to_numpy()).astype(np.float32) + 0.0  # no negative zeros
         distinct, group = np.unique(matrix, axis=0, return_inverse=True)
         mixed = np.random.default_rng(0).permutation(len(distinct))
@@ -184,13 +219,11 @@ def build_index(vectors: DataFrame, path: str, most: int, id_col: str = "vec_id"
         squares = (distinct.astype(np.float64)**2).sum(axis=1)
         graph = build_graph(np.column_stack([distinct, np.sqrt(np.maximum(0, squares.max() - squares))]).astype(np.float32))
         return pd.DataFrame([{
-            "dim": key[0], "shard": key[1], "ids": ids.astype("<i8").tobytes(), "groups": group.astype("<i4").tobytes(),
+            **dict(zip(SHARD, key, strict=True)), "ids": ids.astype("<i8").tobytes(), "groups": group.astype("<i4").tobytes(),
             "vectors": graph.points.astype("<f4").tobytes(), "links": b"".join(x.astype("<i4").tobytes() for x in graph.layers),
-            "sizes": [len(x) for x in graph.layers]}])
+            "sizes": [len(x) for x in graph.layers], "entries": graph.entries.astype("<i4").tobytes()}])
 
-    (rows.withColumn("dim", F.size("vector")).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
-     .groupBy("dim", "shard").applyInPandas(build, INDEX).write.parquet(path))
-    return shards
+    dealt.groupBy(*SHARD).applyInPandas(build, INDEX).write.parquet(path)
 
 
 def _read_graph(row: pd.Series) -> Graph:
@@ -200,23 +233,25 @@ def _read_graph(row: pd.Series) -> Graph:
         width = LINKS * (2 if i == 0 else 1)
         layers.append(flat[used:used + size * width].reshape(size, width))
         used += size * width
-    return Graph(points, layers)
+    return Graph(points, layers, np.frombuffer(row["entries"], "<i4").astype(np.int64))
 
 
-def nearest(queries: DataFrame, index_path: str, shards: int, most: int = 20,
+def nearest(queries: DataFrame, index_path: str, most: int = 20,
             id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``most`` nearest found for each query, its own id left out: ``query_id,
     rank, vec_id, score``, ties to the smaller id.
 
     Vectors that are null, zero or hold null or non-finite numbers take no part,
-    and only vectors of the same length are compared.
+    and only vectors of the same length are compared. An id that occurs several
+    times among the queries is searched once. No queries give no rows.
     """
-    spark = queries.sparkSession
+    index = queries.sparkSession.read.schema(INDEX).parquet(index_path)
     wanted = _usable(queries, id_col, vector_col).dropDuplicates(["vec_id"]).withColumn("dim", F.size("vector"))
-    blocks = (wanted.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(-(-shards // 16))))
-              .groupBy("dim", "block").agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))  # about 6,500 at most
-              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
-    pairs = blocks.join(spark.read.parquet(index_path), ["dim", "shard"])
+    n_blocks = -(-wanted.count() // BLOCK_QUERIES) or 1
+    blocks = (wanted.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(n_blocks)))
+              .groupBy("dim", "block").agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries")))
+    # every block meets every shard; the rows are spread again, as a graph may serve many blocks
+    pairs = blocks.join(index.select(*SHARD), "dim").repartition("block", *SHARD).join(index, SHARD)
 
     def search(frames):
         for frame in frames:
@@ -233,7 +268,7 @@ def nearest(queries: DataFrame, index_path: str, shards: int, most: int = 20,
                     exact = np.matmul(graph.points[np.maximum(found, 0), :-1].astype(np.float64), own.astype(np.float64)[:, :, None])[:, :, 0]
                     yield _ranked(names[at:at + _BATCH], found, exact, ids[order], starts, most)
 
-    found = pairs.select("dim", "ids", "groups", "vectors", "links", "sizes", "queries").mapInPandas(
+    found = pairs.select("dim", "ids", "groups", "vectors", "links", "sizes", "entries", "queries").mapInPandas(
         search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).select("query_id", "rank", "vec_id", "score")
@@ -255,5 +290,5 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of every ``embeddings`` row whose id is divisible by 20, among all others."""
     vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
     path = f"{fresh_dir(spark, 'vector-index')}/graphs"
-    shards = build_index(vectors, path, 21)
-    return nearest(vectors.where(F.col("vec_id") % 20 == 0), path, shards, 20)
+    build_index(vectors, path, 21)
+    return nearest(vectors.where(F.col("vec_id") % 20 == 0), path, 20)

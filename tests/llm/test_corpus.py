@@ -177,16 +177,43 @@ def test_length_histogram(docs):
     assert truncated_total(histogram, 100).first() == (sum(n > 100 for n in lengths), sum(min(n, 100) for n in lengths))
 
 
-def test_nearest_neighbours(spark, tmp_path):
-    vectors = np.random.default_rng(0).normal(size=(700, 16)).astype(np.float32)
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16)]
+def _vectors(kind):
+    draw = np.random.default_rng(0)
+    if kind == "clustered":
+        return draw.normal(size=(12, 16))[draw.integers(0, 12, 3000)] * 3 + draw.normal(size=(3000, 16)) * 0.05
+    spread = draw.normal(size=(3000, 32))
+    if kind == "uneven":
+        spread[::500] *= 10_000
+        spread[1::3] *= 0.01
+    return spread
+
+
+@pytest.mark.parametrize("kind", ["clustered", "random", "uneven"])
+def test_nearest_neighbours(spark, tmp_path, kind):
+    vectors = _vectors(kind).astype(np.float32)
+    vectors[7], vectors[8], vectors[9] = vectors[20], vectors[20], vectors[20]  # ties
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [
+        (3000, None), (3020, [0.0] * 16), (3040, [float("nan")] * 16), (3060, [float("inf"), None]), (3080, []), (None, [1.0] * 16), (40, vectors[40].tolist())]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    shards = build_index(table, str(tmp_path / "graphs"), 11)
-    got = nearest(table.where("vec_id % 20 = 0"), str(tmp_path / "graphs"), shards, 10).toPandas()
+    build_index(table, str(tmp_path / "graphs"), 11)
+    got = nearest(table.where("vec_id % 20 = 0"), str(tmp_path / "graphs"), 10).toPandas().sort_values(["query_id", "rank"])
     products = vectors.astype(float) @ vectors.astype(float).T
     np.fill_diagonal(products, -np.inf)
-    true = {i: set(np.argsort(-products[i])[:10]) for i in range(0, 700, 20)}
-    assert sum(len(true[i] & set(own.vec_id)) for i, own in got.groupby("query_id")) >= 0.9 * 350
+    assert got["rank"].tolist() == [*range(1, 11)] * 150 and set(got.query_id) == set(range(0, 3000, 20))
+    assert np.allclose(got.score, products[got.query_id, got.vec_id], rtol=1e-12)
+    found = 0
+    for i, own in got.groupby("query_id"):
+        assert [*zip(-own.score, own.vec_id)] == sorted(zip(-own.score, own.vec_id))
+        found += len(set(np.lexsort((np.arange(3000), -products[i]))[:10]) & set(own.vec_id))
+    assert found >= 0.95 * 1500
+
+
+def test_nearest_neighbours_of_few_or_no_vectors(spark, tmp_path):
+    for n in (0, 1, 3):
+        table = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(n)], "vec_id long, embedding array<float>")
+        build_index(table, str(tmp_path / str(n)), 3)
+        got = nearest(table, str(tmp_path / str(n)), 2).collect()
+        assert sorted((r.query_id, r["rank"], r.vec_id) for r in got) == ([(0, 1, 1), (0, 2, 2), (1, 1, 2), (1, 2, 0), (2, 1, 1), (2, 2, 0)] if n == 3 else [])
 
 
 def test_main_text_with_unknown_marked_sections():
