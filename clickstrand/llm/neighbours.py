@@ -28,6 +28,8 @@ from clickstrand.sources.tables import table_path
 
 #: Most vectors of a shard, on average, and queries that are searched in it at once.
 SHARD_ROWS, BLOCK_QUERIES = 1 << 14, 1 << 9
+#: Blocks of queries that one task searches in a shard.
+TASK_BLOCKS = 16
 #: Most points of the top layer, and points from which a search begins.
 TOP, BEGIN = 2048, 12
 #: Links of a node (twice as many on the lowest layer), and nodes kept in view
@@ -223,7 +225,9 @@ def build_index(vectors: DataFrame, path: str, most: int, id_col: str = "vec_id"
             "vectors": graph.points.astype("<f4").tobytes(), "links": b"".join(x.astype("<i4").tobytes() for x in graph.layers),
             "sizes": [len(x) for x in graph.layers], "entries": graph.entries.astype("<i4").tobytes()}])
 
-    dealt.groupBy(*SHARD).applyInPandas(build, INDEX).write.parquet(path)
+    # building takes long for few bytes, so every shard gets a task of its own
+    n_shards = kinds.agg(F.sum("shards")).first()[0] or 1
+    dealt.repartition(n_shards, *SHARD).groupBy(*SHARD).applyInPandas(build, INDEX).write.parquet(path)
 
 
 def _read_graph(row: pd.Series) -> Graph:
@@ -245,31 +249,37 @@ def nearest(queries: DataFrame, index_path: str, most: int = 20,
     and only vectors of the same length are compared. An id that occurs several
     times among the queries is searched once. No queries give no rows.
     """
-    index = queries.sparkSession.read.schema(INDEX).parquet(index_path)
+    index, shapes = (queries.sparkSession.read.schema(INDEX).parquet(index_path) for _ in range(2))
     wanted = _usable(queries, id_col, vector_col).dropDuplicates(["vec_id"]).withColumn("dim", F.size("vector"))
     n_blocks = -(-wanted.count() // BLOCK_QUERIES) or 1
     blocks = (wanted.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(n_blocks)))
               .groupBy("dim", "block").agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries")))
-    # every block meets every shard; the rows are spread again, as a graph may serve many blocks
-    pairs = blocks.join(index.select(*SHARD), "dim").repartition("block", *SHARD).join(index, SHARD)
-
-    def search(frames):
-        for frame in frames:
-            for _, row in frame.iterrows():
-                graph, ids = _read_graph(row), np.frombuffer(row["ids"], "<i8")
-                groups = np.frombuffer(row["groups"], "<i4")
-                order = np.argsort(groups, kind="stable")  # ids of a point, ascending
-                starts = np.searchsorted(groups[order], np.arange(len(graph.points) + 1))
-                names = np.array([q["vec_id"] for q in row["queries"]], np.int64)
-                vectors = np.array([q["vector"] for q in row["queries"]], np.float32)
+    # every block meets every shard of its kind; a graph goes to as many tasks as the number of blocks needs
+    kinds = shapes.groupBy("dim", "band").agg(F.max("shard").alias("last"))  # a few rows
+    parts = -(-n_blocks // TASK_BLOCKS)
+    asked = blocks.join(F.broadcast(kinds), "dim").select(
+        "dim", "band", F.explode(F.sequence(F.lit(0), "last")).alias("shard"), F.pmod("block", F.lit(parts)).cast("int").alias("part"), "queries")
+    graphs = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+
+    def search(graph_rows: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
+        answers = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+        for _, row in graph_rows.iterrows():  # one, or none if the shard has no vectors
+            graph, ids = _read_graph(row), np.frombuffer(row["ids"], "<i8")
+            groups = np.frombuffer(row["groups"], "<i4")
+            order = np.argsort(groups, kind="stable")  # ids of a point, ascending
+            starts = np.searchsorted(groups[order], np.arange(len(graph.points) + 1))
+            for queries in blocks["queries"]:
+                names = np.array([q["vec_id"] for q in queries], np.int64)
+                vectors = np.array([q["vector"] for q in queries], np.float32)
                 for at in range(0, len(names), _BATCH):
                     own = vectors[at:at + _BATCH]
                     found, _ = graph.search(np.pad(own, ((0, 0), (0, 1))), SEARCH_VIEW)
                     exact = np.matmul(graph.points[np.maximum(found, 0), :-1].astype(np.float64), own.astype(np.float64)[:, :, None])[:, :, 0]
-                    yield _ranked(names[at:at + _BATCH], found, exact, ids[order], starts, most)
+                    answers.append(_ranked(names[at:at + _BATCH], found, exact, ids[order], starts, most))
+        return pd.concat(answers)
 
-    found = pairs.select("dim", "ids", "groups", "vectors", "links", "sizes", "entries", "queries").mapInPandas(
-        search, "query_id long, vec_id long, score double")
+    key = [*SHARD, "part"]
+    found = graphs.groupBy(*key).cogroup(asked.groupBy(*key)).applyInPandas(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).select("query_id", "rank", "vec_id", "score")
 
