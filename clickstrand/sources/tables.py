@@ -9,32 +9,8 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-#: Columns that identify a row of each input table (arrival order or queue
-#: position); hashing them spreads rows evenly and deterministically.
-ROW_KEYS = {"trade_feed": ["trade_id"], "topic_records": ["topic", "partition", "offset"]}
-DEFAULT_ROW_KEYS = ["seq"]
-
-
-def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has task
-    slots over all of them.
-
-    A Parquet file is split by row group, so a small table written as one row
-    group is scanned - and parsed - by a single task.  A hash exchange on the
-    row's identifying columns then lets parsing use every core (a round-robin
-    exchange would first sort every row to stay deterministic on retry).
-    Large inputs already come in at least as many splits as slots and are left
-    untouched, so they pay no extra shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    keys = [k for k in (keys or []) if k in df.columns]
-    return df.repartition(slots, *keys) if keys else df.repartition(slots)
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_input: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table; later ``select``/``filter`` calls prune columns and
-    push predicates into the Parquet scan."""
-    df = spark.read.parquet(table_path(data_dir, name))
-    return spread(df, ROW_KEYS.get(name, DEFAULT_ROW_KEYS)) if spread_input else df
+    push predicates into the Parquet scan. A task reads whole row groups, so
+    tables should be written in row groups of about the size of a split."""
+    return spark.read.parquet(table_path(data_dir, name))
