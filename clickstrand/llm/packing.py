@@ -76,7 +76,8 @@ class BestFit:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: int = 1,
-                   open_sequences: int = OPEN_SEQUENCES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   open_sequences: int = OPEN_SEQUENCES, id_col: str = "doc_id", text_col: str = "text",
+                   special_tokens: bool = True) -> DataFrame:
     """Pack whole texts, each followed by ``end_id``, into sequences of at most
     ``length`` ids. Only longer documents are cut; all their pieces but the last
     fill a sequence.
@@ -85,6 +86,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 4096, end_id:
     ``length, sequence_id, offset`` (its place there, without gaps) and ``ids``
     (little-endian unsigned 32-bit). Null and empty texts are one ``end_id``;
     repeated rows are packed as often as they come; an empty table gives no rows.
+    Without ``special_tokens``, a special token's string inside a text is ordinary text.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -106,7 +108,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 4096, end_id:
         for batch in batches:
             docs_ids = batch.column(0).to_pylist()
             for first, last, data, offsets in text_slices(batch.column(1)):
-                ids, before = encoder(tokenizer).encode(data, offsets)
+                ids, before = encoder(tokenizer, special_tokens).encode(data, offsets)
                 done = []
                 for i in range(last - first):
                     own = np.append(ids[before[i]:before[i + 1]], np.uint32(end_id))

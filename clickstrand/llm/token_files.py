@@ -71,12 +71,13 @@ def _id_bytes(tokenizer: str, end_id: int) -> int:
 
 
 def write_token_blocks(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2,
-                       id_col: str = "doc_id", text_col: str = "text") -> None:
+                       id_col: str = "doc_id", text_col: str = "text", special_tokens: bool = True) -> None:
     """Write the ids of every whole text, each followed by ``end_id``, to the new
     folder ``path`` in ascending order of ``id_col``.
 
     Null and empty texts hold only ``end_id``. Rows without an id come first,
     and repeated rows are kept. An empty table gives a folder without blocks.
+    Without ``special_tokens``, a special token's string inside a text is ordinary text.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, number = TaskContext.get().partitionId(), 0
@@ -99,7 +100,7 @@ def write_token_blocks(docs: DataFrame, tokenizer: str, path: str, end_id: int =
         for batch in batches:
             names = batch.column(0).to_pylist()
             for first, last, data, offsets in text_slices(batch.column(1)):
-                ids, before = encoder(tokenizer).encode(data, offsets)
+                ids, before = encoder(tokenizer, special_tokens).encode(data, offsets)
                 for i in range(last - first):
                     own = np.append(ids[before[i]:before[i + 1]], np.uint32(end_id))
                     keys.append(names[first + i])

@@ -59,13 +59,13 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class TokenEncoder:
-    """Encodes text batches with one vocabulary file. Strings of special tokens
-    inside a text are ordinary text."""
+    """Encodes text batches with one vocabulary file. A special token's string inside a
+    text gives that token, or without ``special_tokens`` ordinary text."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_tokens: bool = True):
         self._bulk = Tokenizer.from_file(path)
         self._single = Tokenizer.from_file(path)
-        self._single.encode_special_tokens = True
+        self._single.encode_special_tokens = not special_tokens
         self.size = self._bulk.get_vocab_size()
         self._separator = self._bulk.token_to_id(_SEPARATOR)
         #: Case and white space don't matter to this vocabulary.
@@ -132,7 +132,7 @@ class TokenEncoder:
 
     def _look_up(self, data, offsets):
         starts = piece_starts(data, offsets)
-        if self._lower:
+        if self._lower and b"<|" not in data.tobytes():  # special tokens are written in one case
             data = LOWER[data]
         ends = np.append(starts[1:], len(data))
         hashes = span_hashes(data, starts + self._lower * (data[starts] == ord(" ")), ends) if len(data) else starts
@@ -152,6 +152,6 @@ class TokenEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TokenEncoder:
+def encoder(path: str, special_tokens: bool = True) -> TokenEncoder:
     """The encoder of this worker process for a vocabulary file."""
-    return TokenEncoder(path)
+    return TokenEncoder(path, special_tokens)

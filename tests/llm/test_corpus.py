@@ -20,7 +20,7 @@ from clickstrand.llm.packing import pack_documents
 from clickstrand.llm.repeated_passages import remove_repeated_passages
 from clickstrand.llm.token_counts import length_histogram, truncated_total
 from clickstrand.llm.token_files import Boundaries, encode_boundaries, read_documents, write_token_blocks
-from clickstrand.llm.token_ids import tokenizer_path
+from clickstrand.llm.token_ids import TokenEncoder, tokenizer_path
 from clickstrand.llm.toxicity import learn_toxicity, score_toxicity
 
 WORDS = [f"w{i}" for i in range(300)]
@@ -163,6 +163,20 @@ def test_token_files_round_trip(docs, tmp_path):
     assert got == {r.doc_id: [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 2] for r in docs.collect()}
 
 
+@pytest.mark.parametrize("special_tokens", [True, False])
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_special_tokens_in_texts(name, special_tokens):
+    """Texts made up for the test, with strings that mean a special token in one spelling only."""
+    texts = ["A word<|endoftext|> And more.", "<|endoftext|><|endoftext|>", "No <|ENDOFTEXT|> here, Sir", "<| endoftext |> <|", "PLAIN Text, twice. Text", "", "x <|startoftext|>Y<|endoftext|>"]
+    whole = Tokenizer.from_file(tokenizer_path(name))
+    whole.encode_special_tokens = not special_tokens
+    own = TokenEncoder(tokenizer_path(name), special_tokens)
+    for group in (texts, texts[4:5], texts[::-1]):
+        data = [t.encode() for t in group]
+        ids, before = own.encode(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+        assert [ids[a:b].tolist() for a, b in zip(before, before[1:])] == [whole.encode(t, add_special_tokens=False).ids for t in group]
+
+
 def test_boundaries_select():
     starts = np.concatenate([[0], np.cumsum(np.random.default_rng(0).integers(1, 900, 1000))])
     code = Boundaries(**encode_boundaries(starts))
