@@ -1,11 +1,14 @@
 """Removal of lines that repeat, or nearly repeat, an earlier line.
 
 Lines are compared by their words: lower-case runs of letters and digits. Each
-gets a SimHash of its words. Lines whose hashes differ in at most three of 60
-bits agree in two of five blocks, so they are joined on pairs of blocks. Edits
+gets a SimHash of its words. Lines whose hashes differ in at most one of 60
+bits agree in two of three blocks, so they are joined on pairs of blocks. Edits
 move more bits than that in most lines, but they leave parts of a line whole, so
 lines are joined on equal parts too. All that meet are verified by the edit
-distance of their word sequences. Of each connected group the first line stays. Everything is DataFrame functions; no Python runs on the
+distance of their word sequences. Of each connected group the first line stays.
+
+Texts are split into words once. After that every distinct line is a row of
+small word numbers. Everything is DataFrame functions; no Python runs on the
 executors.
 """
 
@@ -14,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickstrand.llm.components import connected_components, links_between_groups, written
@@ -31,8 +34,13 @@ RUN_WORDS = 3
 #: Runs by which a line is found, those of the smallest hashes. Where every fifth word
 #: is replaced, a quarter of all runs are common, and one of these is in 99 of 100 pairs.
 RUNS = 16
-#: Number and width of the blocks of a hash.
-BLOCKS, BLOCK_BITS = 5, 12
+#: Number and width of the blocks of a hash. Two blocks make a place; with fewer bits,
+#: lines of a large table would share most places by chance.
+BLOCKS, BLOCK_BITS = 3, 20
+#: Bits of a part's hash that name its place; a chance meeting costs a comparison only.
+PART_BITS = 48
+#: Words are numbered by hash. Two words share a number once in so many times.
+WORD_NUMBERS = 20_000
 #: Words vote on the 60 bits of a hash in counters that share numbers: runs of 63
 #: words in ten counters of six bits, and these in two of thirty.
 _RUN, _NARROW, _WIDE = 63, 6, 30
@@ -60,78 +68,82 @@ def _majority(votes: list[F.Column], words: F.Column) -> F.Column:
     return bits[0]
 
 
+def _sum(rows: F.Column, term: Callable[[F.Column], F.Column]) -> F.Column:
+    return F.aggregate(rows, F.lit(0).cast("long"), lambda total, row: total + term(row))
+
+
+def _simhash(hashes: F.Column) -> F.Column:
+    """The 60 bits that more than half of ``hashes`` have."""
+    def narrow(run: F.Column, i: int) -> F.Column:
+        return _sum(run, lambda h: F.shiftrightunsigned(h, i).bitwiseAND(F.lit(_TEN)))
+
+    def wide(runs: F.Column, i: int, shift: int) -> F.Column:
+        return _sum(runs, lambda v: F.shiftrightunsigned(v[i], shift).bitwiseAND(F.lit(_TWO * _RUN)))
+
+    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(hashes) - 1) / _RUN).cast("int")), lambda at: _let(
+        F.slice(hashes, at * _RUN + 1, _RUN), lambda run: F.array(*[narrow(run, i) for i in range(_NARROW)])))
+    return _let(runs, lambda v: _majority([wide(v, i, shift) for shift in range(0, _WIDE, _NARROW) for i in range(_NARROW)], F.size(hashes).cast("long")))
+
+
 def fingerprints(texts: DataFrame) -> DataFrame:
-    """``row_key, doc_id, line_no, line_key, n_words, fingerprint`` for every line
-    of ``texts`` (``row_key, doc_id, text``) that has a word."""
+    """``row_key, doc_id, line_no, line_key, n_words, fingerprint, words`` for every line of
+    ``texts`` (``row_key, doc_id, text``) that has a word. ``words`` are numbers below ``WORD_NUMBERS``."""
     lines = texts.select("row_key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashed = lines.select("row_key", "doc_id", "line_no", _let(line_words(F.col("line")), lambda words: F.struct(
-        F.xxhash64(words).alias("line_key"), F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))).alias("of"))
-    line = ["row_key", "doc_id", "line_no", "line_key"]
-    # the plain posexplode would make Spark split each line thrice, to test for words beforehand
-    words = hashed.select("row_key", "doc_id", "line_no", "of.*").select(*line, F.posexplode_outer("hashes").alias("at", "h")).where("h IS NOT NULL")
-    runs = words.groupBy(*line, F.floor(F.col("at") / _RUN).alias("run")).agg(F.count("*").alias("n"), *[
-        F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(_TEN))).alias(f"v{i}") for i in range(_NARROW)])
-    votes = [F.sum(F.shiftrightunsigned(f"v{i}", shift).bitwiseAND(F.lit(_TWO * _RUN))).alias(f"w{shift + i}")
-             for shift in range(0, _WIDE, _NARROW) for i in range(_NARROW)]
-    summed = runs.repartition("row_key", "line_no").groupBy(*line).agg(F.sum("n").alias("n_words"), *votes)
-    return summed.select(*line, "n_words", _majority([F.col(f"w{i}") for i in range(_WIDE)], F.col("n_words")).alias("fingerprint"))
-
-
-def _parts(hashes: F.Column) -> F.Column:
-    """Names of the parts of a line, given its words' hashes, of which similar lines have one in common."""
-    one_less = F.transform(hashes, lambda _, i: F.xxhash64(F.concat(F.slice(hashes, 1, i), F.slice(hashes, i + 2, ONE_EDIT_WORDS))))
-    runs = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - RUN_WORDS + 1, F.lit(0))),
-                       lambda h, i: F.xxhash64(h, *[F.get(hashes, i + j) for j in range(1, RUN_WORDS)]))
-    least = F.slice(F.array_sort(F.array_distinct(runs)), 1, RUNS)
-    few = F.concat(F.array(F.xxhash64(hashes)), one_less)
+    # a generator's column is computed once, however often it is used; the plain explode would also test it beforehand
+    hashed = lines.select("row_key", "doc_id", "line_no", F.explode_outer(F.array(
+        F.transform(line_words(F.col("line")), lambda w: F.xxhash64(w)))).alias("hashes")).where(F.size("hashes") > 0)
+    return hashed.select("row_key", "doc_id", "line_no", F.xxhash64("hashes").alias("line_key"), F.size("hashes").cast("long").alias("n_words"),
+                         _simhash(F.col("hashes")).alias("fingerprint"),
+                         F.transform("hashes", lambda h: F.pmod(h, F.lit(WORD_NUMBERS)).cast("short")).alias("words"))
+
+
+def _parts(words: F.Column) -> F.Column:
+    """Names of the parts of a line, given its words, of which similar lines have one in common."""
+    one_less = F.transform(words, lambda _, i: F.xxhash64(F.concat(F.slice(words, 1, i), F.slice(words, i + 2, ONE_EDIT_WORDS))))
+    runs = F.transform(F.slice(words, 1, F.greatest(F.size(words) - RUN_WORDS + 1, F.lit(0))),
+                       lambda w, i: F.xxhash64(w, *[F.get(words, i + j) for j in range(1, RUN_WORDS)]))
+    least = F.slice(F.sort_array(F.array_distinct(runs)), 1, RUNS)
+    few = F.concat(F.array(F.xxhash64(words)), one_less)
     # a line of eight words can be similar to one of ten
-    return (F.when(F.size(hashes) < ONE_EDIT_WORDS - 1, few).when(F.size(hashes) <= ONE_EDIT_WORDS, F.concat(few, least)).otherwise(least))
+    return (F.when(F.size(words) < ONE_EDIT_WORDS - 1, few).when(F.size(words) <= ONE_EDIT_WORDS, F.concat(few, least)).otherwise(least))
 
 
-def distinct_lines(texts: DataFrame) -> DataFrame:
-    """``line_key, n_words, parity, parts`` of every distinct line with room for
-    an edit. ``parity`` has a bit for each of 64 classes of words; an edit changes two at most."""
-    lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
-    hashed = lines.select(F.explode(F.array(_let(line_words(F.col("line")), lambda words: F.struct(
-        F.xxhash64(words).alias("line_key"), F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))))).alias("of")).select("of.*")
-    parity = F.aggregate("hashes", F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))))
-    return (hashed.where(F.size("hashes") >= FUZZY_WORDS)
-            .select("line_key", F.size("hashes").alias("n_words"), parity.alias("parity"), _let(F.col("hashes"), _parts).alias("parts"))
-            .dropDuplicates(["line_key"]))
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """``key, line_key, fingerprint, words`` of every distinct line with room for an edit.
+    ``key`` is a small number, so that it takes little room in the tables that name lines often."""
+    return (lines.where(F.col("n_words") >= FUZZY_WORDS).select("line_key", "fingerprint", "words").dropDuplicates(["line_key"])
+            .withColumn("key", F.monotonically_increasing_id()))
 
 
-def _meetings(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """``place, key, n_words, parity``: distinct lines that agree in two blocks or in a part with another."""
-    distinct = written(distinct_lines(texts), "distinct-lines")
-    hashed = lines.where(F.col("n_words") >= FUZZY_WORDS).select("line_key", "fingerprint").distinct()
+def _meetings(distinct: DataFrame) -> DataFrame:
+    """``place, key, n_words, parity``: distinct lines that agree in two blocks or in a part with another.
+    ``parity`` has a bit for each of 64 classes of words; an edit changes two at most."""
     block = [F.shiftright("fingerprint", BLOCK_BITS * i).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)) for i in range(BLOCKS)]
-    places = [F.lit(i << 2 * BLOCK_BITS).bitwiseOR(F.shiftleft(block[a], BLOCK_BITS)).bitwiseOR(block[b]).cast("long")
-              for i, (a, b) in enumerate(combinations(range(BLOCKS), 2))]
-    index = (hashed.select(F.explode(F.array(*places)).alias("place"), F.col("line_key").alias("key"))
-             .union(distinct.select(F.explode("parts"), "line_key")))
-    several = index.groupBy("place").agg(F.count("*").alias("n")).where("n > 1").select("place")
-    return index.join(several, "place").join(distinct.select(F.col("line_key").alias("key"), "n_words", "parity"), "key")
+    pairs = [F.lit((i + 1) << PART_BITS).bitwiseOR(F.shiftleft(block[a], BLOCK_BITS)).bitwiseOR(block[b])
+             for i, (a, b) in enumerate(combinations(range(BLOCKS), 2))]
+    parts = F.transform(_parts(F.col("words")), lambda part: part.bitwiseAND(F.lit((1 << PART_BITS) - 1)))
+    index = distinct.select("key", F.explode_outer(F.concat(F.array(*pairs), parts)).alias("place"))
+    # looking at the rows beside each one needs a single shuffle of the index, and no join
+    beside = Window.partitionBy("place").orderBy("key")
+    several = index.select("place", "key", F.lag("key").over(beside).alias("before"), F.lead("key").over(beside).alias("after")).where(
+        "before IS NOT NULL OR after IS NOT NULL").select("place", "key")
+    parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), w.cast("int").bitwiseAND(63))))
+    return several.join(distinct.select("key", F.size("words").alias("n_words"), parity.alias("parity")), "key")
 
 
 def _word_signs(words: F.Column) -> F.Column:
-    """A text with one character per word, the same for the same word. Two words
-    share a character once in 20,000 times."""
-    code = F.transform(words, lambda w: F.hex(F.pmod(F.hash(w), F.lit(20_000)) + F.lit(0x4E00)))
+    """A text with one character per word, the same for the same word."""
+    code = F.transform(words, lambda w: F.hex(w.cast("int") + F.lit(0x4E00)))
     return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a, b``: line keys) whose word sequences are similar by edit distance."""
-    wanted = pairs.select(F.col("a").alias("line_key")).union(pairs.select("b")).distinct()
-    holders = (lines.join(wanted, "line_key").groupBy("line_key").agg(F.min(F.struct("row_key", "line_no")).alias("at"))
-               .groupBy("at.row_key").agg(F.collect_set("at.line_no").alias("numbers")))  # of one document
-    found = (texts.join(holders, "row_key")
-             .select(F.explode_outer(_let(F.split("text", "\n"), lambda own: F.transform("numbers", lambda n: own[n]))).alias("line"))
-             .select(F.explode_outer(F.array(line_words(F.col("line")))).alias("words"))
-             .select(F.xxhash64("words").alias("line_key"), _word_signs(F.col("words")).alias("signs")))
-    found = written(found.dropDuplicates(["line_key"]), "line-words")
-    both = (pairs.join(found.select(F.col("line_key").alias("a"), F.col("signs").alias("x")), "a")
-            .join(found.select(F.col("line_key").alias("b"), F.col("signs").alias("y")), "b"))
+def _similar(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a, b``: keys of distinct lines) whose word sequences are similar by edit distance."""
+    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    found = written(distinct.select("key", "words").join(wanted, "key").select("key", _word_signs(F.col("words")).alias("signs")), "line-words")
+    both = (pairs.join(found.select(F.col("key").alias("a"), F.col("signs").alias("x")), "a")
+            .join(found.select(F.col("key").alias("b"), F.col("signs").alias("y")), "b"))
     most = f"cast(floor({1 - SIMILARITY:.6f}D * greatest(length(x), length(y))) as int)"
     return both.where(F.expr(f"levenshtein(x, y, {most}) >= 0")).select("a", "b")
 
@@ -151,8 +163,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return ((F.bit_count(a("parity").bitwiseXOR(b("parity"))) * 5 <= 2 * longer)
                 & (5 * (longer - F.least(a("n_words"), b("n_words"))) <= longer))
 
-    links = links_between_groups(written(_meetings(lines, texts), "line-meetings"), lambda pairs: _similar(pairs, texts, lines), possible)
-    roots = connected_components(links).withColumnRenamed("node", "line_key")
+    distinct = written(distinct_lines(lines), "distinct-lines")
+    links = links_between_groups(written(_meetings(distinct), "line-meetings"), lambda pairs: _similar(pairs, distinct), possible)
+    named = distinct.select("key", "line_key")
+    roots = (connected_components(links).join(named.withColumnRenamed("key", "node"), "node")
+             .join(named.select(F.col("key").alias("root"), F.col("line_key").alias("root_key")), "root").select("line_key", F.col("root_key").alias("root")))
     grouped = lines.select("row_key", "doc_id", "line_no", "line_key").join(roots, "line_key", "left").withColumn("root", F.coalesce("root", "line_key"))
     place = F.struct("doc_id", "row_key", "line_no")
     first = grouped.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")

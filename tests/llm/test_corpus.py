@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from clickstrand.llm.components import written
 from clickstrand.llm.contamination import contamination
 from clickstrand.llm.html_text import main_text
-from clickstrand.llm.line_dedup import fingerprints, remove_repeated_lines
+from clickstrand.llm.line_dedup import _meetings, distinct_lines, fingerprints, remove_repeated_lines
 from clickstrand.llm.neighbours import build_index, nearest
 from clickstrand.llm.ngram_join import ngram_groups
 from clickstrand.llm.packing import pack_documents
@@ -142,6 +143,13 @@ def test_lines_longer_by_a_fifth_are_found(spark):
     assert {r.doc_id: r.n_lines_removed for r in out} == {i: i % 2 for i in range(6)}
 
 
+def test_unrelated_lines_do_not_meet(spark):
+    """Lines without a common part are not compared, however many there are."""
+    words = np.random.default_rng(3).integers(0, 10**9, (20_000, 20))
+    texts = spark.createDataFrame([(i, i, " ".join(map(str, line))) for i, line in enumerate(words.tolist())], "row_key long, doc_id long, text string")
+    assert _meetings(written(distinct_lines(fingerprints(texts)), "distinct-lines")).count() == 0
+
+
 def test_packing_holds_every_id_once(docs):
     tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
     pieces = pack_documents(docs, tokenizer_path("word_bpe_49k.json"), length=256).orderBy("doc_id", "piece").collect()
