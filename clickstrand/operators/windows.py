@@ -40,11 +40,21 @@ def sliding_window_counts(df: DataFrame, ts_col: str, keys: Sequence[str],
     each row into its ``size / slide`` windows and counts them with a map-side
     partial aggregate before the single shuffle, so a hot key costs one
     partial count per window and task, not one shuffled row per event.
+
+    A task holds its counts in memory, mostly one per row and window.  So a
+    window is named by its start alone while counting, which takes half the
+    memory of Spark's ``window`` structs.
     """
     keys = list(keys)
-    w = F.window(F.col(ts_col), f"{size_ms} milliseconds", f"{slide_ms} milliseconds")
-    return (df.groupBy(w.alias("w"), *keys).agg(F.count(F.lit(1)).alias(count_name))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+    size, slide = size_ms * 1000, slide_ms * 1000
+    at = F.unix_micros(F.col(ts_col))
+    last = at - F.pmod(at, F.lit(slide))
+    starts = F.array(*[last - F.lit(i * slide) for i in range(-(-size // slide))])
+    if size % slide:
+        starts = F.filter(starts, lambda start: start + F.lit(size) > F.unix_micros(F.col(ts_col)))
+    return (df.where(F.col(ts_col).isNotNull()).select(*keys, F.explode(starts).alias("_start"))
+            .groupBy("_start", *keys).agg(F.count(F.lit(1)).alias(count_name))
+            .select(F.timestamp_micros("_start").alias("window_start"), F.timestamp_micros(F.col("_start") + F.lit(size)).alias("window_end"),
                     *keys, count_name))
 
 

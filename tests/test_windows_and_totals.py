@@ -39,6 +39,17 @@ def test_window_count_law(spark):
     assert counts.select("window_end").distinct().count() == 13
 
 
+def test_windows_are_counted_by_their_start(spark):
+    """The same windows as Spark's own, also before 1970 and for sizes that are no multiple of the slide,
+    while a task holds one number per window."""
+    rows = spark.createDataFrame([("a", ms) for ms in (-7001, -1, 0, 4999, 5000, 12_345, None)], "item_id string, ms bigint").withColumn("ts", F.timestamp_millis("ms"))
+    for size in (10_000, 12_000, 3_000):
+        counts = sliding_window_counts(rows, "ts", ["item_id"], size, min(size, 5_000))
+        own = rows.groupBy(F.window("ts", f"{size} milliseconds", f"{min(size, 5_000)} milliseconds").alias("w"), "item_id").count()
+        assert sorted(counts.collect()) == sorted(own.select("w.start", "w.end", "item_id", "count").collect())
+        assert "keys=[_start" in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_leaderboard_text(spark):
     ranked = spark.createDataFrame(
         [(dt.datetime(2024, 3, 4, 10, 0, 5), 0, "i1", 5), (dt.datetime(2024, 3, 4, 10, 0, 5), 1, "i2", 3)],
