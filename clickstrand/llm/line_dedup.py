@@ -4,7 +4,7 @@ Lines are compared by their words: lower-case runs of letters and digits. Each
 gets a SimHash of its words. Lines whose hashes differ in at most one of 60
 bits agree in two of three blocks, so they are joined on pairs of blocks. Edits
 move more bits than that in most lines, but they leave parts of a line whole, so
-lines are joined on equal parts too. All that meet are verified by the edit
+lines are joined on equal parts too, long lines on two. All that meet are verified by the edit
 distance of their word sequences. Of each connected group the first line stays.
 
 Texts are split into words once. After that every distinct line is a row of
@@ -34,6 +34,10 @@ RUN_WORDS = 3
 #: Runs by which a line is found, those of the smallest hashes. Where every fifth word
 #: is replaced, a quarter of all runs are common, and one of these is in 99 of 100 pairs.
 RUNS = 16
+#: Lines of so many words must have two runs in common. Almost all pairs with a single one share
+#: a phrase and nothing else, and their number grows with the square of the table. Where every
+#: fifth word is replaced, about one of 5,000 similar pairs has fewer than two.
+LONG_LINE = 30
 #: Number and width of the blocks of a hash. Two blocks make a place; with fewer bits,
 #: lines of a large table would share most places by chance.
 BLOCKS, BLOCK_BITS = 3, 20
@@ -163,8 +167,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return ((F.bit_count(a("parity").bitwiseXOR(b("parity"))) * 5 <= 2 * longer)
                 & (5 * (longer - F.least(a("n_words"), b("n_words"))) <= longer))
 
+    def worth(place, a, b) -> F.Column:
+        a_run = (place < F.lit(1 << PART_BITS)) & (F.least(a("n_words"), b("n_words")) >= LONG_LINE)
+        return F.when(a_run, 0.5).otherwise(1.0)
+
     distinct = written(distinct_lines(lines), "distinct-lines")
-    links = links_between_groups(written(_meetings(distinct), "line-meetings"), lambda pairs: _similar(pairs, distinct), possible)
+    links = links_between_groups(written(_meetings(distinct), "line-meetings"), lambda pairs: _similar(pairs, distinct), possible, worth)
     named = distinct.select("key", "line_key")
     roots = (connected_components(links).join(named.withColumnRenamed("key", "node"), "node")
              .join(named.select(F.col("key").alias("root"), F.col("line_key").alias("root_key")), "root").select("line_key", F.col("root_key").alias("root")))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from clickstrand.llm import line_dedup
 from clickstrand.llm.components import written
 from clickstrand.llm.contamination import contamination
 from clickstrand.llm.html_text import main_text
@@ -143,6 +144,16 @@ def test_lines_longer_by_a_fifth_are_found(spark):
     assert {r.doc_id: r.n_lines_removed for r in out} == {i: i % 2 for i in range(6)}
 
 
+def test_long_lines_with_only_a_phrase_in_common_are_not_compared(spark, monkeypatch):
+    rng, compared, similar = np.random.default_rng(5), [], line_dedup._similar
+    rows = [(i, " ".join([*map(str, rng.integers(0, 10**9, 40)), *[f"phrase{i % 20}part{j}" for j in range(3)]])) for i in range(400)]
+    edited = rows[0][1].split()
+    edited[::10] = ["new"] * len(edited[::10])
+    monkeypatch.setattr(line_dedup, "_similar", lambda pairs, distinct: compared.append(pairs.count()) or similar(pairs, distinct))
+    out = remove_repeated_lines(spark.createDataFrame([*rows, (400, " ".join(edited))], "doc_id long, text string")).where("n_lines_removed > 0").collect()
+    assert [r.doc_id for r in out] == [400] and 1 <= sum(compared) <= 2
+
+
 def test_unrelated_lines_do_not_meet(spark):
     """Lines without a common part are not compared, however many there are."""
     words = np.random.default_rng(3).integers(0, 10**9, (20_000, 20))
