@@ -43,7 +43,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
 
 
-def links_between_groups(meetings: DataFrame, similar: Callable[[DataFrame], DataFrame], possible, worth=None) -> DataFrame:
+def links_between_groups(meetings: DataFrame, similar: Callable[[DataFrame], DataFrame], possible, worth=None,
+                         details: DataFrame | None = None, likely=None) -> DataFrame:
     """Enough verified links ``a, b`` to tie every group of similar keys together.
 
     ``meetings`` (``place, key``) says which keys may be similar: those that share
@@ -51,15 +52,17 @@ def links_between_groups(meetings: DataFrame, similar: Callable[[DataFrame], Dat
     of a table of pairs, and ``possible(a, b)`` is a cheap condition that all similar
     pairs fulfil; ``a`` and ``b`` give a key's columns by name. ``worth(place, a, b)``
     is what a shared place counts, up to 1: only pairs whose places add up to 1 or more
-    are compared. Without it every shared place is enough.
+    are compared. Without it every shared place is enough. ``details`` (``key`` and
+    more columns) and ``likely(a, b)``, a stricter condition that all similar pairs fulfil
+    too, keep keys of different groups apart that only share common places.
 
     First each key is compared with the best connected key that it meets most
     often. After that only keys of different groups are compared. A large group
     of near copies so costs about one comparison per member, not one per pair.
     """
-    described = [c for c in meetings.columns if c not in ("place", "key")]
+    columns = [c for c in meetings.columns if c not in ("place", "key")]
     degree = meetings.groupBy("key").agg(F.count("*").alias("degree"))
-    hubs = meetings.join(degree, "key").groupBy("place").agg(F.max(F.struct("degree", "key", *described)).alias("hub"))
+    hubs = meetings.join(degree, "key").groupBy("place").agg(F.max(F.struct("degree", "key", *columns)).alias("hub"))
     near = meetings.join(hubs, "place").where((F.col("hub.key") != F.col("key")) & possible(F.col, lambda c: F.col(f"hub.{c}")))
     counted = F.sum(worth(F.col("place"), F.col, lambda c: F.col(f"hub.{c}"))) if worth else F.lit(1)
     often = (near.groupBy("key", F.col("hub.key").alias("hub")).agg(F.count("*").alias("n"), counted.alias("worth")).where("worth >= 1")
@@ -67,13 +70,14 @@ def links_between_groups(meetings: DataFrame, similar: Callable[[DataFrame], Dat
     first = written(similar(written(often.select(F.col("key").alias("a"), F.col("hub").alias("b")), "pairs")), "links")
     groups = connected_components(first).withColumnRenamed("node", "key")
 
-    placed = written(meetings.join(groups, "key", "left").withColumn("root", F.coalesce("root", "key")), "meetings")
+    described = meetings.join(details, "key") if details else meetings
+    placed = written(described.join(groups, "key", "left").withColumn("root", F.coalesce("root", "key")), "meetings")
     mixed = placed.groupBy("place").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("place")
     apart = placed.join(mixed, "place")
     a, b = apart.alias("a"), apart.alias("b")
     of_a, of_b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
     met = a.join(b, (F.col("a.place") == F.col("b.place")) & (F.col("a.key") < F.col("b.key")) & (F.col("a.root") != F.col("b.root"))
-                 & possible(of_a, of_b))
+                 & possible(of_a, of_b) & (likely(of_a, of_b) if likely else F.lit(True)))
     counted = F.sum(worth(of_a("place"), of_a, of_b)) if worth else F.lit(1)
     pairs = written(met.groupBy(of_a("key").alias("a"), of_b("key").alias("b")).agg(counted.alias("worth")).where("worth >= 1").select("a", "b"), "pairs")
     return first.unionByName(similar(pairs))

@@ -131,9 +131,22 @@ def _meetings(distinct: DataFrame) -> DataFrame:
     beside = Window.partitionBy("place").orderBy("key")
     several = index.select("place", "key", F.lag("key").over(beside).alias("before"), F.lead("key").over(beside).alias("after")).where(
         "before IS NOT NULL OR after IS NOT NULL").select("place", "key")
-    parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
+    return several.join(distinct.select("key", F.size("words").alias("n_words"), _parity(F.col("words")).alias("parity")), "key")
+
+
+def _parity(words: F.Column) -> F.Column:
+    """For each of 64 classes of ``words`` a bit that says whether their number is odd."""
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), w.cast("int").bitwiseAND(63))))
-    return several.join(distinct.select("key", F.size("words").alias("n_words"), parity.alias("parity")), "key")
+
+
+def _finer_parities(distinct: DataFrame) -> DataFrame:
+    """``key, parity_0, parity_1``: parities of two thirds of the words. With ``parity``, which is that of all
+    words, they tell 192 classes apart. In 64 classes, lines of 80 words or more look alike by chance."""
+    def third(i: int) -> F.Column:
+        return F.filter("words", lambda w: F.shiftright(w.cast("int"), 6) % 3 == i)
+
+    return distinct.select("key", *[_parity(third(i)).alias(f"parity_{i}") for i in range(2)])
 
 
 def _word_signs(words: F.Column) -> F.Column:
@@ -167,12 +180,18 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return ((F.bit_count(a("parity").bitwiseXOR(b("parity"))) * 5 <= 2 * longer)
                 & (5 * (longer - F.least(a("n_words"), b("n_words"))) <= longer))
 
+    def likely(a, b) -> F.Column:
+        odd = [a(c).bitwiseXOR(b(c)) for c in ("parity", "parity_0", "parity_1")]
+        odd[0] = odd[0].bitwiseXOR(odd[1]).bitwiseXOR(odd[2])  # the last third
+        return sum(map(F.bit_count, odd)) * 5 <= 2 * F.greatest(a("n_words"), b("n_words"))
+
     def worth(place, a, b) -> F.Column:
         a_run = (place < F.lit(1 << PART_BITS)) & (F.least(a("n_words"), b("n_words")) >= LONG_LINE)
         return F.when(a_run, 0.5).otherwise(1.0)
 
     distinct = written(distinct_lines(lines), "distinct-lines")
-    links = links_between_groups(written(_meetings(distinct), "line-meetings"), lambda pairs: _similar(pairs, distinct), possible, worth)
+    links = links_between_groups(written(_meetings(distinct), "line-meetings"), lambda pairs: _similar(pairs, distinct), possible, worth,
+                                 _finer_parities(distinct), likely)
     named = distinct.select("key", "line_key")
     roots = (connected_components(links).join(named.withColumnRenamed("key", "node"), "node")
              .join(named.select(F.col("key").alias("root"), F.col("line_key").alias("root_key")), "root").select("line_key", F.col("root_key").alias("root")))

@@ -154,6 +154,16 @@ def test_long_lines_with_only_a_phrase_in_common_are_not_compared(spark, monkeyp
     assert [r.doc_id for r in out] == [400] and 1 <= sum(compared) <= 2
 
 
+def test_long_lines_with_a_passage_in_common_are_not_all_compared(spark, monkeypatch):
+    """A line is compared with one that it often meets, but not with every other line around the passage."""
+    rng, compared, similar = np.random.default_rng(6), [], line_dedup._similar
+    passage = [f"passage{i}" for i in range(30)]
+    rows = [(i, " ".join([*map(str, rng.integers(0, 10**9, 90)), *passage])) for i in range(60)]
+    monkeypatch.setattr(line_dedup, "_similar", lambda pairs, distinct: compared.append(pairs.count()) or similar(pairs, distinct))
+    out = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_lines_removed > 0").collect()
+    assert not out and sum(compared) <= len(rows)
+
+
 def test_unrelated_lines_do_not_meet(spark):
     """Lines without a common part are not compared, however many there are."""
     words = np.random.default_rng(3).integers(0, 10**9, (20_000, 20))
