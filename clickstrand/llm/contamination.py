@@ -101,7 +101,9 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
         F.collect_list(F.struct("start", "words", "item_ids")).alias("candidates"))
     true = F.filter("candidates", lambda c: F.slice("words", c["start"] + 1, F.size(c["words"])) == c["words"])
     covered = lambda c: F.sequence(c["start"], c["start"] + F.size(c["words"]) - 1)
-    found = (keyed.select("row_key", "words").join(candidates, "row_key").select("row_key", true.alias("found"))
+    # texts take less room than their words, and only those with a candidate are split again
+    found = (texts.select(F.xxhash64("doc_id", "text").alias("row_key"), "text").join(candidates, "row_key")
+             .select("row_key", "candidates", words_of(F.col("text")).alias("words")).select("row_key", true.alias("found"))
              .where("size(found) > 0").dropDuplicates(["row_key"])
              .select("row_key", F.array_sort(F.array_distinct(F.flatten(F.transform("found", covered)))).alias("hits"),
                      F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda c: c["item_ids"])))).alias("item_ids")))
