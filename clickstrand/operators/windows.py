@@ -3,15 +3,14 @@
 Windows are half-open ``[s, s + size)`` with ``s`` a multiple of ``slide``
 since the epoch (UTC), so each row belongs to ``size / slide`` windows.
 
-Counting expands each row into its windows and pre-aggregates map-side, with
-one shuffle.  (A pane-first plan - count per slide-wide pane, then fan out -
-needs a second shuffle and measured three times slower on these tables, where
-most (item, pane) pairs hold a single row.)
+Rows are counted per slide-wide piece of time, and the pieces are added up to
+windows, so that memory and shuffles grow with the rows, not with rows times windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +22,11 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+#: Windows counted side by side in one row.
+SPAN = 12
+#: Tasks that the keys of a window are dealt to, at most. Few, so that a ranking can drop most keys before it shuffles.
+SHARES = 16
+
 # Leaderboard text pieces: a line of 19 hyphens, the label "time:" and, per
 # entry, "No: ", the labels "item ID" (followed by two spaces) and "views".
 REPORT_RULE = "-------------------"
@@ -36,24 +40,34 @@ def sliding_window_counts(df: DataFrame, ts_col: str, keys: Sequence[str],
                           size_ms: int, slide_ms: int, count_name: str = "view_count") -> DataFrame:
     """Rows per (window, keys) for every window holding at least one row.
 
-    Returns ``window_start, window_end, *keys, <count_name>``.  Spark expands
-    each row into its ``size / slide`` windows and counts them with a map-side
-    partial aggregate before the single shuffle, so a hot key costs one
-    partial count per window and task, not one shuffled row per event.
+    Returns ``window_start, window_end, *keys, <count_name>``.  Rows are counted
+    per piece of time first (as long as the slide, if it divides the size), so a
+    hot key costs one count per piece and task, not one shuffled row per event.
 
-    A task holds its counts in memory, mostly one per row and window.  So a
-    window is named by its start alone while counting, which takes half the
-    memory of Spark's ``window`` structs.
+    Windows are then counted side by side, ``SPAN`` consecutive ones in a row of
+    counters.  A task so never holds, shuffles or looks up one row per event and
+    window.  These rows are small but unfold into many, so their partitions are
+    not merged by size: ``spark.sql.shuffle.partitions`` says how many there are.
     """
     keys = list(keys)
     size, slide = size_ms * 1000, slide_ms * 1000
-    at = F.unix_micros(F.col(ts_col))
-    last = at - F.pmod(at, F.lit(slide))
-    starts = F.array(*[last - F.lit(i * slide) for i in range(-(-size // slide))])
-    if size % slide:
-        starts = F.filter(starts, lambda start: start + F.lit(size) > F.unix_micros(F.col(ts_col)))
-    return (df.where(F.col(ts_col).isNotNull()).select(*keys, F.explode(starts).alias("_start"))
-            .groupBy("_start", *keys).agg(F.count(F.lit(1)).alias(count_name))
+    piece, span = gcd(size, slide), SPAN * slide
+
+    def floor(at: Column, width: int) -> Column:
+        return at - F.pmod(at, F.lit(width))
+
+    at = F.col("_start")
+    pieces = (df.where(F.col(ts_col).isNotNull()).select(*keys, floor(F.unix_micros(F.col(ts_col)), piece).alias("_start"))
+              .groupBy("_start", *keys).agg(F.count(F.lit(1)).alias("_n")))
+    # windows that hold a piece start after its start less the size
+    spans = F.sequence(floor(at - F.lit(size - piece), span), floor(at, span), F.lit(span))
+    placed = (pieces.select(*keys, "_n", "_start", F.explode(spans).alias("_span"))
+              .select(*keys, "_n", "_span", (at - F.col("_span")).alias("_into"), F.pmod(F.hash(*keys), F.lit(SHARES)).alias("_share"))
+              .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_span", "_share"))
+    counters = [F.sum(F.when((F.col("_into") >= i * slide) & (F.col("_into") < i * slide + size), F.col("_n"))).alias(f"_{i}") for i in range(SPAN)]
+    return (placed.groupBy("_span", "_share", *keys).agg(*counters)
+            .select("_span", *keys, F.posexplode(F.array(*[f"_{i}" for i in range(SPAN)])).alias("_i", count_name))
+            .where(F.col(count_name).isNotNull()).withColumn("_start", F.col("_span") + F.col("_i").cast("long") * F.lit(slide))
             .select(F.timestamp_micros("_start").alias("window_start"), F.timestamp_micros(F.col("_start") + F.lit(size)).alias("window_end"),
                     *keys, count_name))
 

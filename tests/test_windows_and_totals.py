@@ -50,6 +50,17 @@ def test_windows_are_counted_by_their_start(spark):
         assert "keys=[_start" in counts._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_are_counted_before_they_unfold_into_windows(spark):
+    """A task never holds a count per row and window; keys can be null."""
+    rows = spark.createDataFrame([(None, 1000), ("a", 1000), ("a", 59_999), ("a", 60_000)], "item_id string, ms bigint").withColumn("ts", F.timestamp_millis("ms"))
+    for size, slide in ((60_000, 5_000), (86_400_000, 1_800_000)):
+        counts = sliding_window_counts(rows, "ts", ["item_id"], size, slide)
+        above_the_counting = counts._jdf.queryExecution().executedPlan().toString().split("HashAggregate")[0]
+        assert "Generate posexplode" in above_the_counting and "Exchange" not in above_the_counting
+        own = rows.groupBy(F.window("ts", f"{size} milliseconds", f"{slide} milliseconds").alias("w"), "item_id").count()
+        assert sorted(counts.collect(), key=str) == sorted(own.select("w.start", "w.end", "item_id", "count").collect(), key=str)
+
+
 def test_leaderboard_text(spark):
     ranked = spark.createDataFrame(
         [(dt.datetime(2024, 3, 4, 10, 0, 5), 0, "i1", 5), (dt.datetime(2024, 3, 4, 10, 0, 5), 1, "i2", 3)],
