op9_nearest_neighbours: skip empty places and known points in graph work

Symptom: Building and searching the graphs took 3,131 Python CPU seconds per GB of input on 0.02 GB of vectors.
Evidence: A profile of one shard showed most time in choosing links and in inner products. Nearly half of the places compared for links back were empty, and half of the products in a search were with points that the query had already met.
Fix: Nodes that get about as many links back are handled together, so their arrays have few empty places. A search takes products only with points that are new to the query. The links of a shard of 12,821 vectors and what 2,564 queries find in it are the same as before.
Effect: at 0.6 GB of input CPU 352 -> 325 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 45 -> 32 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 11675 -> 8001 s, shuffle 2.63 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.58 GB, longest task 338 -> 230 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 291 -> 238 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -84,11 +84,12 @@ class Graph:
 
     def _merge(self, queries, rows, found, seen, ids, near, done, size):
         """Add newly found points to each query's view and keep the nearest."""
-        found = np.sort(np.where((found < 0) | (found >= size), size, found), axis=1)
-        new = ~seen[rows[:, None], found]
-        new[:, 1:] &= found[:, 1:] != found[:, :-1]
+        found = np.sort(np.where(seen[rows[:, None], found], size, found), axis=1)  # points seen before go last
+        found = found[:, :(found < size).sum(axis=1).max()]
         seen[rows[:, None], found] = True
-        products = np.matmul(self.points[np.minimum(found, size - 1)], queries[:, :, None])[:, :, 0]
+        products = np.matmul(self.points.take(np.minimum(found, size - 1), axis=0), queries[:, :, None])[:, :, 0]
+        new = found < size
+        new[:, 1:] &= found[:, 1:] != found[:, :-1]
         products = np.where(new, products, -np.inf)
         all_near = np.concatenate([near, products], axis=1)
         keep = np.argpartition(-all_near, near.shape[1] - 1, axis=1)[:, :near.shape[1]]
@@ -104,11 +105,13 @@ def _choose(points: np.ndarray, found: np.ndarray, near: np.ndarray, most: int)
     order = np.argsort(-near, axis=1, kind="stable")
     found, near = np.take_along_axis(found, order, 1), np.take_along_axis(near, order, 1)
     own = points[np.maximum(found, 0)]
-    between = np.matmul(own, own.transpose(0, 2, 1))
+    crowds = np.matmul(own, own.transpose(0, 2, 1)) > near[:, None]  # [node, i, j]: j is nearer to i than to the node
     chosen = np.zeros(found.shape, bool)
+    left_out, free = found < 0, np.full(len(found), most)
     for i in range(found.shape[1]):
-        crowded = (chosen & (between[:, i] > near[:, i:i + 1])).any(axis=1)
-        chosen[:, i] = (found[:, i] >= 0) & ~crowded & (chosen.sum(axis=1) < most)
+        chosen[:, i] = ~left_out[:, i] & (free > 0)
+        free -= chosen[:, i]
+        left_out |= chosen[:, i:i + 1] & crowds[:, i]
     rank = np.where(chosen, 0, np.where(found >= 0, 1, 2))
     first = np.argsort(rank, axis=1, kind="stable")[:, :most]
     out = np.take_along_axis(found, first, 1)
@@ -129,8 +132,9 @@ def _link_back(points: np.ndarray, links: np.ndarray, first: int, last: int) ->
     added = np.full((len(nodes), most), -1, np.int64)
     use = place < most
     added[np.repeat(np.arange(len(nodes)), counts)[use], place[use]] = source[use]
-    for part in np.array_split(np.arange(len(nodes)), len(nodes) // _BATCH + 1):
-        found = np.concatenate([links[nodes[part]], added[part]], axis=1)
+    # most nodes get only a few more links: those with about as many go together, so that few places are empty
+    for part in np.array_split(np.argsort(counts), len(nodes) // _BATCH + 1):
+        found = np.concatenate([links[nodes[part]], added[part, :counts[part].max()]], axis=1)
         found = np.sort(found, axis=1)
         found[:, 1:][found[:, 1:] == found[:, :-1]] = -1
         near = np.matmul(points[np.maximum(found, 0)], points[nodes[part]][:, :, None])[:, :, 0]

@@ -16,6 +16,7 @@ from clickstrand.llm.components import written
 from clickstrand.llm.contamination import contamination
 from clickstrand.llm.html_text import main_text
 from clickstrand.llm.line_dedup import _meetings, distinct_lines, fingerprints, remove_repeated_lines
+from clickstrand.llm import neighbours
 from clickstrand.llm.neighbours import build_index, nearest
 from clickstrand.llm.ngram_join import ngram_groups
 from clickstrand.llm.packing import pack_documents
@@ -259,6 +260,39 @@ def test_nearest_neighbours_of_few_or_no_vectors(spark, tmp_path):
         assert sorted((r.query_id, r["rank"], r.vec_id) for r in got) == ([(0, 1, 1), (0, 2, 2), (1, 1, 2), (1, 2, 0), (2, 1, 1), (2, 2, 0)] if n == 3 else [])
 
 
+def test_links_lead_to_near_points_in_different_directions():
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(60, 4)).astype(np.float32)
+    points[5] = points[6]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    found = np.array([rng.permutation([*np.delete(np.arange(60), node)[:20 - node], *[-1] * node]) for node in range(20)])
+    near = np.where(found < 0, -np.inf, np.matmul(points[found], points[:20, :, None])[:, :, 0])
+    for most in (1, 6, 24):
+        links = neighbours._choose(points, found, near, most)
+        for node in range(20):
+            ordered = [found[node, i] for i in np.argsort(-near[node], kind="stable") if found[node, i] >= 0]
+            chosen = []
+            for point in ordered:
+                if len(chosen) < most and all(points[point] @ points[other] <= points[point] @ points[node] for other in chosen):
+                    chosen.append(point)
+            expected = [*chosen, *(p for p in ordered if p not in chosen)][:most]
+            assert links[node].tolist() == expected + [-1] * (most - len(expected))
+
+
+def test_linking_compares_points_rather_than_empty_places(monkeypatch):
+    places, choose = [], neighbours._choose
+
+    def counted(points, found, near, most):
+        places.append(((found >= 0).sum(), found.size))
+        return choose(points, found, near, most)
+
+    monkeypatch.setattr(neighbours, "_choose", counted)
+    points = np.random.default_rng(0).normal(size=(3000, 8)).astype(np.float32)
+    neighbours.build_graph(points / np.linalg.norm(points, axis=1, keepdims=True))
+    used, size = np.sum(places, axis=0)
+    assert used > 0.8 * size
+
+
 def test_main_text_with_unknown_marked_sections():
     for section in ("<![foo]>", "<![ b>", "<![endif]>"):
         assert main_text(f"<body><p>One</p>{section}<p>Two</p></body>") == "One\n\nTwo"
