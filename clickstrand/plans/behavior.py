behavior_top_n: parse each feed line once before ranking

Symptom: Ranking a small behavior feed took 1,596 JVM CPU seconds per GB, nearly all in the stage that reads the lines.
Evidence: In the plan, the filter for lines that parse was moved before the parser with the parser copied into every condition: 86 JSON parser calls were written out in the filter alone.
Fix: The job writes the three parsed columns that it counts and the reason for rejects to a table of its run, then filters and counts from there. The results are the same.
Effect: at 1 GB of input CPU 1306 -> 417 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.12 GB, longest task 99 -> 14 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 5972 -> 1225 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.70 GB, longest task 309 -> 30 s, peak JVM execution memory of a task 361 -> 361 MB; with hot keys, at 1 GB of input CPU 1248 -> 418 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.12 GB, longest task 94 -> 14 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -171,7 +171,10 @@ def behavior_counts(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def behavior_top_n(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The three items with most events of each behavior per ten-minute window."""
     out = run_dir(spark, "behavior_top_n", out_dir)
-    rows = P.accepted(_parsed_feed(spark, data_dir), P.BEHAVIOR_JSON_COLUMNS)
+    columns = ["item_id", "behavior", "ts"]
+    # Spark would move the filter for parsed lines before the parser, and so parse each line once for every condition
+    parsed = write_table(_parsed_feed(spark, data_dir).select(*columns, "reason"), f"{out}/parsed_feed")
+    rows = P.accepted(parsed, columns)
     ranked = top_n(behavior_window_counts(rows), ["window_start", "behavior"], "view_count", "item_id", HOT_N)
     return write_table(ranked.select("window_start", "window_end", "behavior", "rank_no", "item_id",
                                      "view_count"), f"{out}/behavior_top_n")

@@ -1,6 +1,7 @@
 """Sliding windows, rankings, reports, running totals and prefix sums."""
 
 import datetime as dt
+import json
 import random
 
 from pyspark.sql import Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from clickstrand.operators.prefix import prior_max, running_sums
 from clickstrand.operators.totals import category_running_totals, category_totals
 from clickstrand.operators.windows import leaderboard_reports, sliding_window_counts, top_n
+from clickstrand.plans import behavior
 
 ROWS = [("u1", "a", 1000), ("u2", "a", 2000), ("u1", "b", 3000), ("u3", "c", 4000), ("u2", "b", 5000)]
 
@@ -137,3 +139,26 @@ def test_report_time_where_the_session_zone_skips_an_hour(spark):
         assert [r.t for r in times.collect()] == ["2024-03-10 02:30:00.0", "1969-12-31 23:59:59.9"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_behavior_ranking_parses_each_line_once(spark, tmp_path, monkeypatch):
+    """The lines are made up for the test, the broken ones on purpose."""
+    def line(item, kind, ts):
+        return json.dumps({"userId": "u", "itemId": item, "categoryId": "c", "type": kind, "timestamp": ts})
+
+    good = [line("b", "pv", 600_000), line("a", "pv", "600001"), line("b", "pv", 659_999), line(7, "PV", 600_000)]
+    odd = ["", " ", None, "{", good[0] + " x", "[]", line(None, "pv", 600_000), line("b", None, 600_000), line("b", "pv", "soon"), line("b", "pv", None)]
+    spark.createDataFrame([(i, "f", v) for i, v in enumerate(good + odd)], "seq bigint, file string, value string") \
+        .write.parquet(str(tmp_path / "behavior_feed.parquet"))
+    parses, write = [], behavior.write_table
+
+    def counted(df, path):
+        parses.append(df._jdf.queryExecution().optimizedPlan().toString().count("parseJson"))
+        return write(df, path)
+
+    monkeypatch.setattr(behavior, "write_table", counted)
+    got = behavior.behavior_top_n(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sum(parses) == 2  # as an array's element and as an object's member
+    ranked = got.select(F.unix_seconds("window_start"), "behavior", "rank_no", "item_id", "view_count").collect()
+    assert sorted(tuple(r) for r in ranked) == sorted(
+        (start, *row) for start in range(60, 601, 60) for row in [("PV", 0, "7", 1), ("pv", 0, "b", 2), ("pv", 1, "a", 1)])
