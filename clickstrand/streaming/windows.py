@@ -10,11 +10,12 @@ input is cut into batches.  This job keeps the row-level rule exactly,
 whatever the batch sizes:
 
 * ``streaming.arrival`` lands each micro-batch and gives every row its ``M``;
-* rows are counted per (keys, pane) into their still-open windows only, and
-  the partial counts are added to ``partials``, partitioned by the hour the
+* rows are counted per (keys, pane) into their still-open windows only. Windows
+  that lie wholly between the maximum before and after the batch are complete. The
+  partial counts of the others are added to ``partials``, partitioned by the hour the
   window ends in;
 * windows whose end the new maximum has passed are closed: the partials of their
-  hours are summed and added to ``windows`` (optionally ranked and rendered), and
+  hours are summed and added to ``windows`` with the complete ones (optionally ranked and rendered), and
   hours in which every window is closed are removed, so that a batch opens only the
   hours it closes, however old the stream is;
 * pairs of (row, window) that the watermark dropped go to ``late``;
@@ -24,6 +25,7 @@ whatever the batch sizes:
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,11 +51,23 @@ class ArrivalWindowCounts(ArrivalJob):
         self.counted, self.keys, self.size, self.slide = counted, list(keys), size_ms, slide_ms
         self.rank_by, self.top, self.reports, self.late, self.carry = rank_by, top, reports, late, list(carry)
         self._first: int | None = None
+        self._complete: DataFrame | None = None  # counts that only the batch being handled has rows of
 
     def handle(self, spark: SparkSession, marked: DataFrame, batch_id: int, before: int | None, after: int | None) -> None:
         if self._first is None:
             self._first = batch_id
-        partial = watermarked_window_counts(marked, self.counted, self.keys, self.size, self.slide, M)
+
+        def inside(first: Column, last: Column) -> Column:
+            """Whether no earlier row is as late as ``first`` and no window that holds ``last`` stays open."""
+            return (F.lit(True) if before is None else first > before) & (F.lit(False) if after is None else last <= after)
+
+        def counts(rows: DataFrame) -> DataFrame:
+            return watermarked_window_counts(rows, self.counted, self.keys, self.size, self.slide, M)
+
+        ts, reach = epoch_ms(F.col("ts")), self.size - 1
+        complete = inside(epoch_ms(F.col("window_start")), epoch_ms(F.col("window_end")) - 1)
+        self._complete = None if after is None else counts(marked).where(complete)
+        partial = counts(marked.where(~inside(ts - reach, ts + reach))).where(~complete)
         end_hour = F.floor(epoch_ms(F.col("window_end")) / F.lit(HOUR)).cast("bigint")
         write_batch(partial.withColumn(END_HOUR, end_hour), self.path("partials"), batch_id, [END_HOUR])
         if self.late:
@@ -68,14 +82,17 @@ class ArrivalWindowCounts(ArrivalJob):
                 delete_own_batches(spark, f"{partials}/{END_HOUR}={hour}", self._first)
             elif after is None or hour <= (after + 1) // HOUR:
                 hours.append(f"{partials}/{END_HOUR}={hour}")
-        if not hours:
+        complete, self._complete = self._complete, None
+        closed = [] if complete is None else [complete]
+        if hours and before is not None:
+            last_ms = epoch_ms(F.col("window_end")) - F.lit(1)
+            ends = (epoch_ms(F.col("window_start")) <= before) & (last_ms > before)
+            ends = ends if after is None else ends & (last_ms <= after)
+            closed.append(spark.read.option("basePath", partials).parquet(*hours).where(ends & (F.col(BATCH) <= batch_id))
+                          .groupBy("window_start", "window_end", *self.keys).agg(F.sum("view_count").cast("bigint").alias("view_count")))
+        if not closed:
             return
-        last_ms = epoch_ms(F.col("window_end")) - F.lit(1)
-        ends = F.lit(True) if before is None else last_ms > before
-        ends = ends if after is None else ends & (last_ms <= after)
-        closed = (spark.read.option("basePath", partials).parquet(*hours).where(ends & (F.col(BATCH) <= batch_id))
-                  .groupBy("window_start", "window_end", *self.keys).agg(F.sum("view_count").cast("bigint").alias("view_count")))
-        write_batch(closed, self.path("windows"), batch_id)
+        write_batch(reduce(DataFrame.unionByName, closed), self.path("windows"), batch_id)
         if not self.rank_by:
             return
         emitted = read_batch(spark, self.path("windows"), batch_id)

@@ -113,6 +113,18 @@ def test_arrival_windows_do_not_depend_on_batches(spark, tmp_path):
     assert sum(r.view_count for r in windows) + len(late) == 12 * views
 
 
+def test_only_windows_that_reach_into_other_batches_are_stored_to_be_added_up(spark, tmp_path):
+    lines = [(i, "f", f"u,i{i % 3},c,{'cart' if i % 7 == 0 else 'pv'},{600_000 + 1_000 * i}") for i in range(1_200)]
+    landing = str(tmp_path / "in")
+    _land(spark, lines, LINE_SCHEMA, landing, 2)
+    job = ArrivalWindowCounts(str(tmp_path / "out"), P.parse_behavior_csv, P.BEHAVIOR_COLUMNS,
+                              F.col("behavior") == "pv", ["item_id"], 60_000, 5_000)
+    job.run(line_stream(spark, landing, 1), str(tmp_path / "ck")).awaitTermination()
+    stored = spark.read.parquet(str(tmp_path / "out" / "partials"))
+    # twelve windows are open after the first batch; the second one adds to eleven of them and leaves twelve open
+    assert sorted(r["count"] for r in stored.groupBy("batch_id").agg(F.countDistinct("window_start").alias("count")).collect()) == [12, 23]
+
+
 def test_callback_sink_applies_each_batch_once(spark, tmp_path):
     rows = [(i, 0, None, ["A", "B", None, "a"][i % 4], i % 10 if i % 9 else None) for i in range(80)]
     landing = str(tmp_path / "in")
